@@ -40,11 +40,13 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame
 
     The frame is range-partitioned and sorted, each row gets its position
     within its partition, and a per-partition offset (one small row per
-    partition, broadcast) turns that into the global position. ``order`` must
+    partition, broadcast) turns that into the global position. The sorted
+    frame is checkpointed once so both uses see the same partitions. ``order`` must
     be a total order for the result to be deterministic.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
+    from cohortlens.session import materialize
+    ordered = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_pos", F.col("_mid") - (F.col("_pid").cast("bigint") * (1 << 33)))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
@@ -60,8 +62,9 @@ def running_total(df: DataFrame, order: Sequence, values: Sequence[str], suffix:
     """Adds, per value column, the total of that column over all rows strictly earlier in
     ``order`` (a total order), computed per range partition plus partition offsets."""
     from pyspark.sql import Window
-    ordered = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    from cohortlens.session import materialize
+    ordered = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     w_in = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
     totals = ordered.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

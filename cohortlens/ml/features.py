@@ -176,7 +176,7 @@ def fit_scaler(fit_rows: DataFrame, continuous: Sequence[str] = CONTINUOUS_COLUM
 def fit_vocabulary(fit_rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """(column, category, slot): the categories seen when fitting, numbered per column."""
     from pyspark.sql import Window
-    seen = _long_categories(fit_rows, categorical).distinct()
+    seen = _long_categories(fit_rows, categorical).select("column", "category").distinct()
     return seen.withColumn("slot", F.row_number().over(
         Window.partitionBy("column").orderBy("category")) - 1)
 

@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -50,3 +51,10 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared work folder (reliable, survives executor loss)
+    so that later uses read one fixed copy instead of recomputing it."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
