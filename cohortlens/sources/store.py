@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file (not a folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new snapshot folder and return it read back (lineage cut)."""
     df.write.mode("errorifexists").parquet(folder)
@@ -50,7 +58,7 @@ def upsert_predictions(spark: SparkSession, store_dir: str, batch: DataFrame) ->
     merged = merge_predictions(store, batch.select(*PREDICTION_COLUMNS))
     target = f"{store_dir.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(target)
-    _write_pointer(spark, store_dir, target)
+    set_pointer(spark, store_dir, target)
     return target
 
 
@@ -65,7 +73,8 @@ def current_snapshot(spark: SparkSession, store_dir: str) -> str | None:
     return spark.read.text(pointer).first()[0].strip()
 
 
-def _write_pointer(spark: SparkSession, store_dir: str, target: str) -> None:
+def set_pointer(spark: SparkSession, store_dir: str, target: str) -> None:
+    """Point ``store_dir``'s CURRENT file at ``target``, replacing it only once written."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     final = jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/CURRENT")
