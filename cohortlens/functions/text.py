@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDED = "UNICODE_CI_AI"
@@ -22,3 +22,35 @@ def contains_lower(col: Column, term: str) -> Column:
 def category_text(col: Column) -> Column:
     """A coded category as text: the integer in decimal, or 'missing' when null."""
     return F.coalesce(col.cast("bigint").cast("string"), F.lit("missing"))
+
+
+def substring_join(rows: DataFrame, text_cols: list[str], terms: DataFrame, term_col: str,
+                   gram: int = 3, short_terms_bound: int = 100_000) -> DataFrame:
+    """Every (row, term) pair where the term occurs in one of ``text_cols``, ignoring case
+    and accents; all columns of both sides are kept.
+
+    Terms of at least ``gram`` characters find candidates by an equi-join of
+    their first ``gram``-gram with the grams of each text (compared as
+    accent- and case-insensitive collation keys), then are checked with the
+    folded substring test, so no text is compared with every term. Shorter
+    terms, of which there are few distinct values, are broadcast (after a
+    size check) and tested against every text.
+    """
+    folded = [F.collate(F.col(c), FOLDED) for c in text_cols]
+    hit = None
+    for c in folded:
+        test = F.coalesce(c.contains(F.collate(F.col(term_col), FOLDED)), F.lit(False))
+        hit = test if hit is None else (hit | test)
+    long_terms = terms.where(F.length(term_col) >= gram)
+    short_terms = terms.where((F.length(term_col) < gram) & (F.length(term_col) > 0))
+    grams = rows.select("*", F.explode(F.array_distinct(F.flatten(F.array(*[
+        F.transform(F.sequence(F.lit(1), F.greatest(F.length(c) - gram + 1, F.lit(1))),
+                    lambda i, c=c: F.lower(F.substring(c, i, gram))) for c in text_cols])))).alias("_g"))
+    keyed = long_terms.withColumn("_t", F.lower(F.substring(F.col(term_col), 1, gram)))
+    cand = grams.join(keyed, F.collate(F.col("_g"), FOLDED) == F.collate(F.col("_t"), FOLDED)) \
+        .drop("_g", "_t")
+    long_hits = cand.where(hit).dropDuplicates()
+    if short_terms.limit(short_terms_bound + 1).count() > short_terms_bound:
+        raise ValueError(f"more than {short_terms_bound} distinct short search terms")
+    short_hits = rows.join(F.broadcast(short_terms), hit)
+    return long_hits.unionByName(short_hits)

@@ -122,8 +122,15 @@ def interaction_features(rows: DataFrame) -> DataFrame:
             .withColumn("debtor_x_fees", cross("debtor", "tuition_fees_up_to_date")))
 
 
+def category_of(rows: DataFrame, column: str) -> Column:
+    """A column's category text: coded integers in decimal, text as is; 'missing' for null."""
+    if dict(rows.dtypes)[column] == "string":
+        return F.coalesce(F.col(column), F.lit("missing"))
+    return category_text(F.col(column))
+
+
 def _long_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), category_text(F.col(c)).alias("category"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), category_of(rows, c).alias("category"))
                       for c in columns])
     return rows.select("record_id", F.inline(pairs))
 
@@ -214,8 +221,7 @@ class Encoder:
     def _prepared(self, rows: DataFrame) -> DataFrame:
         cols = [F.coalesce((F.col(c).cast("double") - F.lit(m)) / F.lit(s), F.lit(0.0)).alias(f"{c}__z")
                 for c, (m, s) in self.stats.items()]
-        cols += [category_text(F.col(c)).alias(f"{c}__t") if dict(rows.dtypes)[c] != "string"
-                 else F.coalesce(F.col(c), F.lit("missing")).alias(f"{c}__t") for c in self.categorical]
+        cols += [category_of(rows, c).alias(f"{c}__t") for c in self.categorical]
         keep = [c for c in rows.columns if c in ("record_id", "y", "label", "weight", "is_dropout")]
         return rows.select(*keep, *cols)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import as_date
 from cohortlens.functions.keys import current_predictions, first_outcomes
-from cohortlens.functions.text import contains_folded, contains_lower
+from cohortlens.functions.text import contains_folded, contains_lower, substring_join
 from cohortlens.operators import derive
 from cohortlens.operators.views import main_links, with_program
 
@@ -205,9 +205,9 @@ def directory_search(roster: DataFrame, supervisor: DataFrame, program: DataFram
 def resolve_recipients(terms: DataFrame, student: DataFrame, supervisor: DataFrame) -> DataFrame:
     """For each (term_id, kind, term), the first person whose name or ID contains the term.
 
-    ``kind`` is 'student' or 'supervisor'; the lowest id wins. The terms table
-    is joined by a substring condition, so it is broadcast when small and the
-    people side stays partitioned.
+    ``kind`` is 'student' or 'supervisor'; matching ignores case and accents
+    and the lowest id wins. Candidates come from :func:`substring_join`, so
+    terms are not compared with every person.
     """
     people = (student.select(F.lit("student").alias("kind"), F.col("student_id").alias("person_id"),
                              F.col("student_name").alias("name"),
@@ -216,9 +216,7 @@ def resolve_recipients(terms: DataFrame, student: DataFrame, supervisor: DataFra
                                              F.col("supervisor_id").alias("person_id"), "name",
                                              F.col("staff_id").alias("code"), "email")))
     t = terms.select("term_id", F.col("kind").alias("t_kind"), "term")
-    hits = people.join(F.broadcast(t), (F.col("kind") == F.col("t_kind")) & (
-        F.collate(F.col("name"), "UNICODE_CI_AI").contains(F.collate(F.col("term"), "UNICODE_CI_AI"))
-        | F.collate(F.col("code"), "UNICODE_CI_AI").contains(F.collate(F.col("term"), "UNICODE_CI_AI"))))
+    hits = substring_join(people, ["name", "code"], t, "term").where(F.col("kind") == F.col("t_kind"))
     first = (hits.groupBy("term_id")
              .agg(F.min(F.struct("person_id", "name", "code", "email")).alias("p")))
     return (terms.join(first, "term_id", "left")
@@ -231,15 +229,14 @@ def resolve_recipients(terms: DataFrame, student: DataFrame, supervisor: DataFra
 def reminder_context(requests: DataFrame, student: DataFrame, milestones: DataFrame,
                      as_of: str) -> DataFrame:
     """For each (request_id, student_term, milestone_term): the first matching student
-    and milestone (lowest student_id, then milestone row id), due date and a note."""
+    (lowest student_id) and, among that student's milestones whose name contains the
+    milestone term, the lowest row id; with the due date and an overdue or due-today note."""
     today = as_date(as_of)
     ms = milestones.select("id", "student_id", "milestone_id", "expected_date", "actual_date", "status",
                            derive.milestone_name(F.col("milestone_id")).alias("milestone_name"))
-    cand = (student.select("student_id", "student_name", "student_id_number", "email")
-            .join(F.broadcast(requests),
-                  contains_folded_col(F.col("student_name"), F.col("student_term"))
-                  | contains_folded_col(F.col("student_id_number"), F.col("student_term")))
-            .join(ms, "student_id")
+    people = student.select("student_id", "student_name", "student_id_number", "email")
+    matched = substring_join(people, ["student_name", "student_id_number"], requests, "student_term")
+    cand = (matched.join(ms, "student_id")
             .where(contains_folded_col(F.col("milestone_name"), F.col("milestone_term"))))
     first = (cand.groupBy("request_id").agg(F.min(F.struct(
         "student_id", "id", "student_name", "email", "milestone_id", "milestone_name",

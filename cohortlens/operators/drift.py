@@ -10,6 +10,7 @@ where their p-values are evaluated.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,19 +119,21 @@ def ks_two_sample_p(d: float, n1: int, n2: int) -> float:
         h = round(d * lcm)
         if h <= 0:
             return 1.0
-        row = [1 if abs(0 * a - j * b) < h else 0 for j in range(n2 + 1)]
-        for j in range(1, n2 + 1):
-            row[j] = row[j - 1] if abs(-j * b) < h else 0
+        def band(i: int) -> tuple[int, int]:
+            # j with |i a - j b| < h, i.e. (i a - h) / b < j < (i a + h) / b
+            lo = max(0, (i * a - h) // b + 1)
+            hi = min(n2, -((-(i * a + h)) // b) - 1)
+            return lo, hi
+
+        lo, hi = band(0)
+        row = [0] * (n2 + 1)
+        for j in range(lo, hi + 1):
+            row[j] = 1
         for i in range(1, n1 + 1):
+            lo, hi = band(i)
             new = [0] * (n2 + 1)
-            inside = [abs(i * a - j * b) < h for j in range(n2 + 1)]
-            running = 0
-            for j in range(n2 + 1):
-                if inside[j]:
-                    running = (running if j > 0 and inside[j - 1] else 0) + row[j]
-                    new[j] = running
-                else:
-                    running = 0
+            if lo <= hi:
+                new[lo:hi + 1] = accumulate(row[lo:hi + 1])
             row = new
         total = math.comb(n1 + n2, n1)
         return max(0.0, min(1.0, 1.0 - row[n2] / total))

@@ -185,3 +185,232 @@ def risk_outcome_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _evaluated(Tables(spark, tables_dir))
     return evaluation.roc_auc(rows, F.col("dropped_out"), F.col("risk_score"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return, used by the tests to check them.
+
+CURRENT_PREDICTION_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id
+                                            ORDER BY predicted_at DESC, prediction_id DESC) AS rn
+               FROM student_risk_prediction) WHERE rn = 1
+"""
+
+FIRST_OUTCOME_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY outcome_id) AS rn
+               FROM graduation_outcome) WHERE rn = 1
+"""
+
+SUPERVISOR_LOAD_SQL = """
+SELECT s.supervisor_id, s.name, s.role, s.is_active, COALESCE(c.n, 0) AS student_count, s.max_students,
+       COALESCE(s.max_students IS NOT NULL AND COALESCE(c.n, 0) >= s.max_students, false) AS at_limit
+FROM supervisor s LEFT JOIN (SELECT supervisor_id, count(DISTINCT student_id) AS n FROM student_supervisor
+                             GROUP BY supervisor_id) c USING (supervisor_id)
+"""
+
+FACULTY_OUTCOMES_SQL = f"""
+WITH o AS ({FIRST_OUTCOME_SQL})
+SELECT p.faculty_id, p.faculty_description, count(*) AS students,
+  count(*) FILTER (WHERE o.final_status = 'Graduated On-time') AS on_time,
+  count(*) FILTER (WHERE o.final_status = 'Graduated Delayed') AS delayed,
+  count(*) FILTER (WHERE o.final_status = 'Dropped Out') AS dropped_out,
+  count(*) FILTER (WHERE o.final_status = 'Ongoing') AS ongoing,
+  round(avg(CASE WHEN o.actual_end_date IS NOT NULL THEN
+    (year(o.actual_end_date) * 12 + month(o.actual_end_date)) - (year(s.enrollment_date) * 12 + month(s.enrollment_date))
+    - CASE WHEN day(o.actual_end_date) < day(s.enrollment_date) THEN 1 ELSE 0 END END), 1) AS avg_months,
+  round(100.0 * count(*) FILTER (WHERE o.final_status = 'Graduated Delayed') / count(*), 1) AS delay_rate
+FROM student s JOIN program p USING (program_id) LEFT JOIN o USING (student_id)
+GROUP BY p.faculty_id, p.faculty_description
+"""
+
+_DELAY_BY_SQL = """
+WITH o AS ({first})
+SELECT s.{key}, count(*) AS students, count(*) FILTER (WHERE o.is_delayed) AS delayed,
+  round(100.0 * count(*) FILTER (WHERE o.is_delayed) / count(*), 1) AS delay_rate,
+  round(avg(CASE WHEN o.actual_end_date IS NOT NULL THEN
+    (year(o.actual_end_date) * 12 + month(o.actual_end_date)) - (year(s.enrollment_date) * 12 + month(s.enrollment_date))
+    - CASE WHEN day(o.actual_end_date) < day(s.enrollment_date) THEN 1 ELSE 0 END END), 1) AS avg_months
+FROM student s LEFT JOIN o USING (student_id) WHERE s.{key} IS NOT NULL GROUP BY s.{key}
+"""
+DISCIPLINE_OUTCOMES_SQL = _DELAY_BY_SQL.format(first=FIRST_OUTCOME_SQL, key="discipline_id")
+FUNDING_OUTCOMES_SQL = _DELAY_BY_SQL.format(first=FIRST_OUTCOME_SQL, key="funding_id")
+
+MILESTONE_COMPLETION_SQL = """
+SELECT milestone_id, count(*) AS total, count(*) FILTER (WHERE status = 'Completed') AS completed,
+  count(*) FILTER (WHERE status = 'Pending') AS pending, count(*) FILTER (WHERE status = 'Overdue') AS overdue,
+  round(100.0 * count(*) FILTER (WHERE status = 'Completed') / count(*), 1) AS completion_pct,
+  round(COALESCE(avg(CASE WHEN actual_date IS NOT NULL AND expected_date IS NOT NULL
+                     THEN date_diff('day', expected_date, actual_date) END), 0.0), 1) AS avg_delay_days
+FROM student_milestone GROUP BY milestone_id
+"""
+
+MILESTONE_TIMELINESS_SQL = """
+SELECT milestone_id,
+  count(*) FILTER (WHERE actual_date IS NOT NULL AND expected_date IS NOT NULL AND actual_date <= expected_date) AS on_time,
+  count(*) FILTER (WHERE actual_date IS NOT NULL AND expected_date IS NOT NULL AND actual_date > expected_date) AS late,
+  count(*) FILTER (WHERE actual_date IS NULL AND expected_date >= DATE '2026-04-28') AS pending,
+  count(*) FILTER (WHERE actual_date IS NULL AND expected_date < DATE '2026-04-28') AS overdue
+FROM student_milestone GROUP BY milestone_id
+"""
+
+RPD_STATUS_COUNTS_SQL = """
+SELECT CASE WHEN actual_date IS NOT NULL AND actual_date <= expected_date THEN 'On Time'
+            WHEN actual_date > expected_date THEN 'Submitted Late'
+            WHEN expected_date IS NOT NULL AND expected_date < DATE '2026-04-28' THEN 'Overdue'
+            WHEN expected_date IS NOT NULL THEN 'Pending' ELSE 'Not Scheduled' END AS bucket, count(*) AS count
+FROM student_milestone WHERE milestone_id = 1 GROUP BY 1
+"""
+
+MILESTONE_EFFECTIVE_COUNTS_SQL = """
+WITH r AS (SELECT m.milestone_id,
+             CASE WHEN m.status = 'Pending' AND m.expected_date < DATE '2026-04-28' THEN 'Overdue' ELSE m.status END AS s
+           FROM student_milestone m WHERE m.student_id IN (SELECT student_id FROM student JOIN program USING (program_id)))
+SELECT milestone_id, count(*) FILTER (WHERE s = 'Completed') AS completed,
+       count(*) FILTER (WHERE s = 'Pending') AS pending, count(*) FILTER (WHERE s = 'Overdue') AS overdue
+FROM r GROUP BY milestone_id
+"""
+
+PUBLICATION_COUNTS_SQL = """
+SELECT CASE WHEN status IN ('Accepted', 'Published') THEN 'Accepted / Published'
+            WHEN status IN ('Under Review', 'Submitted') THEN 'Under Review'
+            WHEN status = 'Rejected' THEN 'Rejected' ELSE status END AS bucket, count(*) AS count
+FROM student_publication GROUP BY 1
+"""
+
+PPM_RESULT_COUNTS_SQL = "SELECT result, count(*) AS count FROM ppm_record GROUP BY result"
+
+RISK_DISTRIBUTION_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}),
+spine AS (SELECT * FROM (VALUES ('High', 1), ('Medium', 2), ('Low', 3)) v(risk_label, position)),
+n AS (SELECT risk_label, count(*) AS count FROM c GROUP BY risk_label)
+SELECT spine.risk_label, CAST(spine.position AS INTEGER) AS position, COALESCE(n.count, 0) AS count,
+  COALESCE(round(100.0 * COALESCE(n.count, 0) / NULLIF((SELECT count(*) FROM c), 0), 1), 0.0) AS pct
+FROM spine LEFT JOIN n USING (risk_label)
+"""
+
+STAGE_DISTRIBUTION_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}) SELECT model, stage, count(*) AS count FROM c GROUP BY model, stage
+"""
+
+OUTCOME_COUNTS_SQL = "SELECT final_status, count(*) AS count FROM graduation_outcome GROUP BY final_status"
+
+ENROLLMENT_BY_MONTH_SQL = """
+SELECT strftime(enrollment_date, '%Y-%m') AS month, count(*) AS count FROM student GROUP BY 1
+"""
+
+ENROLLMENT_BY_YEAR_SQL = """
+SELECT CAST(year(enrollment_date) AS INTEGER) AS year, count(*) FILTER (WHERE degree_type = 'PhD') AS count
+FROM student GROUP BY 1
+"""
+
+HEADCOUNT_BY_DIMENSION_SQL = """
+SELECT dimension, value, count(*) AS students FROM (
+  SELECT 'faculty' AS dimension, p.faculty_description AS value FROM student s JOIN program p USING (program_id)
+  UNION ALL SELECT 'discipline', CAST(discipline_id AS VARCHAR) FROM student
+  UNION ALL SELECT 'funding', CAST(funding_id AS VARCHAR) FROM student
+  UNION ALL SELECT 'country', CAST(country_id AS VARCHAR) FROM student) WHERE value IS NOT NULL
+GROUP BY dimension, value
+"""
+
+RISK_BY_FACULTY_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL})
+SELECT p.faculty_description, count(*) FILTER (WHERE c.risk_label = 'High') AS high,
+  count(*) FILTER (WHERE c.risk_label = 'Medium') AS medium,
+  count(*) FILTER (WHERE COALESCE(c.risk_label, 'Low') = 'Low') AS low
+FROM student s JOIN program p USING (program_id) LEFT JOIN c USING (student_id) GROUP BY p.faculty_description
+"""
+
+PPM_OPEN_SLOTS_SQL = """
+SELECT student_id, ppm_year, count(*) AS cycles_used, count(*) >= 2 AS "full",
+  CAST(CASE WHEN count(*) >= 2 THEN NULL WHEN bool_or(ppm_cycle = 1) THEN 2 ELSE 1 END AS INTEGER) AS next_cycle
+FROM ppm_record GROUP BY student_id, ppm_year
+"""
+
+DEMOGRAPHIC_SHARES_SQL = """
+WITH l AS (SELECT 'degree_type' AS dimension, COALESCE(degree_type, 'Unknown') AS value FROM student
+           UNION ALL SELECT 'study_method', COALESCE(study_method, 'Unknown') FROM student
+           UNION ALL SELECT 'gender', COALESCE(gender, 'Unknown') FROM student)
+SELECT dimension, value, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY dimension) AS share
+FROM l GROUP BY dimension, value
+"""
+
+TOP_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY students DESC, country) AS INTEGER) AS rank, country, students FROM (
+  SELECT COALESCE(CAST(country_id AS VARCHAR), 'Unknown') AS country, count(*) AS students FROM student GROUP BY 1)
+QUALIFY rank <= 8
+"""
+
+TOP_RISK_FACTORS_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}),
+f AS (SELECT unnest(key_risk_factors) AS factor FROM c),
+n AS (SELECT factor, count(*) AS count FROM f GROUP BY factor)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, factor) AS INTEGER) AS rank, factor, count FROM n
+QUALIFY rank <= 10
+"""
+
+RISK_WATCHLIST_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL})
+SELECT CAST(row_number() OVER (ORDER BY c.risk_score DESC, c.student_id) AS INTEGER) AS rank, c.student_id,
+       s.student_name, c.risk_score, c.key_risk_factors[1] AS top_factor
+FROM c JOIN student s USING (student_id) WHERE c.risk_label = 'High'
+"""
+
+RECENT_EMAILS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM email_log)
+SELECT CAST(row_number() OVER (ORDER BY e.sent_at DESC, e.log_id DESC) AS INTEGER) AS rank, e.log_id, e.student_id,
+       s.student_name, e.recipient_type, e.recipient_email, e.subject, e.trigger_type, e.urgency_level, e.sent_at
+FROM e JOIN student s USING (student_id) QUALIFY rank <= 50
+"""
+
+RISK_OUTCOME_CONFUSION_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}), o AS ({FIRST_OUTCOME_SQL}),
+ev AS (SELECT c.risk_label, o.final_status FROM student s JOIN c USING (student_id) JOIN o USING (student_id)),
+spine AS (SELECT l.risk_label, f.final_status
+          FROM (VALUES ('High'), ('Medium'), ('Low')) l(risk_label),
+               (VALUES ('Graduated On-time'), ('Graduated Delayed'), ('Dropped Out'), ('Ongoing')) f(final_status))
+SELECT spine.risk_label, spine.final_status, count(ev.risk_label) AS count
+FROM spine LEFT JOIN ev ON spine.risk_label = ev.risk_label AND spine.final_status = ev.final_status
+GROUP BY spine.risk_label, spine.final_status
+"""
+
+RISK_SCORE_AUC_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}), o AS ({FIRST_OUTCOME_SQL}),
+ev AS (SELECT c.risk_score AS s, o.final_status = 'Dropped Out' AS pos
+       FROM student st JOIN c USING (student_id) JOIN o USING (student_id)),
+g AS (SELECT s, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS n FROM ev GROUP BY s),
+r AS (SELECT s, p, n, COALESCE(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc,
+       CAST(COALESCE(sum(p), 0) AS BIGINT) AS n_pos, CAST(COALESCE(sum(n), 0) AS BIGINT) AS n_neg FROM r
+"""
+
+RUN_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM student_risk_prediction)
+SELECT model, CAST(timezone('UTC', predicted_at) AS DATE) AS run_date, count(*) AS predictions,
+  count(*) FILTER (WHERE risk_label = 'High') AS high, count(*) FILTER (WHERE risk_label = 'Medium') AS medium,
+  count(*) FILTER (WHERE risk_label = 'Low') AS low, count(*) FILTER (WHERE stage = 1) AS stage1,
+  count(*) FILTER (WHERE stage = 2) AS stage2, count(*) FILTER (WHERE stage = 3) AS stage3,
+  avg(CAST(risk_score AS DOUBLE)) AS score_mean, stddev_pop(CAST(risk_score AS DOUBLE)) AS score_std,
+  min(CAST(risk_score AS DOUBLE)) AS score_min, max(CAST(risk_score AS DOUBLE)) AS score_max
+FROM r GROUP BY 1, 2
+"""
+
+DASHBOARD_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM student) AS total_students,
+  (SELECT count(*) FROM graduation_outcome WHERE final_status = 'Graduated On-time'
+     AND student_id IN (SELECT student_id FROM student)) AS graduated_on_time,
+  (SELECT count(*) FROM graduation_outcome WHERE final_status = 'Graduated Delayed'
+     AND student_id IN (SELECT student_id FROM student)) AS graduated_delayed,
+  (SELECT count(*) FROM graduation_outcome WHERE final_status = 'Dropped Out'
+     AND student_id IN (SELECT student_id FROM student)) AS dropped_out,
+  (SELECT count(*) FROM graduation_outcome WHERE final_status = 'Ongoing'
+     AND student_id IN (SELECT student_id FROM student)) AS ongoing,
+  (SELECT count(DISTINCT student_id) FROM student_milestone WHERE status = 'Overdue'
+     OR (status = 'Pending' AND expected_date < DATE '2026-04-28')) AS overdue_students,
+  (SELECT count(DISTINCT student_id) FROM student_milestone WHERE status = 'Pending'
+     AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 7) AS due_7_students,
+  (SELECT count(DISTINCT student_id) FROM student_milestone WHERE status = 'Pending'
+     AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 30) AS due_30_students,
+  (SELECT count(*) FROM (SELECT student_id FROM ppm_record GROUP BY student_id
+                         HAVING count(*) FILTER (WHERE result = 'US') = 2)) AS at_risk_students
+"""
