@@ -91,3 +91,17 @@ def sweep_metrics(scored: DataFrame, actual: Column, prob: Column, thresholds: S
                    F.count_if(~F.col("_a") & (F.col("_p") < F.col("threshold"))).alias("tn")))
     cols = binary_metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
     return counts.select(*group_cols, "threshold", *[v.alias(k) for k, v in cols.items()])
+
+
+def grouped_roc_auc(df: DataFrame, keys: Sequence[str], actual: Column, score: Column) -> DataFrame:
+    """Exact ROC AUC per group (ties count one half): scores are counted per distinct value
+    within each group and each positive beats the negatives with lower scores."""
+    from pyspark.sql import Window
+    k = list(keys)
+    g = df.groupBy(*k, score.alias("_s")).agg(F.count_if(actual).alias("_pos"), F.count_if(~actual).alias("_neg"))
+    w = Window.partitionBy(*k).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    return g.groupBy(*k).agg(
+        F.when((F.sum("_pos") > 0) & (F.sum("_neg") > 0),
+               F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg")))
+               / (F.sum("_pos").cast("double") * F.sum("_neg"))).alias("auc"))

@@ -14,6 +14,20 @@ from cohortlens.ml import features as fe
 from cohortlens.ml.sampling import adasyn
 
 
+def sized_for_fit(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache training rows in about one partition per ``rows_per_partition`` rows.
+
+    Iterative learners run several Spark jobs per iteration; on a small
+    training set, many tiny partitions only add scheduling overhead, while a
+    large set keeps one partition per block of rows.
+    """
+    n = rows.count()
+    target = max(1, -(-n // rows_per_partition))
+    current = rows.rdd.getNumPartitions()
+    sized = rows.coalesce(target) if target < current else rows.repartition(target)
+    return sized.cache()
+
+
 def with_balanced_weights(rows: DataFrame, label: str) -> DataFrame:
     """weight = n / (2 x class size), so both classes carry equal total weight."""
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -106,7 +120,7 @@ def fit_hybrid(train: DataFrame, config: HybridConfig | None = None) -> FittedHy
     basic = basic_view(train)
     cat_basic = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS] + BASIC_EXTRA[1:]
     enc_a = fe.Encoder(fe.CONTINUOUS_COLUMNS, cat_basic).fit(basic)
-    xa = with_balanced_weights(enc_a.transform(basic), "label")
+    xa = sized_for_fit(with_balanced_weights(enc_a.transform(basic), "label"))
     lr_a = logistic(float(xa.count()), config.c_value).fit(xa)
 
     freqs = fe.fit_frequencies(train).cache()
@@ -116,7 +130,86 @@ def fit_hybrid(train: DataFrame, config: HybridConfig | None = None) -> FittedHy
     enc_f = fe.Encoder(cont_f, cat_f).fit(fview)
     xf = enc_f.transform(fview)
     resampled = adasyn(xf, "label", "features", k=config.neighbours, seed=config.seed).drop("synthetic")
-    resampled = with_balanced_weights(resampled, "label").cache()
+    resampled = sized_for_fit(with_balanced_weights(resampled, "label"))
     lr_b = logistic(float(resampled.count()), config.c_value).fit(resampled)
     gbt = boosted(config.seed, config.quick).fit(resampled)
     return FittedHybrid(config, enc_a, enc_f, freqs, (lr_a, lr_b, gbt))
+
+
+# ------------------------------------------------------------ candidate recipes
+
+# The six base recipes of the candidate search: (features, sampler, learner).
+BASE_RECIPES = {
+    "lr_basic_none": ("basic", "none", "lr"),
+    "lr_basic_ros": ("basic", "ros", "lr"),
+    "lr_freq_none": ("freq", "none", "lr"),
+    "lr_freq_adasyn": ("freq", "adasyn", "lr"),
+    "xgb_freq_adasyn": ("freq", "adasyn", "boosted"),
+    "xgb_freq_none": ("freq", "none", "boosted"),
+}
+
+# The fourteen candidate blends: (family, name, [(recipe, weight), ...]).
+CANDIDATE_BLENDS = [
+    *[("v1_lr_xgb", f"V1_LR_XGBcons_freqADASYN_lr{w:.2f}", [("lr_freq_adasyn", w), ("xgb_freq_adasyn", 1.0 - w)])
+      for w in (0.35, 0.45, 0.55)],
+    *[blend for w in (0.30, 0.40, 0.50) for blend in (
+        ("cross_feature", f"CrossFE_LRbasic_XGBfreqADASYN_lr{w:.2f}", [("lr_basic_none", w), ("xgb_freq_adasyn", 1.0 - w)]),
+        ("cross_feature", f"CrossFE_LRbasicROS_XGBfreqADASYN_lr{w:.2f}",
+         [("lr_basic_ros", w), ("xgb_freq_adasyn", 1.0 - w)]))],
+    *[("tri_blend", f"Tri_LRbasic_LRfreq_XGBfreq_{a:.2f}_{b:.2f}_{c:.2f}",
+       [("lr_basic_none", a), ("lr_freq_adasyn", b), ("xgb_freq_adasyn", c)])
+      for a, b, c in ((0.30, 0.20, 0.50), (0.35, 0.15, 0.50), (0.40, 0.20, 0.40))],
+    ("xgb_blend", "DualXGB_freqADASYN_freqNone_w0.70", [("xgb_freq_adasyn", 0.70), ("xgb_freq_none", 0.30)]),
+    ("lr_blend", "LR_ensemble_basicROS_freqNone_freqADASYN",
+     [("lr_basic_ros", 0.50), ("lr_freq_none", 0.25), ("lr_freq_adasyn", 0.25)]),
+]
+
+
+def base_recipe_scores(train: DataFrame, held: DataFrame, seed: int = 42, quick: bool = True,
+                       recipes: dict | None = None) -> DataFrame:
+    """(record_id, y, recipe, p): held-out dropout probabilities of each base recipe,
+    each fitted once on ``train``; encoders and resampled sets are shared between recipes."""
+    from cohortlens.ml.sampling import random_oversample
+    recipes = recipes or BASE_RECIPES
+    basic = basic_view(train)
+    cat_basic = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS] + BASIC_EXTRA[1:]
+    enc_a = fe.Encoder(fe.CONTINUOUS_COLUMNS, cat_basic).fit(basic)
+    freqs = fe.fit_frequencies(train).cache()
+    fview = _freq_view(train, freqs)
+    cont_f = [c for c in fe.CONTINUOUS_COLUMNS if c != "grade_gap"] + [f"{c}_freq" for c in fe.FREQUENCY_COLUMNS]
+    cat_f = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS and c not in fe.FREQUENCY_COLUMNS]
+    enc_f = fe.Encoder(cont_f, cat_f).fit(fview)
+    x_basic = enc_a.transform(basic)
+    x_freq = enc_f.transform(fview)
+    held_basic = enc_a.transform(basic_view(held))
+    held_freq = enc_f.transform(_freq_view(held, freqs))
+    cache: dict = {}
+
+    def training_set(kind: str, sampler: str) -> DataFrame:
+        if (kind, sampler) not in cache:
+            x = x_basic if kind == "basic" else x_freq
+            if sampler == "ros":
+                copies = random_oversample(train, "y", seed).select("record_id", "copy")
+                x = x.join(copies, "record_id").drop("copy")
+            elif sampler == "adasyn":
+                x = adasyn(x, "label", "features", k=5, seed=seed).drop("synthetic")
+            cache[(kind, sampler)] = sized_for_fit(with_balanced_weights(x, "label"))
+        return cache[(kind, sampler)]
+
+    out = None
+    for name, (kind, sampler, learner) in recipes.items():
+        x = training_set(kind, sampler)
+        model = (logistic(float(x.count())) if learner == "lr" else boosted(seed, quick, conservative=True)).fit(x)
+        scored = positive_probability(model.transform(held_basic if kind == "basic" else held_freq))
+        part = scored.select("record_id", F.col("label").alias("is_dropout"), F.lit(name).alias("recipe"), "p")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def blend_weights(spark) -> DataFrame:
+    """(family, model, recipe, weight) of the candidate blends, weights normalised per blend."""
+    rows = []
+    for family, name, parts in CANDIDATE_BLENDS:
+        total = sum(w for _, w in parts)
+        rows += [(family, name, recipe, w / total) for recipe, w in parts]
+    return spark.createDataFrame(rows, "family string, model string, recipe string, weight double")
