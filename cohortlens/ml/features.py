@@ -253,17 +253,19 @@ class Encoder:
 def fit_label_encoder(rows: DataFrame, columns: Sequence[str], bound: int = 100_000) -> dict[str, list[str]]:
     """Alphabetical vocabulary per column, always including 'Unknown'.
 
-    Vocabularies are category codes, checked against ``bound`` before they are
-    collected; they are saved with the model and reused for scoring.
+    All columns are unpivoted and de-duplicated in one pass; the vocabularies
+    are category codes, checked against ``bound`` before they are collected,
+    and are saved with the model and reused for scoring.
     """
-    vocab = {}
-    for c in columns:
-        values = rows.select(F.col(c).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
-        got = values.limit(bound + 1).collect()
-        if len(got) > bound:
-            raise ValueError(f"column {c} has more than {bound} categories; label codes need a vocabulary")
-        vocab[c] = sorted({r["v"] for r in got} | {"Unknown"})
-    return vocab
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    seen = rows.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    got = seen.limit(bound + 1).collect()
+    if len(got) > bound:
+        raise ValueError(f"more than {bound} categories; label codes need a bounded vocabulary")
+    vocab = {c: {"Unknown"} for c in columns}
+    for r in got:
+        vocab[r["column"]].add(r["value"])
+    return {c: sorted(v) for c, v in vocab.items()}
 
 
 def apply_label_encoder(rows: DataFrame, vocab: dict[str, list[str]], suffix: str = "_enc") -> DataFrame:

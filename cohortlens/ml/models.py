@@ -39,9 +39,11 @@ def with_balanced_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def forest(seed: int = 42, trees: int = 200, depth: int = 8, min_leaf: int = 5) -> RandomForestClassifier:
+    # A larger node-group budget and cached node ids let MLlib grow all trees of a
+    # level in fewer passes over the data; the fitted forest is the same.
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed,
                                   featureSubsetStrategy="sqrt", weightCol="weight", labelCol="label",
-                                  featuresCol="features")
+                                  featuresCol="features", maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def logistic(total_weight: float, c_value: float = 1.0, max_iter: int = 5000) -> LogisticRegression:

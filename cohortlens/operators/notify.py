@@ -97,7 +97,9 @@ def to_admins(rows: DataFrame, supervisor: DataFrame) -> DataFrame:
     return rows.crossJoin(admins).withColumn("recipient_type", F.lit("Admin"))
 
 
-def _linked_supervisors(links: DataFrame, supervisor: DataFrame) -> DataFrame:
+def _linked_supervisors(links: DataFrame, supervisor: DataFrame, roles=None) -> DataFrame:
+    if roles is not None:
+        links = links.where(F.col("role").isin(*roles))
     return (links.select("student_id", "supervisor_id")
             .join(supervisor.select("supervisor_id", F.col("email").alias("recipient_email")),
                   "supervisor_id").drop("supervisor_id"))
@@ -117,7 +119,7 @@ def reminder_fanout(due: DataFrame, student: DataFrame, links: DataFrame, superv
                   .where(F.col("recipient_email").isNotNull())
                   .withColumn("recipient_type", F.lit("Student")).select(*out_cols))
     to_sups = (due.where(F.col("days_before").isin(rule_days(lambda r: r.notify_supervisor)))
-               .join(_linked_supervisors(links, supervisor), "student_id")
+               .join(_linked_supervisors(links, supervisor, ("Main", "Co")), "student_id")
                .withColumn("recipient_type", F.lit("Supervisor")).select(*out_cols))
     admin_rows = due.where(F.col("days_before").isin(rule_days(lambda r: r.notify_admin))).select(*cols)
     return to_student.unionByName(to_sups).unionByName(to_admins(admin_rows, supervisor).select(*out_cols))

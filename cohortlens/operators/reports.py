@@ -367,10 +367,16 @@ def delay_quantiles_approx(milestones: DataFrame, accuracy: int = 10000) -> Data
 
 
 def distinct_recipients_approx(email_log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact distinct messages and approximate (HyperLogLog++) distinct recipients per month."""
+    """Exact distinct messages and approximate (HyperLogLog++) distinct recipients per month.
+
+    Log entries are de-duplicated first (copies share their log_id), so the
+    monthly aggregation counts rows and keeps one sketch per month rather
+    than one per (month, message).
+    """
     month = F.date_format(utc_date(F.col("sent_at")), "yyyy-MM")
-    return (email_log.groupBy(month.alias("month"))
-            .agg(F.count_distinct("log_id").alias("messages"),
+    entries = email_log.select("log_id", "recipient_email", month.alias("month")).dropDuplicates(["log_id"])
+    return (entries.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct("recipient_email", rsd).alias("recipients")))
 
 

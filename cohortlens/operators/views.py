@@ -67,7 +67,7 @@ def analytics_wide(student: DataFrame, program: DataFrame, predictions: DataFram
                     F.col("main_supervisor_id").alias("supervisor_id"),
                     F.col("main_supervisor_name").alias("supervisor_name"),
                     "risk_score", "risk_label", "key_risk_factors",
-                    F.coalesce("rpd_delay_days", F.lit(0)).alias("rpd_delay_days"),
+                    "rpd_delay_days",
                     F.coalesce("us_count", F.lit(0)).alias("ppm_us_count"),
                     F.coalesce("total_reviews", F.lit(0)).alias("ppm_total"),
                     F.col("standing").alias("ppm_status")))

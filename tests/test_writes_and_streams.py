@@ -99,3 +99,20 @@ def test_stream_resumes_from_checkpoint(spark):
     want = (log.select(utc_date(F.col("sent_at")).alias("d"), "urgency_level", "recipient_type", "log_id")
             .distinct().count())
     assert total == want
+
+
+def test_csv_export_quotes_only_what_needs_it(spark):
+    import csv
+    import glob
+    # made-up display rows for the test
+    rows = [("Lee, Ann", "X1", None), ('Say "hi"', " X2 ", "12.5"), ("Two\nlines", "X3", "")]
+    df = spark.createDataFrame(rows, "name string, id_number string, score string")
+    out = tempfile.mkdtemp(prefix="csv-") + "/export"
+    store.export_csv(df, {"name": "Name", "id_number": "ID", "score": "Score"}, out)
+    files = glob.glob(f"{out}/*.csv")
+    assert len(files) == 1
+    text = open(files[0], encoding="utf-8").read()
+    assert text.startswith("Name,ID,Score\n")
+    assert '"Lee, Ann",X1,\n' in text and '"Say ""hi""", X2 ,12.5\n' in text and '"Two\nlines",X3,' in text
+    parsed = list(csv.reader(open(files[0], encoding="utf-8", newline="")))
+    assert parsed[1:] == [["Lee, Ann", "X1", ""], ['Say "hi"', " X2 ", "12.5"], ["Two\nlines", "X3", ""]]
