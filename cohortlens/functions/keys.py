@@ -25,13 +25,23 @@ def pick_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
             .select(*df.columns))
 
 
-def current_predictions(predictions: DataFrame) -> DataFrame:
-    """Each student's current prediction: latest predicted_at, then highest prediction_id."""
+def current_predictions(predictions: DataFrame, *columns: str) -> DataFrame:
+    """Each student's current prediction: latest predicted_at, then highest prediction_id.
+
+    Naming the needed ``columns`` keeps the scan to those columns; the row
+    picked does not depend on them.
+    """
+    if columns:
+        keep = ["student_id", "predicted_at", "prediction_id"] + [c for c in columns
+                                                                   if c not in ("student_id", "predicted_at", "prediction_id")]
+        predictions = predictions.select(*keep)
     return pick_per_key(predictions, "student_id", ["predicted_at", "prediction_id"], latest=True)
 
 
-def first_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Each student's outcome row with the lowest outcome_id."""
+def first_outcomes(outcomes: DataFrame, *columns: str) -> DataFrame:
+    """Each student's outcome row with the lowest outcome_id (optionally only ``columns``)."""
+    if columns:
+        outcomes = outcomes.select("student_id", "outcome_id", *[c for c in columns if c not in ("student_id", "outcome_id")])
     return pick_per_key(outcomes, "student_id", ["outcome_id"], latest=False)
 
 

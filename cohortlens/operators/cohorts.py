@@ -47,7 +47,7 @@ def audience_segments(student: DataFrame, milestones: DataFrame, predictions: Da
         F.when(open_row & (mid == 1) & (e < today), F.lit("rpd_overdue")),
         F.when(open_row & (mid == 3) & in_window(30), F.lit("pub_due_30d"))))
     from_milestones = milestones.select("student_id", F.explode(segs).alias("segment"))
-    current = current_predictions(predictions)
+    current = current_predictions(predictions, "risk_label")
     from_risk = current.where(F.col("risk_label").isin("High", "Medium")).select(
         "student_id", F.when(F.col("risk_label") == "High", "high_risk")
         .otherwise("medium_risk").alias("segment"))
@@ -70,7 +70,7 @@ def search_students(student: DataFrame, outcomes: DataFrame, links: DataFrame,
                 .agg(F.array_join(F.array_sort(F.collect_list(
                     F.format_string("%s (%s)", F.col("name"), F.col("role")))), ", ")
                     .alias("supervisors")))
-    outcome = first_outcomes(outcomes).select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
     return (matched.select("student_id", "student_name", "student_id_number", "degree_type")
             .join(outcome, "student_id", "left").join(sup_list, "student_id", "left")
             .select("student_id", "student_name", "student_id_number", "degree_type",
@@ -83,7 +83,7 @@ def students_by_supervisor(supervisor: DataFrame, links: DataFrame, student: Dat
     """Links from supervisors whose name contains ``term`` to their students."""
     sups = supervisor.where(contains_folded(F.col("name"), term)).select(
         "supervisor_id", F.col("name").alias("supervisor_name"))
-    outcome = first_outcomes(outcomes).select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
     return (links.join(sups, "supervisor_id")
             .join(student.select("student_id", "student_name", "enrollment_date"), "student_id")
             .join(outcome, "student_id", "left")
@@ -94,7 +94,7 @@ def students_by_supervisor(supervisor: DataFrame, links: DataFrame, student: Dat
 def list_students(student: DataFrame, program: DataFrame, outcomes: DataFrame,
                   degree_type: str | None = None, final_status: str | None = None) -> DataFrame:
     """Students with programme and outcome, optionally filtered, newest enrolment first."""
-    outcome = first_outcomes(outcomes).select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
     rows = with_program(student, program).join(outcome, "student_id", "left")
     if degree_type is not None:
         rows = rows.where(F.col("degree_type") == degree_type)
@@ -126,7 +126,7 @@ def filter_students(student: DataFrame, predictions: DataFrame, milestones: Data
     if not given:
         raise ValueError(f"no usable filter criteria; known keys: {', '.join(FILTER_KEYS)}")
     today = as_date(as_of)
-    current = current_predictions(predictions).select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
     rows = student.join(current, "student_id", "left")
     if "risk_label" in given:
         rows = rows.where(F.col("risk_label") == given["risk_label"])

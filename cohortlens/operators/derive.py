@@ -118,39 +118,55 @@ def milestone_status(milestones: DataFrame, as_of: str) -> DataFrame:
         status_ingest(e, a, today).alias("status_ingest"))
 
 
-def milestone_delay(student: DataFrame, milestones: DataFrame, as_of: str) -> DataFrame:
-    """Per student: RPD, publication and seminar delay in days and completion flags.
-
-    A repeated (student, milestone) pair uses its lowest id. Done: actual minus
-    expected; open: as_of minus expected; undated or missing: 0. The
-    publication delay is 0 once done.
-    """
-    today = as_date(as_of)
-
+def milestone_firsts(milestones: DataFrame) -> DataFrame:
+    """Per student with milestone rows: the RPD, publication and seminar rows (lowest id
+    of a repeated pair) as structs m1, m3, m4 of (id, expected_date, actual_date)."""
     def first_of(mid: int) -> Column:
         return F.min(F.when(F.col("milestone_id") == mid,
                             F.struct("id", "expected_date", "actual_date"))).alias(f"m{mid}")
 
-    per_student = (milestones.where(F.col("milestone_id").isin(RPD, PUBLICATION, SEMINAR))
-                   .groupBy("student_id").agg(first_of(RPD), first_of(PUBLICATION), first_of(SEMINAR)))
+    return (milestones.where(F.col("milestone_id").isin(RPD, PUBLICATION, SEMINAR))
+            .groupBy("student_id").agg(first_of(RPD), first_of(PUBLICATION), first_of(SEMINAR)))
+
+
+DELAY_COLUMNS = ["rpd_delay_days", "rpd_completed", "publication_days", "seminar_delay_days", "seminar_completed"]
+
+
+def delay_columns(as_of: str) -> list[Column]:
+    """Delay and completion columns from the m1 / m3 / m4 structs (missing rows count as 0)."""
+    today = as_date(as_of)
 
     def delay(mid: int) -> Column:
         e, a = F.col(f"m{mid}.expected_date"), F.col(f"m{mid}.actual_date")
         return (F.when(a.isNotNull(), days_between(a, e))
                 .when(e.isNotNull(), days_between(today, e)).otherwise(F.lit(0)))
 
+    def done(mid: int) -> Column:
+        return F.coalesce(F.col(f"m{mid}.id").isNotNull() & F.col(f"m{mid}.actual_date").isNotNull(), F.lit(False))
+
     pub_e, pub_a = F.col(f"m{PUBLICATION}.expected_date"), F.col(f"m{PUBLICATION}.actual_date")
-    return (student.select("student_id").join(per_student, "student_id", "left")
-            .select("student_id",
-                    delay(RPD).cast("int").alias("rpd_delay_days"),
-                    F.coalesce(F.col(f"m{RPD}.actual_date").isNotNull()
-                               & F.col(f"m{RPD}.id").isNotNull(), F.lit(False)).alias("rpd_completed"),
-                    F.when(pub_a.isNotNull(), 0).when(pub_e.isNotNull(), days_between(today, pub_e))
-                    .otherwise(0).cast("int").alias("publication_days"),
-                    delay(SEMINAR).cast("int").alias("seminar_delay_days"),
-                    F.coalesce(F.col(f"m{SEMINAR}.actual_date").isNotNull()
-                               & F.col(f"m{SEMINAR}.id").isNotNull(), F.lit(False))
-                    .alias("seminar_completed")))
+    return [delay(RPD).cast("int").alias("rpd_delay_days"), done(RPD).alias("rpd_completed"),
+            F.when(pub_a.isNotNull(), 0).when(pub_e.isNotNull(), days_between(today, pub_e))
+            .otherwise(0).cast("int").alias("publication_days"),
+            delay(SEMINAR).cast("int").alias("seminar_delay_days"), done(SEMINAR).alias("seminar_completed")]
+
+
+def with_milestone_delays(rows: DataFrame, milestones: DataFrame, as_of: str,
+                          keep: list[str] | None = None) -> DataFrame:
+    """``rows`` (one per student) with the delay columns attached by a single join, so
+    callers that already hold their students need no second scan of the student table."""
+    joined = rows.join(milestone_firsts(milestones), "student_id", "left").select(*rows.columns, *delay_columns(as_of))
+    return joined if keep is None else joined.select(*rows.columns, *keep)
+
+
+def milestone_delay(student: DataFrame, milestones: DataFrame, as_of: str) -> DataFrame:
+    """Per student: RPD, publication and seminar delay in days and completion flags.
+
+    A repeated (student, milestone) pair uses its lowest id. Done: actual minus
+    expected; open: as_of minus expected; undated or missing: 0. The
+    publication delay is 0 once done.
+    """
+    return with_milestone_delays(student.select("student_id"), milestones, as_of)
 
 
 def ppm_standing(ppm: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.derive import milestone_delay, ppm_standing, student_tenure
+from cohortlens.operators.derive import ppm_standing, student_tenure, with_milestone_delays
 
 # Weights of the eight normalised features in the 0-100 score, in summing order.
 SCORE_WEIGHTS = {
@@ -28,11 +28,11 @@ def _int_text(c: Column) -> Column:
 
 def score_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame, as_of: str) -> DataFrame:
     """Per-student inputs of the weighted score, as doubles."""
-    delays = milestone_delay(student, milestones, as_of).select("student_id", "rpd_delay_days")
     standing = ppm_standing(ppm).select("student_id", "us_count", "total_reviews")
-    return (student.select("student_id", "study_method", "degree_type", "is_cross_discipline",
-                           "in_research_group", "weekly_work_hours", "family_support")
-            .join(delays, "student_id", "left").join(standing, "student_id", "left")
+    base = student.select("student_id", "study_method", "degree_type", "is_cross_discipline",
+                          "in_research_group", "weekly_work_hours", "family_support")
+    return (with_milestone_delays(base, milestones, as_of, keep=["rpd_delay_days"])
+            .join(standing, "student_id", "left")
             .select("student_id",
                     F.col("rpd_delay_days").cast("double").alias("rpd_delay_days"),
                     F.coalesce(F.col("us_count"), F.lit(0)).cast("double").alias("ppm_us_count"),
@@ -121,13 +121,12 @@ def stage_inputs(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
                  publications: DataFrame, as_of: str) -> DataFrame:
     """Per student: tenure, delays, review counts and publication standing for routing and rules."""
     tenure = student_tenure(student, as_of).select("student_id", "months_enrolled", "is_new_student")
-    delays = milestone_delay(student, milestones, as_of)
     standing = ppm_standing(ppm).select("student_id", "us_count", "total_reviews")
     pubs = (publications.groupBy("student_id")
             .agg(F.count_if(F.col("status").isin("Accepted", "Published")).alias("pubs_accepted"),
                  F.count(F.lit(1)).alias("pubs_submitted")))
-    return (student.select("student_id", "degree_type", "study_method", "weekly_work_hours")
-            .join(tenure, "student_id", "left").join(delays, "student_id", "left")
+    base = student.select("student_id", "degree_type", "study_method", "weekly_work_hours")
+    return (with_milestone_delays(base, milestones, as_of).join(tenure, "student_id", "left")
             .join(standing, "student_id", "left").join(pubs, "student_id", "left")
             .withColumn("ppm_us_count", F.coalesce("us_count", F.lit(0)))
             .withColumn("ppm_total", F.coalesce("total_reviews", F.lit(0)))

@@ -16,6 +16,9 @@ from cohortlens.functions.text import contains_folded
 from cohortlens.operators import derive, risk
 
 
+_PREDICTION_FIELDS = ("risk_score", "risk_label", "key_risk_factors", "model", "stage")
+
+
 def main_links(links: DataFrame, supervisor: DataFrame) -> DataFrame:
     """Each Main link with its supervisor's id and name (null when the supervisor is unknown)."""
     sup = supervisor.select(F.col("supervisor_id").alias("main_supervisor_id"),
@@ -34,7 +37,7 @@ def with_program(student: DataFrame, program: DataFrame) -> DataFrame:
 def student_roster(student: DataFrame, program: DataFrame, predictions: DataFrame,
                    links: DataFrame, supervisor: DataFrame) -> DataFrame:
     """One row per student and Main link (a null-supervisor row without one)."""
-    current = current_predictions(predictions).select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
     return (with_program(student, program)
             .join(current, "student_id", "left")
             .join(main_links(links, supervisor), "student_id", "left")
@@ -48,13 +51,12 @@ def analytics_wide(student: DataFrame, program: DataFrame, predictions: DataFram
                    milestones: DataFrame, ppm: DataFrame, links: DataFrame,
                    supervisor: DataFrame, as_of: str) -> DataFrame:
     """The wide analytics cohort: profile, programme, risk, main supervisor, RPD delay, reviews."""
-    current = current_predictions(predictions).select("student_id", "risk_score", "risk_label",
+    current = current_predictions(predictions, "risk_score", "risk_label", "key_risk_factors").select("student_id", "risk_score", "risk_label",
                                                       "key_risk_factors")
-    delays = derive.milestone_delay(student, milestones, as_of).select("student_id", "rpd_delay_days")
     standing = derive.ppm_standing(ppm)
-    return (with_program(student, program)
+    cohort = with_program(student, program)
+    return (derive.with_milestone_delays(cohort, milestones, as_of, keep=["rpd_delay_days"])
             .join(current, "student_id", "left")
-            .join(delays, "student_id", "left")
             .join(standing, "student_id", "left")
             .join(main_links(links, supervisor), "student_id", "left")
             .select("student_id", "student_name", "student_id_number", "degree_type", "study_method",
@@ -133,7 +135,7 @@ def prediction_list(predictions: DataFrame, student: DataFrame, program: DataFra
                     as_of: str) -> DataFrame:
     """Current predictions with student, programme, faculty and the new-student flag."""
     tenure = derive.student_tenure(student, as_of).select("student_id", "is_new_student")
-    return (current_predictions(predictions)
+    return (current_predictions(predictions, *_PREDICTION_FIELDS)
             .join(with_program(student.select("student_id", "student_name", "program_id"), program),
                   "student_id")
             .join(tenure, "student_id")
@@ -183,7 +185,7 @@ def student_profile(student: DataFrame, program: DataFrame, links: DataFrame,
                .agg(F.array_sort(F.collect_list(F.struct(
                    "ppm_year", "ppm_cycle", "ppm_id", "result", "verify_status", "verify_date")))
                    .alias("reviews")))
-    current = current_predictions(predictions).select(
+    current = current_predictions(predictions, *_PREDICTION_FIELDS).select(
         "student_id", F.struct("risk_score", "risk_label", "key_risk_factors", "model", "stage",
                                "predicted_at").alias("risk"))
     profile_cols = [c for c in student.columns if c != "student_id"]
@@ -208,7 +210,7 @@ def stage_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
     """The 29-column per-student input of the staged risk model, defaults filled."""
     inputs = risk.stage_inputs(student, milestones, ppm, publications, as_of)
     tenure = derive.student_tenure(student, as_of).select("student_id", "age_at_enrollment")
-    outcome = first_outcomes(outcomes).select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
     prof = student.select(
         "student_id", "entry_gpa", "family_support", "gender", "has_external_work",
         "in_research_group", "is_cross_discipline", "country_id", "discipline_id", "funding_id",
@@ -259,7 +261,7 @@ def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFram
     delays = (milestones.where(F.col("milestone_id").isin(1, 3, 4)).groupBy("student_id")
               .agg(done_delay(1), done_delay(3), done_delay(4)))
     standing = derive.ppm_standing(ppm)
-    outcome = first_outcomes(outcomes).select("student_id", "final_status", "is_delayed")
+    outcome = first_outcomes(outcomes, "final_status", "is_delayed").select("student_id", "final_status", "is_delayed")
     return (student.join(delays, "student_id", "left").join(standing, "student_id", "left")
             .join(outcome, "student_id", "left")
             .select("student_id", "degree_type", "study_method", "gender", "country_id",
