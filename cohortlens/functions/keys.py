@@ -28,21 +28,25 @@ def pick_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
 def current_predictions(predictions: DataFrame, *columns: str) -> DataFrame:
     """Each student's current prediction: latest predicted_at, then highest prediction_id.
 
-    Naming the needed ``columns`` keeps the scan to those columns; the row
-    picked does not depend on them.
+    With ``columns`` named, the result is student_id plus those columns and
+    the scan reads only what the pick needs; without, all columns are kept.
     """
-    if columns:
-        keep = ["student_id", "predicted_at", "prediction_id"] + [c for c in columns
-                                                                   if c not in ("student_id", "predicted_at", "prediction_id")]
-        predictions = predictions.select(*keep)
-    return pick_per_key(predictions, "student_id", ["predicted_at", "prediction_id"], latest=True)
+    order = ["predicted_at", "prediction_id"]
+    if not columns:
+        return pick_per_key(predictions, "student_id", order, latest=True)
+    extra = [c for c in columns if c not in order and c != "student_id"]
+    picked = pick_per_key(predictions.select("student_id", *order, *extra), "student_id", order, latest=True)
+    return picked.select("student_id", *[c for c in columns if c != "student_id"])
 
 
 def first_outcomes(outcomes: DataFrame, *columns: str) -> DataFrame:
-    """Each student's outcome row with the lowest outcome_id (optionally only ``columns``)."""
-    if columns:
-        outcomes = outcomes.select("student_id", "outcome_id", *[c for c in columns if c not in ("student_id", "outcome_id")])
-    return pick_per_key(outcomes, "student_id", ["outcome_id"], latest=False)
+    """Each student's outcome row with the lowest outcome_id (student_id plus ``columns`` if named)."""
+    if not columns:
+        return pick_per_key(outcomes, "student_id", ["outcome_id"], latest=False)
+    extra = [c for c in columns if c not in ("student_id", "outcome_id")]
+    picked = pick_per_key(outcomes.select("student_id", "outcome_id", *extra), "student_id", ["outcome_id"],
+                          latest=False)
+    return picked.select("student_id", *[c for c in columns if c != "student_id"])
 
 
 def global_rank(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:

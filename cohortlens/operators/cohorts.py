@@ -14,17 +14,27 @@ from cohortlens.operators.views import main_links, with_program
 ADMIN_ROLES = ("Admin", "Both")
 
 
+def admin_ids(supervisor: DataFrame, bound: int = 10_000) -> list[int] | None:
+    """Ids of administrator accounts (any activity), collected only when at most ``bound``."""
+    rows = supervisor.where(F.col("role").isin(*ADMIN_ROLES)).select("supervisor_id").limit(bound + 1).collect()
+    return None if len(rows) > bound else [r[0] for r in rows]
+
+
 def scope_to_user(supervisor: DataFrame, links: DataFrame, student: DataFrame) -> DataFrame:
     """(supervisor_id, student_id) pairs each staff account may see.
 
-    Admin accounts see everyone: that branch is a product with the few admin
-    rows, broadcast only after their number is checked small (a fixed handful
-    of office mailboxes), otherwise joined by a shuffle.
+    Administrators see everyone. They are a handful of office accounts, so
+    their ids are checked against a bound, collected, and each student row is
+    expanded with them; above the bound the pairs come from a join instead.
     """
     students = student.select("student_id")
-    admins = supervisor.where(F.col("role").isin(*ADMIN_ROLES)).select("supervisor_id")
-    admin_side = F.broadcast(admins) if admins.limit(1001).count() <= 1000 else admins
-    seen_by_admin = students.crossJoin(admin_side)
+    ids = admin_ids(supervisor)
+    if ids is not None:
+        seen_by_admin = students.select(
+            F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<bigint>")).alias("supervisor_id"), "student_id")
+    else:
+        admins = supervisor.where(F.col("role").isin(*ADMIN_ROLES)).select("supervisor_id")
+        seen_by_admin = students.crossJoin(admins)
     linked = (links.where(F.col("role").isin("Main", "Co")).select("supervisor_id", "student_id")
               .join(supervisor.where(~F.col("role").isin(*ADMIN_ROLES)).select("supervisor_id"),
                     "supervisor_id", "left_semi")
@@ -70,7 +80,7 @@ def search_students(student: DataFrame, outcomes: DataFrame, links: DataFrame,
                 .agg(F.array_join(F.array_sort(F.collect_list(
                     F.format_string("%s (%s)", F.col("name"), F.col("role")))), ", ")
                     .alias("supervisors")))
-    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status")
     return (matched.select("student_id", "student_name", "student_id_number", "degree_type")
             .join(outcome, "student_id", "left").join(sup_list, "student_id", "left")
             .select("student_id", "student_name", "student_id_number", "degree_type",
@@ -83,7 +93,7 @@ def students_by_supervisor(supervisor: DataFrame, links: DataFrame, student: Dat
     """Links from supervisors whose name contains ``term`` to their students."""
     sups = supervisor.where(contains_folded(F.col("name"), term)).select(
         "supervisor_id", F.col("name").alias("supervisor_name"))
-    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status")
     return (links.join(sups, "supervisor_id")
             .join(student.select("student_id", "student_name", "enrollment_date"), "student_id")
             .join(outcome, "student_id", "left")
@@ -94,7 +104,7 @@ def students_by_supervisor(supervisor: DataFrame, links: DataFrame, student: Dat
 def list_students(student: DataFrame, program: DataFrame, outcomes: DataFrame,
                   degree_type: str | None = None, final_status: str | None = None) -> DataFrame:
     """Students with programme and outcome, optionally filtered, newest enrolment first."""
-    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status")
     rows = with_program(student, program).join(outcome, "student_id", "left")
     if degree_type is not None:
         rows = rows.where(F.col("degree_type") == degree_type)
@@ -126,7 +136,7 @@ def filter_students(student: DataFrame, predictions: DataFrame, milestones: Data
     if not given:
         raise ValueError(f"no usable filter criteria; known keys: {', '.join(FILTER_KEYS)}")
     today = as_date(as_of)
-    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score")
     rows = student.join(current, "student_id", "left")
     if "risk_label" in given:
         rows = rows.where(F.col("risk_label") == given["risk_label"])

@@ -205,7 +205,8 @@ def weekly_digest(milestones: DataFrame, student: DataFrame, predictions: DataFr
         days_between(today, e).cast("double").alias("sort_value"),
         F.format_string("%s: %s overdue by %d days", F.col("student_name"), mname, days_between(today, e))
         .alias("line"))
-    high = (current_predictions(predictions, "risk_label", "risk_score").where(F.col("risk_label") == "High").join(names, "student_id")
+    high = (current_predictions(predictions, "risk_label", "risk_score")
+            .where(F.col("risk_label") == "High").join(names, "student_id")
             .select(F.lit("high_risk").alias("section"), "student_id",
                     F.lit(None).cast("bigint").alias("milestone_id"),
                     F.col("risk_score").cast("double").alias("sort_value"),
@@ -237,7 +238,8 @@ def alert_feed(milestones: DataFrame, student: DataFrame, predictions: DataFrame
                     F.format_string("%s: %s due in %d days", F.col("student_name"),
                                     derive.milestone_name(F.col("milestone_id")), days_between(e, today))
                     .alias("message")))
-    high = (current_predictions(predictions, "risk_label", "risk_score").where(F.col("risk_label") == "High").join(names, "student_id")
+    high = (current_predictions(predictions, "risk_label", "risk_score")
+            .where(F.col("risk_label") == "High").join(names, "student_id")
             .select(F.lit("high").alias("level"), "student_id",
                     F.lit(None).cast("bigint").alias("milestone_id"), F.lit(None).cast("int").alias("days_left"),
                     F.format_string("%s is at high risk (score %s)", F.col("student_name"),

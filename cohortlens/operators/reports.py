@@ -65,8 +65,7 @@ def supervisor_load(supervisor: DataFrame, links: DataFrame) -> DataFrame:
 
 def _student_outcomes(student: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each student's first outcome with its time to degree in months."""
-    first = first_outcomes(outcomes, "final_status", "is_delayed", "actual_end_date").select("student_id", "final_status", "is_delayed",
-                                            "actual_end_date")
+    first = first_outcomes(outcomes, "final_status", "is_delayed", "actual_end_date")
     return (first.join(student.select("student_id", "enrollment_date"), "student_id")
             .select("student_id", "final_status", "is_delayed",
                     F.when(F.col("actual_end_date").isNotNull(),
@@ -170,7 +169,8 @@ def _label_spine(spark) -> DataFrame:
 
 def risk_distribution(predictions: DataFrame) -> DataFrame:
     """Current predictions per label, zero-filled, ordered High, Medium, Low."""
-    counts = current_predictions(predictions, "risk_label").groupBy("risk_label").agg(F.count(F.lit(1)).alias("count"))
+    counts = (current_predictions(predictions, "risk_label")
+              .groupBy("risk_label").agg(F.count(F.lit(1)).alias("count")))
     total = F.sum("count").over(Window.partitionBy())
     return (_label_spine(predictions.sparkSession).join(counts, "risk_label", "left")
             .select("risk_label", "position", F.coalesce("count", F.lit(0)).alias("count"))
@@ -215,7 +215,7 @@ def headcount_by_dimension(student: DataFrame, program: DataFrame) -> DataFrame:
 
 
 def risk_by_faculty(student: DataFrame, program: DataFrame, predictions: DataFrame) -> DataFrame:
-    current = current_predictions(predictions, "risk_label").select("student_id", "risk_label")
+    current = current_predictions(predictions, "risk_label")
     label = F.coalesce(F.col("risk_label"), F.lit("Low"))
     return (with_program(student.select("student_id", "program_id"), program)
             .join(current, "student_id", "left")
@@ -227,7 +227,7 @@ def risk_by_faculty(student: DataFrame, program: DataFrame, predictions: DataFra
 def cohort_kpis(student: DataFrame, program: DataFrame, predictions: DataFrame,
                 milestones: DataFrame, as_of: str) -> DataFrame:
     cohort = with_program(student, program).select("student_id")
-    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score")
     rows = derive.with_milestone_delays(cohort, milestones, as_of, keep=["rpd_delay_days"]) \
         .join(current, "student_id", "left")
     agg = rows.agg(F.count(F.lit(1)).alias("total"),
@@ -264,7 +264,7 @@ def scoped_summary(supervisor: DataFrame, links: DataFrame, student: DataFrame,
                 .agg(F.bool_or(effectively_overdue(s, e, today)).alias("overdue"),
                      F.bool_or((s == "Pending") & e.between(today, F.date_add(today, 30))).alias("due_30")))
     flags = (student.select("student_id")
-             .join(current_predictions(predictions, "risk_label").select("student_id", "risk_label"), "student_id", "left")
+             .join(current_predictions(predictions, "risk_label"), "student_id", "left")
              .join(ms_flags, "student_id", "left"))
 
     def counts(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -302,7 +302,8 @@ def _ranked_top(df: DataFrame, order: list, n: int) -> DataFrame:
 
 
 def top_risk_factors(predictions: DataFrame, n: int = 10) -> DataFrame:
-    counts = (current_predictions(predictions, "key_risk_factors").select(F.explode("key_risk_factors").alias("factor"))
+    counts = (current_predictions(predictions, "key_risk_factors")
+              .select(F.explode("key_risk_factors").alias("factor"))
               .groupBy("factor").agg(F.count(F.lit(1)).alias("count")))
     return _ranked_top(counts, [F.col("count").desc(), F.col("factor")], n).select("rank", "factor", "count")
 
@@ -348,7 +349,7 @@ def risk_watchlist(predictions: DataFrame, student: DataFrame, label: str = "Hig
 
 def risk_delay_series(student: DataFrame, milestones: DataFrame, predictions: DataFrame,
                       as_of: str) -> DataFrame:
-    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score")
     named = student.select("student_id", "student_name").join(current, "student_id")
     return (derive.with_milestone_delays(named, milestones, as_of, keep=["rpd_delay_days"])
             .select("student_id", "risk_label", "rpd_delay_days",

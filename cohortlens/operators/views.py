@@ -16,7 +16,7 @@ from cohortlens.functions.text import contains_folded
 from cohortlens.operators import derive, risk
 
 
-_PREDICTION_FIELDS = ("risk_score", "risk_label", "key_risk_factors", "model", "stage")
+_PREDICTION_FIELDS = ("risk_score", "risk_label", "key_risk_factors", "model", "stage", "predicted_at")
 
 
 def main_links(links: DataFrame, supervisor: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def with_program(student: DataFrame, program: DataFrame) -> DataFrame:
 def student_roster(student: DataFrame, program: DataFrame, predictions: DataFrame,
                    links: DataFrame, supervisor: DataFrame) -> DataFrame:
     """One row per student and Main link (a null-supervisor row without one)."""
-    current = current_predictions(predictions, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
+    current = current_predictions(predictions, "risk_label", "risk_score")
     return (with_program(student, program)
             .join(current, "student_id", "left")
             .join(main_links(links, supervisor), "student_id", "left")
@@ -51,8 +51,7 @@ def analytics_wide(student: DataFrame, program: DataFrame, predictions: DataFram
                    milestones: DataFrame, ppm: DataFrame, links: DataFrame,
                    supervisor: DataFrame, as_of: str) -> DataFrame:
     """The wide analytics cohort: profile, programme, risk, main supervisor, RPD delay, reviews."""
-    current = current_predictions(predictions, "risk_score", "risk_label", "key_risk_factors").select("student_id", "risk_score", "risk_label",
-                                                      "key_risk_factors")
+    current = current_predictions(predictions, "risk_score", "risk_label", "key_risk_factors")
     standing = derive.ppm_standing(ppm)
     cohort = with_program(student, program)
     return (derive.with_milestone_delays(cohort, milestones, as_of, keep=["rpd_delay_days"])
@@ -210,7 +209,7 @@ def stage_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
     """The 29-column per-student input of the staged risk model, defaults filled."""
     inputs = risk.stage_inputs(student, milestones, ppm, publications, as_of)
     tenure = derive.student_tenure(student, as_of).select("student_id", "age_at_enrollment")
-    outcome = first_outcomes(outcomes, "final_status").select("student_id", "final_status")
+    outcome = first_outcomes(outcomes, "final_status")
     prof = student.select(
         "student_id", "entry_gpa", "family_support", "gender", "has_external_work",
         "in_research_group", "is_cross_discipline", "country_id", "discipline_id", "funding_id",
@@ -261,7 +260,7 @@ def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFram
     delays = (milestones.where(F.col("milestone_id").isin(1, 3, 4)).groupBy("student_id")
               .agg(done_delay(1), done_delay(3), done_delay(4)))
     standing = derive.ppm_standing(ppm)
-    outcome = first_outcomes(outcomes, "final_status", "is_delayed").select("student_id", "final_status", "is_delayed")
+    outcome = first_outcomes(outcomes, "final_status", "is_delayed")
     return (student.join(delays, "student_id", "left").join(standing, "student_id", "left")
             .join(outcome, "student_id", "left")
             .select("student_id", "degree_type", "study_method", "gender", "country_id",

@@ -162,8 +162,8 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _evaluated(t: Tables) -> DataFrame:
     """Students with a current prediction and an outcome, with label and dropout flag."""
-    current = current_predictions(t.student_risk_prediction, "risk_label", "risk_score").select("student_id", "risk_label", "risk_score")
-    outcome = first_outcomes(t.graduation_outcome, "final_status").select("student_id", "final_status")
+    current = current_predictions(t.student_risk_prediction, "risk_label", "risk_score")
+    outcome = first_outcomes(t.graduation_outcome, "final_status")
     return (t.student.select("student_id").join(current, "student_id").join(outcome, "student_id")
             .withColumn("dropped_out", F.col("final_status") == "Dropped Out"))
 

@@ -97,7 +97,9 @@ def land_email_log(raw: DataFrame, landed_dir: str) -> DataFrame:
     spark = raw.sparkSession
     fresh = raw.dropDuplicates(["log_id"]).withColumn("sent_date", utc_date(F.col("sent_at")))
     if path_exists(spark, landed_dir):
-        landed = spark.read.parquet(landed_dir).select("log_id")
+        # copies share sent_at, so only the landed days present in the input can hold them
+        days = [r[0] for r in fresh.select("sent_date").distinct().collect()]
+        landed = spark.read.parquet(landed_dir).where(F.col("sent_date").isin(days)).select("log_id")
         fresh = fresh.join(landed, "log_id", "left_anti")
     fresh.write.mode("append").partitionBy("sent_date").parquet(landed_dir)
     return spark.read.parquet(landed_dir)

@@ -110,7 +110,7 @@ def email_volume_stream(spark: SparkSession, source: str, state_dir: str,
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = (batch.select(utc_date(F.col("sent_at")).alias("sent_date"), "urgency_level", "recipient_type",
                              "log_id", "student_id").distinct())
-        rows.write.mode("overwrite").parquet(f"{landed}/epoch={epoch_id}")
+        rows.write.mode("overwrite").partitionBy("sent_date").parquet(f"{landed}/epoch={epoch_id}")
         days = [r["sent_date"] for r in rows.select("sent_date").distinct().collect()]
         if not days:
             return
