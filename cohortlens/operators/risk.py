@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.derive import ppm_standing, student_tenure, with_milestone_delays
+from cohortlens.operators.derive import ppm_standing, with_milestone_delays
 
 # Weights of the eight normalised features in the 0-100 score, in summing order.
 SCORE_WEIGHTS = {
@@ -117,16 +117,27 @@ def _far(x: Column) -> Column:
     return (x >= -60) & (x < -30)
 
 
+# Profile columns the staged model carries alongside the stage inputs.
+PROFILE_COLUMNS = ["entry_gpa", "family_support", "gender", "has_external_work", "in_research_group",
+                   "is_cross_discipline", "country_id", "discipline_id", "funding_id", "marital_status",
+                   "date_of_birth", "enrollment_date"]
+
+
 def stage_inputs(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
-                 publications: DataFrame, as_of: str) -> DataFrame:
-    """Per student: tenure, delays, review counts and publication standing for routing and rules."""
-    tenure = student_tenure(student, as_of).select("student_id", "months_enrolled", "is_new_student")
+                 publications: DataFrame, as_of: str, carry: bool = False) -> DataFrame:
+    """Per student: tenure, delays, review counts and publication standing for routing and
+    rules, from one scan of the student table (``carry`` keeps the profile columns too)."""
+    from cohortlens.functions.dates import as_date, whole_months
     standing = ppm_standing(ppm).select("student_id", "us_count", "total_reviews")
     pubs = (publications.groupBy("student_id")
             .agg(F.count_if(F.col("status").isin("Accepted", "Published")).alias("pubs_accepted"),
                  F.count(F.lit(1)).alias("pubs_submitted")))
-    base = student.select("student_id", "degree_type", "study_method", "weekly_work_hours")
-    return (with_milestone_delays(base, milestones, as_of).join(tenure, "student_id", "left")
+    extra = [c for c in PROFILE_COLUMNS if c != "enrollment_date"] if carry else []
+    base = (student.select("student_id", "degree_type", "study_method", "weekly_work_hours", "enrollment_date", *extra)
+            .withColumn("months_enrolled", whole_months(F.col("enrollment_date"), as_date(as_of))))
+    if not carry:
+        base = base.drop("enrollment_date")
+    return (with_milestone_delays(base, milestones, as_of)
             .join(standing, "student_id", "left").join(pubs, "student_id", "left")
             .withColumn("ppm_us_count", F.coalesce("us_count", F.lit(0)))
             .withColumn("ppm_total", F.coalesce("total_reviews", F.lit(0)))
@@ -149,9 +160,7 @@ def stage_of(months: Column, rpd_delay: Column, rpd_done: Column, sem_delay: Col
 
 
 def stage_routing(inputs: DataFrame) -> DataFrame:
-    return inputs.select("student_id", stage_of(
-        F.col("months_enrolled"), F.col("rpd_delay_days"), F.col("rpd_completed"),
-        F.col("seminar_delay_days"), F.col("seminar_completed"), F.col("ppm_total")).alias("stage"))
+    return inputs.select("student_id", stage_expr().alias("stage"))
 
 
 def _days_text(x: Column) -> Column:
@@ -167,7 +176,7 @@ def _work_reasons() -> list[Column]:
                    F.lit("Part-time student (longer programme duration)"))]
 
 
-def stage2_label(inputs_cols: dict | None = None) -> Column:
+def stage2_label() -> Column:
     u = F.col("ppm_us_count")
     r_open = ~F.coalesce(F.col("rpd_completed"), F.lit(False))
     r = F.col("rpd_delay_days")
@@ -217,16 +226,15 @@ def label_score(label: Column) -> Column:
             .otherwise(LABEL_SCORES["Low"])).cast("decimal(5,2)")
 
 
-def stage2_rules(inputs: DataFrame) -> DataFrame:
-    """Rule label, fixed score and reasons for the review / proposal-defence stage."""
+def stage2_exprs() -> tuple[Column, Column, Column]:
+    """(label, score, reasons) of the review / proposal-defence stage rules."""
     label = stage2_label()
     reasons = F.array_compact(F.array(*_stage2_reason_parts(label)))
-    return inputs.select("student_id", label.alias("risk_label"), label_score(label).alias("risk_score"),
-                         _with_fallback(reasons).alias("key_risk_factors"))
+    return label, label_score(label), _with_fallback(reasons)
 
 
-def stage3_rules(inputs: DataFrame) -> DataFrame:
-    """Stage-2 rules plus the thesis-seminar deadline windows."""
+def stage3_exprs() -> tuple[Column, Column, Column]:
+    """(label, score, reasons) of the thesis-seminar stage rules, built on the stage-2 rules."""
     l2 = stage2_label()
     t = F.col("seminar_delay_days")
     t_done = F.coalesce(F.col("seminar_completed"), F.lit(False))
@@ -239,8 +247,26 @@ def stage3_rules(inputs: DataFrame) -> DataFrame:
                                                 _days_text(t)))
         .when(t_done, F.lit("Thesis seminar completed")))
     reasons = F.array_compact(F.array(seminar_reason, *_stage2_reason_parts(l2)))
-    return inputs.select("student_id", label.alias("risk_label"), label_score(label).alias("risk_score"),
-                         _with_fallback(reasons).alias("key_risk_factors"))
+    return label, label_score(label), _with_fallback(reasons)
+
+
+def stage2_rules(inputs: DataFrame) -> DataFrame:
+    """Rule label, fixed score and reasons for the review / proposal-defence stage."""
+    label, score, reasons = stage2_exprs()
+    return inputs.select("student_id", label.alias("risk_label"), score.alias("risk_score"),
+                         reasons.alias("key_risk_factors"))
+
+
+def stage3_rules(inputs: DataFrame) -> DataFrame:
+    """Stage-2 rules plus the thesis-seminar deadline windows."""
+    label, score, reasons = stage3_exprs()
+    return inputs.select("student_id", label.alias("risk_label"), score.alias("risk_score"),
+                         reasons.alias("key_risk_factors"))
+
+
+def stage_expr() -> Column:
+    return stage_of(F.col("months_enrolled"), F.col("rpd_delay_days"), F.col("rpd_completed"),
+                    F.col("seminar_delay_days"), F.col("seminar_completed"), F.col("ppm_total"))
 
 
 def stage1_factor_list() -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import as_date, days_between
+from cohortlens.functions.dates import as_date, days_between, whole_years
 from cohortlens.functions.keys import current_predictions, first_outcomes
 from cohortlens.functions.text import contains_folded
 from cohortlens.operators import derive, risk
@@ -204,44 +204,55 @@ def student_profile(student: DataFrame, program: DataFrame, links: DataFrame,
                     "risk"))
 
 
+def stage_feature_exprs() -> dict[str, Column]:
+    """The 28 model-input columns beyond student_id, with defaults, as expressions over
+    stage inputs that carry the profile and the first outcome's final_status."""
+    return {
+        "age_at_enrollment": F.coalesce(whole_years(F.col("date_of_birth"), F.col("enrollment_date")).cast("double"),
+                                        F.lit(25.0)),
+        "entry_gpa": F.coalesce(F.col("entry_gpa").cast("double"), F.lit(0.0)),
+        "weekly_work_hours": F.coalesce(F.col("weekly_work_hours").cast("double"), F.lit(0.0)),
+        "family_support": F.coalesce(F.col("family_support").cast("double"), F.lit(3.0)),
+        "gender": F.coalesce(F.col("gender"), F.lit("Unknown")),
+        "is_part_time": F.when(F.col("study_method") == "Part-time", 1.0).otherwise(0.0),
+        "has_external_work": F.col("has_external_work").cast("double"),
+        "in_research_group": F.col("in_research_group").cast("double"),
+        "is_cross_discipline": F.col("is_cross_discipline").cast("double"),
+        "is_phd": F.when(F.col("degree_type") == "PhD", 1.0).otherwise(0.0),
+        "region": F.when(F.col("country_id") == 1, "Domestic").when(F.col("country_id").isNotNull(), "International")
+        .otherwise("Unknown"),
+        "discipline_group": F.coalesce(F.col("discipline_id").cast("string"), F.lit("Unknown")),
+        "funding": F.coalesce(F.col("funding_id").cast("string"), F.lit("Unknown")),
+        "marital_status": F.coalesce(F.col("marital_status"), F.lit("Single")),
+        "months_enrolled": F.col("months_enrolled"),
+        "rpd_delay_days": F.col("rpd_delay_days"),
+        "rpd_completed": F.col("rpd_completed"),
+        "publication_days": F.col("publication_days"),
+        "seminar_delay_days": F.col("seminar_delay_days"),
+        "seminar_completed": F.col("seminar_completed"),
+        "ppm_us_count": F.col("ppm_us_count").cast("bigint"),
+        "ppm_total": F.col("ppm_total").cast("bigint"),
+        "ppm_us_rate": F.when(F.col("ppm_total") > 0, F.col("ppm_us_count") / F.col("ppm_total")).otherwise(0.0),
+        "pubs_accepted": F.col("pubs_accepted"),
+        "pubs_submitted": F.col("pubs_submitted"),
+        "pubs_required": F.col("pubs_required"),
+        "pub_deficit": F.col("pub_deficit"),
+        "dropped_out": F.col("final_status") == "Dropped Out",
+    }
+
+
+def stage_input_rows(student: DataFrame, milestones: DataFrame, ppm: DataFrame, publications: DataFrame,
+                     outcomes: DataFrame, as_of: str) -> DataFrame:
+    """One row per student: stage inputs, profile and the first outcome's final status."""
+    inputs = risk.stage_inputs(student, milestones, ppm, publications, as_of, carry=True)
+    return inputs.join(first_outcomes(outcomes, "final_status"), "student_id", "left")
+
+
 def stage_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
                    publications: DataFrame, outcomes: DataFrame, as_of: str) -> DataFrame:
     """The 29-column per-student input of the staged risk model, defaults filled."""
-    inputs = risk.stage_inputs(student, milestones, ppm, publications, as_of)
-    tenure = derive.student_tenure(student, as_of).select("student_id", "age_at_enrollment")
-    outcome = first_outcomes(outcomes, "final_status")
-    prof = student.select(
-        "student_id", "entry_gpa", "family_support", "gender", "has_external_work",
-        "in_research_group", "is_cross_discipline", "country_id", "discipline_id", "funding_id",
-        "marital_status")
-    return (inputs.join(prof, "student_id").join(tenure, "student_id", "left")
-            .join(outcome, "student_id", "left")
-            .select(
-                "student_id",
-                F.coalesce(F.col("age_at_enrollment").cast("double"), F.lit(25.0)).alias("age_at_enrollment"),
-                F.coalesce(F.col("entry_gpa").cast("double"), F.lit(0.0)).alias("entry_gpa"),
-                F.coalesce(F.col("weekly_work_hours").cast("double"), F.lit(0.0)).alias("weekly_work_hours"),
-                F.coalesce(F.col("family_support").cast("double"), F.lit(3.0)).alias("family_support"),
-                F.coalesce("gender", F.lit("Unknown")).alias("gender"),
-                F.when(F.col("study_method") == "Part-time", 1.0).otherwise(0.0).alias("is_part_time"),
-                F.col("has_external_work").cast("double").alias("has_external_work"),
-                F.col("in_research_group").cast("double").alias("in_research_group"),
-                F.col("is_cross_discipline").cast("double").alias("is_cross_discipline"),
-                F.when(F.col("degree_type") == "PhD", 1.0).otherwise(0.0).alias("is_phd"),
-                F.when(F.col("country_id") == 1, "Domestic").when(F.col("country_id").isNotNull(),
-                                                                  "International")
-                .otherwise("Unknown").alias("region"),
-                F.coalesce(F.col("discipline_id").cast("string"), F.lit("Unknown")).alias("discipline_group"),
-                F.coalesce(F.col("funding_id").cast("string"), F.lit("Unknown")).alias("funding"),
-                F.coalesce("marital_status", F.lit("Single")).alias("marital_status"),
-                "months_enrolled", "rpd_delay_days", "rpd_completed", "publication_days",
-                "seminar_delay_days", "seminar_completed",
-                F.col("ppm_us_count").cast("bigint").alias("ppm_us_count"),
-                F.col("ppm_total").cast("bigint").alias("ppm_total"),
-                F.when(F.col("ppm_total") > 0, F.col("ppm_us_count") / F.col("ppm_total"))
-                .otherwise(0.0).alias("ppm_us_rate"),
-                "pubs_accepted", "pubs_submitted", "pubs_required", "pub_deficit",
-                (F.col("final_status") == "Dropped Out").alias("dropped_out")))
+    rows = stage_input_rows(student, milestones, ppm, publications, outcomes, as_of)
+    return rows.select("student_id", *[e.alias(n) for n, e in stage_feature_exprs().items()])
 
 
 def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import DEFAULT_AS_OF
@@ -28,14 +28,20 @@ OUTPUT_COLUMNS = ["student_id", "stage", "risk_score", "risk_label", "confidence
                   "model", "predicted_at"]
 
 
-def student_stage1_features(stage_rows: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
-    """The fourteen forest inputs for students, label-coded with the saved vocabularies."""
-    coded = fe.apply_label_encoder(stage_rows, vocab)
-    return coded.select(
-        "student_id", "age_at_enrollment", "entry_gpa", "weekly_work_hours", "family_support",
-        F.col("gender_enc"), "is_part_time", "has_external_work", "in_research_group",
-        "is_cross_discipline", "is_phd", F.col("region_enc"), F.col("discipline_group_enc"),
-        F.col("funding_enc"), fe.marital_code(F.col("marital_status")).alias("marital_status_enc"))
+def stage1_feature_exprs(vocab: dict[str, list[str]]) -> list[Column]:
+    """The fourteen forest inputs (named x_<feature>) as expressions over stage input rows,
+    label-coded with the saved vocabularies."""
+    f = views.stage_feature_exprs()
+
+    def coded(name: str) -> Column:
+        values = vocab[name]
+        codes = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(float(i)))])
+        return F.coalesce(codes[f[name].cast("string")], F.lit(float(values.index("Unknown"))))
+
+    exprs = {"gender_enc": coded("gender"), "region_enc": coded("region"),
+             "discipline_group_enc": coded("discipline_group"), "funding_enc": coded("funding"),
+             "marital_status_enc": fe.marital_code(f["marital_status"])}
+    return [(exprs[n] if n in exprs else f[n]).alias(f"x_{n}") for n in fe.STAGE1_FEATURES]
 
 
 class StageModel:
@@ -64,35 +70,30 @@ def load_stage_model(spark: SparkSession, state_dir: str) -> StageModel | None:
     return StageModel.load(spark, current) if current else None
 
 
-def train_stage_model(spark: SparkSession, training: DataFrame, stage_rows: DataFrame, seed: int = 42) -> StageModel:
+def train_stage_model(spark: SparkSession, training: DataFrame, rows: DataFrame, seed: int = 42) -> StageModel:
+    """Fit the forest on the training extract and the label vocabularies on the students."""
     forest = fit_stage1_forest(fe.training_feature_map(training), seed)
-    return StageModel(forest, fe.fit_label_encoder(stage_rows, ENCODED_COLUMNS))
-
-
-def score_students(stage_rows: DataFrame, inputs: DataFrame, student: DataFrame, model: StageModel,
-                   predicted_at: dt.datetime) -> DataFrame:
-    """Route each student and score: the forest for stage 1, rules for stages 2 and 3."""
-    stages = risk.stage_routing(inputs)
-    s2 = risk.stage2_rules(inputs).withColumnRenamed("risk_label", "l2").withColumnRenamed(
-        "risk_score", "s2").withColumnRenamed("key_risk_factors", "f2")
-    s3 = risk.stage3_rules(inputs).withColumnRenamed("risk_label", "l3").withColumnRenamed(
-        "risk_score", "s3").withColumnRenamed("key_risk_factors", "f3")
-    x = VectorAssembler(inputCols=fe.STAGE1_FEATURES, outputCol="features").transform(
-        student_stage1_features(stage_rows, model.vocab))
-    p = F.col("_p")
-    forest = (model.forest.transform(x).withColumn("_p", vector_to_array("probability")[1])
-              .select("student_id", "_p"))
-    factors = risk.stage1_factors(student).withColumnRenamed("key_risk_factors", "f1")
-    stage = F.col("stage")
-    return (stages.join(s2, "student_id").join(s3, "student_id").join(forest, "student_id")
-            .join(factors, "student_id")
-            .select("student_id", stage,
-                    F.when(stage == 1, F.bround(p * 100, 2).cast("decimal(5,2)"))
-                    .when(stage == 2, F.col("s2")).otherwise(F.col("s3")).alias("risk_score"),
-                    F.when(stage == 1, risk.probability_band(p)).when(stage == 2, F.col("l2"))
-                    .otherwise(F.col("l3")).alias("risk_label"),
+    f = views.stage_feature_exprs()
+    categories = rows.select(*[f[c].alias(c) for c in ENCODED_COLUMNS])
+    return StageModel(forest, fe.fit_label_encoder(categories, ENCODED_COLUMNS))
+
+
+def score_students(rows: DataFrame, model: StageModel, predicted_at: dt.datetime) -> DataFrame:
+    """Route and score every student in one projection over the stage input rows: the forest
+    (a row-wise transform) for stage 1, the rule expressions for stages 2 and 3."""
+    with_x = rows.select("*", *stage1_feature_exprs(model.vocab))
+    assembled = VectorAssembler(inputCols=[f"x_{n}" for n in fe.STAGE1_FEATURES], outputCol="features").transform(with_x)
+    scored = model.forest.transform(assembled).withColumn("_p", vector_to_array(F.col("probability"))[1])
+    l2, s2, f2 = risk.stage2_exprs()
+    l3, s3, f3 = risk.stage3_exprs()
+    stage, p = F.col("stage"), F.col("_p")
+    return (scored.withColumn("stage", risk.stage_expr())
+            .select("student_id", "stage",
+                    F.when(stage == 1, F.bround(p * 100, 2).cast("decimal(5,2)")).when(stage == 2, s2)
+                    .otherwise(s3).alias("risk_score"),
+                    F.when(stage == 1, risk.probability_band(p)).when(stage == 2, l2).otherwise(l3).alias("risk_label"),
                     F.when(stage == 1, F.bround(F.greatest(p, 1 - p), 4)).otherwise(F.lit(1.0)).alias("confidence"),
-                    F.when(stage == 1, F.col("f1")).when(stage == 2, F.col("f2")).otherwise(F.col("f3"))
+                    F.when(stage == 1, risk.stage1_factor_list()).when(stage == 2, f2).otherwise(f3)
                     .alias("key_risk_factors"),
                     F.lit("staged").alias("model"),
                     F.lit(predicted_at.isoformat()).cast("timestamp").alias("predicted_at")))
@@ -122,11 +123,10 @@ def risk_refresh_staged(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     """
     t = Tables(spark, tables_dir)
     state = state_dir or run_folder(spark, "risk_refresh_staged")
-    inputs = risk.stage_inputs(t.student, t.student_milestone, t.ppm_record, t.student_publication, as_of)
-    stage_rows = views.stage_features(t.student, t.student_milestone, t.ppm_record, t.student_publication,
-                                      t.graduation_outcome, as_of)
+    rows = views.stage_input_rows(t.student, t.student_milestone, t.ppm_record, t.student_publication,
+                                  t.graduation_outcome, as_of).persist()
     have_training = store.path_exists(spark, f"{tables_dir.rstrip('/')}/dropout_training.parquet")
-    model = train_stage_model(spark, t.dropout_training, stage_rows, seed) if have_training else \
+    model = train_stage_model(spark, t.dropout_training, rows, seed) if have_training else \
         load_stage_model(spark, state)
     if model is None:
         raise FileNotFoundError("no training extract and no saved stage model")
@@ -135,9 +135,10 @@ def risk_refresh_staged(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
         model.save(saved)
         store.set_pointer(spark, f"{state}/models", saved)
     run_at = dt.datetime.now(dt.timezone.utc)
-    scored = score_students(stage_rows, inputs, t.student, model, run_at)
+    scored = score_students(rows, model, run_at)
     run = f"{state}/runs/{run_at:%Y%m%dT%H%M%S%f}"
     scored = store.write_snapshot(scored.select(*OUTPUT_COLUMNS), f"{run}/scored")
+    rows.unpersist()
     store_dir = f"{state}/prediction_store"
     _seed_store(spark, t, store_dir)
     first_id = spark.read.parquet(store.current_snapshot(spark, store_dir)).agg(F.max("prediction_id")).first()[0] or 0

@@ -33,6 +33,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def by_day_for_write(df: DataFrame, day_col: str = "sent_date", key_col: str = "log_id") -> DataFrame:
+    """Arrange rows for a day-partitioned write: ranges of (day, key) over as many tasks as
+    the cluster has cores, so days are written in parallel with few files each and a day
+    holding a large share of the rows still spreads over several tasks."""
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, day_col, key_col)
+
+
 def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new snapshot folder and return it read back (lineage cut)."""
     df.write.mode("errorifexists").parquet(folder)
@@ -101,7 +109,7 @@ def land_email_log(raw: DataFrame, landed_dir: str) -> DataFrame:
         days = [r[0] for r in fresh.select("sent_date").distinct().collect()]
         landed = spark.read.parquet(landed_dir).where(F.col("sent_date").isin(days)).select("log_id")
         fresh = fresh.join(landed, "log_id", "left_anti")
-    fresh.write.mode("append").partitionBy("sent_date").parquet(landed_dir)
+    by_day_for_write(fresh).write.mode("append").partitionBy("sent_date").parquet(landed_dir)
     return spark.read.parquet(landed_dir)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.functions.dates import utc_date
-from cohortlens.operators import risk, screening, views
+from cohortlens.operators import screening, views
 from cohortlens.session import run_folder
 from cohortlens.sources import store
 from cohortlens.sources.schemas import SCHEMAS
@@ -110,7 +110,8 @@ def email_volume_stream(spark: SparkSession, source: str, state_dir: str,
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = (batch.select(utc_date(F.col("sent_at")).alias("sent_date"), "urgency_level", "recipient_type",
                              "log_id", "student_id").distinct())
-        rows.write.mode("overwrite").partitionBy("sent_date").parquet(f"{landed}/epoch={epoch_id}")
+        (store.by_day_for_write(rows).write.mode("overwrite").partitionBy("sent_date")
+         .parquet(f"{landed}/epoch={epoch_id}"))
         days = [r["sent_date"] for r in rows.select("sent_date").distinct().collect()]
         if not days:
             return
@@ -118,8 +119,8 @@ def email_volume_stream(spark: SparkSession, source: str, state_dir: str,
         recount = (all_rows.groupBy("sent_date", "urgency_level", "recipient_type")
                    .agg(F.count_distinct("log_id").alias("messages"),
                         F.count_distinct("student_id").alias("students")))
-        (recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sent_date").parquet(counts))
+        (store.by_day_for_write(recount, key_col="urgency_level").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("sent_date").parquet(counts))
 
     _run(read_stream(spark, source, "email_log", files_per_batch).writeStream.foreachBatch(per_batch),
          f"{state_dir}/checkpoint")
@@ -278,9 +279,8 @@ def scoring_stream(spark: SparkSession, tables_dir: str, source: str, model_stat
         ppm = t.ppm_record.join(ids, "student_id", "left_semi")
         pubs = t.student_publication.join(ids, "student_id", "left_semi")
         outs = t.graduation_outcome.join(ids, "student_id", "left_semi")
-        inputs = risk.stage_inputs(students, ms, ppm, pubs, as_of)
-        stage_rows = views.stage_features(students, ms, ppm, pubs, outs, as_of)
-        scored = score_students(stage_rows, inputs, students, model, dt.datetime.now(dt.timezone.utc))
+        rows = views.stage_input_rows(students, ms, ppm, pubs, outs, as_of)
+        scored = score_students(rows, model, dt.datetime.now(dt.timezone.utc))
         scored.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/scored/epoch={epoch_id}")
 
     _run(read_stream(spark, source, "student", files_per_batch).writeStream.foreachBatch(per_batch),
@@ -297,9 +297,9 @@ def new_student_scoring_stream(spark: SparkSession, tables_dir: str, state_dir:
     from cohortlens.plans.risk_refresh import train_stage_model
     state = state_dir or run_folder(spark, "new_student_scoring_stream")
     t = Tables(spark, tables_dir)
-    stage_rows = views.stage_features(t.student, t.student_milestone, t.ppm_record, t.student_publication,
-                                      t.graduation_outcome, as_of)
-    model = train_stage_model(spark, t.dropout_training, stage_rows)
+    rows = views.stage_input_rows(t.student, t.student_milestone, t.ppm_record, t.student_publication,
+                                  t.graduation_outcome, as_of)
+    model = train_stage_model(spark, t.dropout_training, rows)
     saved = f"{state}/models/initial"
     model.save(saved)
     store.set_pointer(spark, f"{state}/models", saved)

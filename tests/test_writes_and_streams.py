@@ -116,3 +116,25 @@ def test_csv_export_quotes_only_what_needs_it(spark):
     assert '"Lee, Ann",X1,\n' in text and '"Say ""hi""", X2 ,12.5\n' in text and '"Two\nlines",X3,' in text
     parsed = list(csv.reader(open(files[0], encoding="utf-8", newline="")))
     assert parsed[1:] == [["Lee, Ann", "X1", ""], ['Say "hi"', " X2 ", "12.5"], ["Two\nlines", "X3", ""]]
+
+
+def test_scoring_stream_equals_batch_scoring(spark):
+    import datetime as dt
+
+    from cohortlens.operators import views
+    from cohortlens.plans import risk_refresh
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    state = tempfile.mkdtemp(prefix="scoring-")
+    assert jobs.scoring_stream(spark, folder, f"{folder}/student.parquet", state, f"{state}/none").count() == 0
+    rows = views.stage_input_rows(t.student, t.student_milestone, t.ppm_record, t.student_publication,
+                                  t.graduation_outcome, "2026-04-28")
+    model = risk_refresh.train_stage_model(spark, t.dropout_training, rows)
+    model.save(f"{state}/models/m1")
+    store.set_pointer(spark, f"{state}/models", f"{state}/models/m1")
+    batch = risk_refresh.score_students(rows, model, dt.datetime(2026, 4, 28, tzinfo=dt.timezone.utc))
+    src = _split_into_files(spark, t.student, "student_id", 3, tempfile.mkdtemp(prefix="students-") + "/student")
+    streamed = jobs.scoring_stream(spark, folder, src, state, f"{state}/stream", files_per_batch=1)
+    cols = [c for c in streamed.columns if c != "predicted_at"]
+    assert normalise([r.asDict() for r in streamed.collect()], cols) == \
+        normalise([r.asDict() for r in batch.collect()], cols)
