@@ -105,3 +105,24 @@ def grouped_roc_auc(df: DataFrame, keys: Sequence[str], actual: Column, score: C
         F.when((F.sum("_pos") > 0) & (F.sum("_neg") > 0),
                F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg")))
                / (F.sum("_pos").cast("double") * F.sum("_neg"))).alias("auc"))
+
+
+def threshold_decision(probabilities: Column, dropout_index: int = 0, threshold: float | None = 0.425,
+                       multipliers: Sequence[float] | None = None) -> Column:
+    """Class decision from a class-probability array.
+
+    Binary mode (``threshold`` given): the dropout class when its probability is at
+    least the threshold, else the other class (for two classes). Multiclass mode
+    (``multipliers`` given): scale each probability, renormalise (a zero sum gives
+    all zeros) and take the first class with the largest value.
+    """
+    if multipliers is None:
+        other = 1 - dropout_index
+        return F.when(F.element_at(probabilities, dropout_index + 1) >= threshold, F.lit(dropout_index)) \
+            .otherwise(F.lit(other))
+    weights = F.array(*[F.lit(float(m)) for m in multipliers])
+    scaled = F.zip_with(probabilities, weights, lambda p, w: p * w)
+    total = F.aggregate(scaled, F.lit(0.0), lambda acc, v: acc + v)
+    normed = F.when(total == 0, F.transform(scaled, lambda v: F.lit(0.0))).otherwise(
+        F.transform(scaled, lambda v: v / total))
+    return (F.array_position(normed, F.array_max(normed)) - 1).cast("int")

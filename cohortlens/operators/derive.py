@@ -179,3 +179,20 @@ def ppm_standing(ppm: DataFrame) -> DataFrame:
 
 def standing_label(us_count: Column) -> Column:
     return (F.when(us_count >= 3, "TERMINATED").when(us_count == 2, "AT RISK").otherwise("OK"))
+
+
+# The ten 1-5 score columns of an examiner report.
+EXAMINER_SCORE_COLUMNS = ["score_motivation", "score_objectives", "score_literature", "score_methodology",
+                          "score_data_collection", "score_analysis", "score_contribution", "score_references",
+                          "score_rigour", "score_general"]
+
+
+def examiner_scores(reports: DataFrame) -> DataFrame:
+    """Per student: the mean over their reports of each report's mean of ten scores, and the
+    number of reports. A report's mean is its score sum / 10 (decimal(3,2) as stored)."""
+    total = None
+    for c in EXAMINER_SCORE_COLUMNS:
+        total = F.col(c) if total is None else total + F.col(c)
+    per_report = reports.select("report_id", "student_id", (total / 10).cast("decimal(3,2)").alias("score_avg"))
+    return per_report.groupBy("student_id").agg(F.avg("score_avg").cast("double").alias("examiner_score_avg"),
+                                                 F.count(F.lit(1)).alias("reports"))

@@ -413,3 +413,13 @@ def flatten_series(nested: DataFrame) -> DataFrame:
             .select("chart", F.col("s.series").alias("series"), F.explode("s.points").alias("p"))
             .select("chart", "series", F.col("p.category").alias("category"),
                     F.col("p.value").alias("value")))
+
+
+def run_history(summaries: DataFrame, limit: int = 20) -> DataFrame:
+    """Newest scoring runs with their metrics as columns; missing counts read 0 and missing
+    score statistics stay null."""
+    counts = ["predictions", "high", "medium", "low", "stage1", "stage2", "stage3"]
+    return (summaries.select("model", "run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                                    for c in counts],
+                             "score_mean", "score_std", "score_min", "score_max")
+            .orderBy(F.col("run_date").desc(), F.col("model")).limit(limit))

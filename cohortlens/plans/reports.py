@@ -146,6 +146,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.run_summary(Tables(spark, tables_dir).student_risk_prediction)
 
 
+def run_history(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """The newest scoring runs of the prediction history with their summary metrics."""
+    return reports.run_history(reports.run_summary(Tables(spark, tables_dir).student_risk_prediction), limit)
+
+
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart series of three reports (outcome pie, monthly enrolment line, faculty-by-risk
     stacked bars), nested and flattened back to (chart, series, category, value) rows."""
