@@ -135,3 +135,84 @@ def lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return t.program.select("program_id", "program_short_desc", "program_description", "faculty_id",
                             "faculty_description").orderBy("program_description", "program_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return, used by the tests to check them.
+
+_CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id
+                ORDER BY predicted_at DESC, prediction_id DESC) AS rn FROM student_risk_prediction) WHERE rn = 1)"""
+_FIRST_OUTCOME = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY outcome_id) AS rn
+                     FROM graduation_outcome) WHERE rn = 1)"""
+_MAIN_LINKS = """(SELECT l.student_id, s.supervisor_id AS main_supervisor_id, s.name AS main_supervisor_name
+                  FROM student_supervisor l LEFT JOIN supervisor s ON l.supervisor_id = s.supervisor_id
+                  WHERE l.role = 'Main')"""
+
+STUDENT_ROSTER_SQL = f"""
+SELECT st.student_id, st.student_name, st.student_id_number, p.program_short_desc, p.faculty_description,
+       st.degree_type, st.study_method, c.risk_label, c.risk_score, m.main_supervisor_id, m.main_supervisor_name
+FROM student st JOIN program p USING (program_id) LEFT JOIN {_CURRENT} c USING (student_id)
+     LEFT JOIN {_MAIN_LINKS} m USING (student_id)
+"""
+
+MILESTONE_MATRIX_SQL = """
+SELECT m.id, m.student_id, s.student_name, m.milestone_id, m.expected_date, m.actual_date, m.status
+FROM student_milestone m JOIN student s USING (student_id)
+"""
+
+UPCOMING_DEADLINES_SQL = f"""
+SELECT m.id, m.student_id, s.student_name, m.milestone_id, m.expected_date,
+       CAST(date_diff('day', DATE '2026-04-28', m.expected_date) AS INTEGER) AS days_left, ml.main_supervisor_name
+FROM student_milestone m JOIN student s USING (student_id) LEFT JOIN {_MAIN_LINKS} ml USING (student_id)
+WHERE m.status = 'Pending' AND m.expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 30
+"""
+
+OVERDUE_MILESTONES_SQL = f"""
+SELECT m.id, m.student_id, s.student_name, m.milestone_id, m.expected_date,
+       CAST(date_diff('day', m.expected_date, DATE '2026-04-28') AS INTEGER) AS days_overdue, ml.main_supervisor_name
+FROM student_milestone m JOIN student s USING (student_id) LEFT JOIN {_MAIN_LINKS} ml USING (student_id)
+WHERE m.status = 'Overdue' OR (m.status = 'Pending' AND m.expected_date < DATE '2026-04-28')
+"""
+
+PPM_HISTORY_SQL = """
+WITH st AS (SELECT student_id, count(*) FILTER (WHERE result = 'US') AS us_count FROM ppm_record GROUP BY student_id)
+SELECT r.ppm_id, r.student_id, s.student_name, r.ppm_year, r.ppm_cycle,
+       CASE r.ppm_cycle WHEN 1 THEN 'First Half' WHEN 2 THEN 'Second Half' ELSE CAST(r.ppm_cycle AS VARCHAR) END
+         AS cycle_name,
+       COALESCE(r.result, 'Pending') AS result_text, st.us_count,
+       CASE WHEN st.us_count >= 3 THEN 'TERMINATED' WHEN st.us_count = 2 THEN 'AT RISK' ELSE 'OK' END AS standing
+FROM ppm_record r JOIN student s USING (student_id) JOIN st USING (student_id)
+"""
+
+LIST_STUDENTS_SQL = f"""
+SELECT s.student_id, s.student_name, s.student_id_number, s.degree_type, s.study_method, s.enrollment_date,
+       p.program_short_desc, o.final_status
+FROM student s JOIN program p USING (program_id) LEFT JOIN {_FIRST_OUTCOME} o USING (student_id)
+WHERE s.degree_type = 'PhD' AND o.final_status = 'Ongoing'
+"""
+
+SCOPE_TO_USER_SQL = """
+SELECT DISTINCT supervisor_id, student_id FROM (
+  SELECT a.supervisor_id, s.student_id FROM supervisor a, student s WHERE a.role IN ('Admin', 'Both')
+  UNION ALL
+  SELECT l.supervisor_id, l.student_id FROM student_supervisor l JOIN supervisor a USING (supervisor_id)
+  WHERE l.role IN ('Main', 'Co') AND a.role NOT IN ('Admin', 'Both')
+    AND l.student_id IN (SELECT student_id FROM student))
+"""
+
+AUDIENCE_SEGMENTS_SQL = f"""
+SELECT DISTINCT segment, student_id FROM (
+  SELECT 'rpd_due_7d' AS segment, student_id FROM student_milestone WHERE actual_date IS NULL AND milestone_id = 1
+    AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 7
+  UNION ALL SELECT 'rpd_due_30d', student_id FROM student_milestone WHERE actual_date IS NULL AND milestone_id = 1
+    AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 30
+  UNION ALL SELECT 'rpd_overdue', student_id FROM student_milestone WHERE actual_date IS NULL AND milestone_id = 1
+    AND expected_date < DATE '2026-04-28'
+  UNION ALL SELECT 'pub_due_30d', student_id FROM student_milestone WHERE actual_date IS NULL AND milestone_id = 3
+    AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 30
+  UNION ALL SELECT 'high_risk', student_id FROM {_CURRENT} c WHERE risk_label = 'High'
+  UNION ALL SELECT 'medium_risk', student_id FROM {_CURRENT} c WHERE risk_label = 'Medium'
+  UNION ALL SELECT 'ppm_unsatisfactory', student_id FROM ppm_record WHERE result = 'US'
+  UNION ALL SELECT 'all_active', student_id FROM student WHERE email IS NOT NULL AND email <> '')
+WHERE student_id IN (SELECT student_id FROM student)
+"""

@@ -165,21 +165,26 @@ def _decide(pdf: pd.DataFrame) -> pd.DataFrame:
 def rate_limit_batch(email_log: DataFrame) -> DataFrame:
     """Batch twin: each manual log entry with its admission decision.
 
-    A recipient's timeline is cut wherever two consecutive rows are at least
-    the window apart (nothing carries across such a gap); each segment is
-    decided by one pandas group.
+    Nothing carries across a gap of at least the window between two
+    consecutive rows of a recipient, and such a gap can only fall between the
+    last row of one non-empty window-sized time bucket and the first row of
+    the next. Segments are therefore found from per-(recipient, bucket)
+    aggregates, one small row per bucket, and joined back to the rows by key;
+    each segment is then decided by one pandas group, in time order.
     """
     from pyspark.sql import Window
     rows = (email_log.where(F.col("trigger_type") == "Manual").dropDuplicates(["log_id"])
-            .select("log_id", "recipient_email", "sent_at",
-                    (F.unix_micros("sent_at") / 1e6).alias("t")))
-    w = Window.partitionBy("recipient_email").orderBy("t", "log_id")
-    seg = (rows.withColumn("_gap", (F.col("t") - F.lag("t").over(w)) >= RATE_WINDOW_S)
-           .withColumn("segment", F.sum(F.when(F.col("_gap"), 1).otherwise(0)).over(w)).drop("_gap"))
-    decided = seg.groupBy("recipient_email", "segment").applyInPandas(
+            .select("log_id", "recipient_email", "sent_at", (F.unix_micros("sent_at") / 1e6).alias("t"))
+            .withColumn("bucket", F.floor(F.col("t") / RATE_WINDOW_S)))
+    buckets = rows.groupBy("recipient_email", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    w = Window.partitionBy("recipient_email").orderBy("bucket")
+    starts = F.when(F.lag("last_t").over(w).isNull()
+                    | (F.col("first_t") - F.lag("last_t").over(w) >= RATE_WINDOW_S), 1).otherwise(0)
+    segments = buckets.withColumn("segment", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    tagged = rows.join(segments.select("recipient_email", "bucket", "segment"), ["recipient_email", "bucket"])
+    return tagged.groupBy("recipient_email", "segment").applyInPandas(
         lambda pdf: _decide(pdf)[["log_id", "recipient_email", "sent_at", "admitted"]],
         "log_id bigint, recipient_email string, sent_at timestamp, admitted boolean")
-    return decided
 
 
 def _rate_state_fn(horizon_s: float):
