@@ -28,6 +28,14 @@ def sized_for_fit(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFra
     return sized.cache()
 
 
+def fit_and_release(estimator, rows: DataFrame):
+    """Fit ``estimator`` on cached ``rows`` and release the cache once the model is built."""
+    try:
+        return estimator.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def with_balanced_weights(rows: DataFrame, label: str) -> DataFrame:
     """weight = n / (2 x class size), so both classes carry equal total weight."""
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -49,7 +57,7 @@ def forest(seed: int = 42, trees: int = 200, depth: int = 8, min_leaf: int = 5)
 def logistic(total_weight: float, c_value: float = 1.0, max_iter: int = 5000) -> LogisticRegression:
     """L2 logistic regression whose objective matches C x sum(w loss) + |b|^2 / 2."""
     return LogisticRegression(regParam=1.0 / (c_value * total_weight), elasticNetParam=0.0,
-                              standardization=False, maxIter=max_iter, tol=1e-8, weightCol="weight",
+                              standardization=False, maxIter=max_iter, tol=1e-6, weightCol="weight",
                               labelCol="label", featuresCol="features")
 
 
@@ -123,7 +131,7 @@ def fit_hybrid(train: DataFrame, config: HybridConfig | None = None) -> FittedHy
     cat_basic = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS] + BASIC_EXTRA[1:]
     enc_a = fe.Encoder(fe.CONTINUOUS_COLUMNS, cat_basic).fit(basic)
     xa = sized_for_fit(with_balanced_weights(enc_a.transform(basic), "label"))
-    lr_a = logistic(float(xa.count()), config.c_value).fit(xa)
+    lr_a = fit_and_release(logistic(float(xa.count()), config.c_value), xa)
 
     freqs = fe.fit_frequencies(train).cache()
     fview = _freq_view(train, freqs)
@@ -134,7 +142,7 @@ def fit_hybrid(train: DataFrame, config: HybridConfig | None = None) -> FittedHy
     resampled = adasyn(xf, "label", "features", k=config.neighbours, seed=config.seed).drop("synthetic")
     resampled = sized_for_fit(with_balanced_weights(resampled, "label"))
     lr_b = logistic(float(resampled.count()), config.c_value).fit(resampled)
-    gbt = boosted(config.seed, config.quick).fit(resampled)
+    gbt = fit_and_release(boosted(config.seed, config.quick), resampled)
     return FittedHybrid(config, enc_a, enc_f, freqs, (lr_a, lr_b, gbt))
 
 
@@ -205,6 +213,8 @@ def base_recipe_scores(train: DataFrame, held: DataFrame, seed: int = 42, quick:
         scored = positive_probability(model.transform(held_basic if kind == "basic" else held_freq))
         part = scored.select("record_id", F.col("label").alias("is_dropout"), F.lit(name).alias("recipe"), "p")
         out = part if out is None else out.unionByName(part)
+    for cached in cache.values():
+        cached.unpersist()
     return out
 
 

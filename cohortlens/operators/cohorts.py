@@ -38,8 +38,11 @@ def scope_to_user(supervisor: DataFrame, links: DataFrame, student: DataFrame) -
     linked = (links.where(F.col("role").isin("Main", "Co")).select("supervisor_id", "student_id")
               .join(supervisor.where(~F.col("role").isin(*ADMIN_ROLES)).select("supervisor_id"),
                     "supervisor_id", "left_semi")
-              .join(students, "student_id", "left_semi"))
-    return seen_by_admin.select("supervisor_id", "student_id").unionByName(linked).distinct()
+              .join(students, "student_id", "left_semi")
+              .distinct())
+    # admin pairs are unique by construction and never overlap the non-admin links,
+    # so only the links are de-duplicated (no shuffle of the admin x student pairs)
+    return seen_by_admin.select("supervisor_id", "student_id").unionByName(linked)
 
 
 def audience_segments(student: DataFrame, milestones: DataFrame, predictions: DataFrame,

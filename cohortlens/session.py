@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "cohortlens") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no web UI."""
+                  app_name: str = "cohortlens", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no web UI.
+
+    ``driver_memory`` applies only when this call starts the JVM; in local mode
+    the driver also runs the tasks, so it needs more than Spark's 1 GB default.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
