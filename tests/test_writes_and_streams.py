@@ -138,3 +138,31 @@ def test_scoring_stream_equals_batch_scoring(spark):
     cols = [c for c in streamed.columns if c != "predicted_at"]
     assert normalise([r.asDict() for r in streamed.collect()], cols) == \
         normalise([r.asDict() for r in batch.collect()], cols)
+
+
+def test_drift_check_lifecycle(spark):
+    from cohortlens.plans import monitoring
+    folder = data_dir("sf0.01")
+    state = tempfile.mkdtemp(prefix="drift-")
+    assert monitoring.drift_check(spark, folder, state_dir=state).count() == 0
+    first = monitoring.drift_check(spark, folder, state_dir=state).first()
+    assert first.total_features == 9 and len(first.feature_details) == 9
+    assert [d.feature for d in first.feature_details] == sorted(d.feature for d in first.feature_details)
+    assert first.alert == (first.drift_share > 0.30) and first.dataset_drift == (first.drift_share >= 0.5)
+    assert monitoring.drift_check(spark, folder, state_dir=state, force=True).count() == 0
+    monitoring.reset_baseline(spark, f"{state}/baseline")
+    assert monitoring.drift_check(spark, folder, state_dir=state).count() == 0
+    history = monitoring.drift_history(spark, f"{state}/drift_reports")
+    assert history.count() == 1 and history.first().feature_details["risk_score"].stattest in ("ks", "wasserstein")
+
+
+def test_chat_screening_stream_equals_batch(spark):
+    from cohortlens.operators import screening
+    folder = data_dir("sf0.01")
+    chats = Tables(spark, folder).chat_history
+    src = _split_into_files(spark, chats, "chat_id", 3, tempfile.mkdtemp(prefix="chat-src-") + "/chat_history")
+    streamed = jobs.chat_screening_stream(spark, src, tempfile.mkdtemp(prefix="chat-state-"), files_per_batch=1)
+    batch = (screening.screen_obfuscated_text(chats.where(F.col("role") == "user"), "message").where("blocked")
+             .select("chat_id", "reason"))
+    assert sorted(map(tuple, streamed.select("chat_id", "reason").collect())) == sorted(map(tuple, batch.collect()))
+    assert streamed.count() > 0
