@@ -159,7 +159,7 @@ def render_reminders(outbox: DataFrame, student: DataFrame, as_of: str) -> DataF
     """Band, subject and body per reminder outbox row, worded for the student or for staff."""
     today = as_date(as_of)
     name = derive.milestone_name(F.col("milestone_id"))
-    due_date = F.date_format(F.date_add(today, F.col("days_left")), "d MMMM yyyy")
+    due_date = F.date_format(F.date_add(today, F.col("days_left")), "yyyy-MM-dd")
     when_text = F.when(F.col("days_left") > 0, F.format_string("is due in %d days", F.col("days_left"))) \
         .otherwise(F.format_string("was due %d days ago and is overdue", -F.col("days_left")))
     student_body = F.format_string(

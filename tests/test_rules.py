@@ -158,3 +158,20 @@ def test_redaction_and_obfuscation(spark):
     scr = {r.id: r.reason for r in screening.screen_obfuscated_text(df, "text").collect()}
     assert "disallowed" in scr[2] and "disallowed" in scr[3] and "disallowed" in scr[7]
     assert "base64" in scr[4] and "unicode escape" in scr[5] and scr[6] is None
+
+
+def test_render_reminders_bands_and_wording(spark):
+    from cohortlens.operators import notify
+    rows = [(1, 1, 30, "Normal", 30, "Student", "s@x"), (1, 1, 15, "Urgent", 15, "Student", "s@x"),
+            (1, 1, 15, "Urgent", 15, "Supervisor", "t@x"), (1, 3, 7, "Critical", 7, "Student", "s@x"),
+            (1, 4, 0, "Critical", -12, "Admin", "a@x")]
+    outbox = spark.createDataFrame(rows, "student_id long, milestone_id long, days_before int, urgency_level string, "
+                                         "days_left int, recipient_type string, recipient_email string")
+    # a made-up student for the test
+    student = spark.createDataFrame([(1, "  Ana  Lee ")], "student_id long, student_name string")
+    got = notify.render_reminders(outbox, student, "2026-04-28").collect()
+    assert [r.band for r in got] == ["upcoming", "soon", "upcoming", "urgent", "overdue"]
+    assert "due in 30 days" in got[0].subject and "Research Proposal Defence" in got[0].subject
+    assert "overdue" in got[4].subject and "Thesis Seminar" in got[4].subject
+    assert all("  Ana  Lee " in r.body for r in got)
+    assert "2026-05-28" in got[0].body and "2026-04-16" in got[4].body
