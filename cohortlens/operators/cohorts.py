@@ -9,7 +9,7 @@ from cohortlens.functions.dates import as_date
 from cohortlens.functions.keys import current_predictions, first_outcomes
 from cohortlens.functions.text import contains_folded, contains_lower, substring_join
 from cohortlens.operators import derive
-from cohortlens.operators.views import main_links, with_program
+from cohortlens.operators.views import with_program
 
 ADMIN_ROLES = ("Admin", "Both")
 

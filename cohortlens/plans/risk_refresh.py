@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.functions.keys import global_rank
 from cohortlens.ml import features as fe
-from cohortlens.ml import models
 from cohortlens.operators import reports, risk, views
 from cohortlens.plans.training import fit_stage1_forest
 from cohortlens.session import run_folder
