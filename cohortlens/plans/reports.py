@@ -419,3 +419,51 @@ SELECT (SELECT count(*) FROM student) AS total_students,
   (SELECT count(*) FROM (SELECT student_id FROM ppm_record GROUP BY student_id
                          HAVING count(*) FILTER (WHERE result = 'US') = 2)) AS at_risk_students
 """
+
+RISK_DELAY_SERIES_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}),
+d AS (SELECT student_id, arg_min(expected_date, id) AS e, arg_min(actual_date, id) AS a
+      FROM student_milestone WHERE milestone_id = 1 GROUP BY student_id)
+SELECT s.student_id, c.risk_label,
+  CAST(CASE WHEN d.student_id IS NULL THEN 0 WHEN d.a IS NOT NULL THEN date_diff('day', d.e, d.a)
+            WHEN d.e IS NOT NULL THEN date_diff('day', d.e, DATE '2026-04-28') ELSE 0 END AS INTEGER) AS rpd_delay_days,
+  COALESCE(c.risk_score, 0) AS risk_score, s.student_name
+FROM student s JOIN c USING (student_id) LEFT JOIN d USING (student_id)
+"""
+
+COHORT_KPIS_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}),
+d AS (SELECT student_id, arg_min(expected_date, id) AS e, arg_min(actual_date, id) AS a
+      FROM student_milestone WHERE milestone_id = 1 GROUP BY student_id),
+r AS (SELECT s.student_id, c.risk_label, c.risk_score,
+        CASE WHEN d.student_id IS NULL THEN 0 WHEN d.a IS NOT NULL THEN date_diff('day', d.e, d.a)
+             WHEN d.e IS NOT NULL THEN date_diff('day', d.e, DATE '2026-04-28') ELSE 0 END AS delay
+      FROM student s JOIN program USING (program_id) LEFT JOIN c USING (student_id) LEFT JOIN d USING (student_id))
+SELECT count(*) AS total, count(*) FILTER (WHERE risk_label = 'High') AS high,
+  CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE risk_label = 'High') / count(*), 1) ELSE 0.0 END
+    AS high_pct,
+  CASE WHEN count(*) > 0 THEN COALESCE(round(avg(CAST(risk_score AS DOUBLE)), 1), 0.0) ELSE 0.0 END AS avg_score,
+  CAST(CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE delay > 0) / count(*), 0) ELSE 0 END AS INTEGER)
+    AS overdue_pct
+FROM r
+"""
+
+SCOPED_SUMMARY_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}),
+flags AS (SELECT s.student_id, c.risk_label,
+            bool_or(m.status = 'Overdue' OR (m.status = 'Pending' AND m.expected_date < DATE '2026-04-28')) AS overdue,
+            bool_or(m.status = 'Pending' AND m.expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-04-28' + 30)
+              AS due_30
+          FROM student s LEFT JOIN c USING (student_id) LEFT JOIN student_milestone m USING (student_id)
+          GROUP BY s.student_id, c.risk_label),
+scope AS (SELECT a.supervisor_id, s.student_id FROM supervisor a, student s WHERE a.role IN ('Admin', 'Both')
+          UNION SELECT l.supervisor_id, l.student_id FROM student_supervisor l JOIN supervisor a USING (supervisor_id)
+          WHERE l.role IN ('Main', 'Co') AND a.role NOT IN ('Admin', 'Both')
+            AND l.student_id IN (SELECT student_id FROM student))
+SELECT sv.supervisor_id, count(f.student_id) AS total,
+  count(*) FILTER (WHERE f.risk_label = 'High') AS high, count(*) FILTER (WHERE f.risk_label = 'Medium') AS medium,
+  count(*) FILTER (WHERE f.risk_label = 'Low') AS low, count(*) FILTER (WHERE f.overdue) AS overdue,
+  count(*) FILTER (WHERE f.due_30) AS due_30
+FROM supervisor sv LEFT JOIN scope USING (supervisor_id) LEFT JOIN flags f USING (student_id)
+GROUP BY sv.supervisor_id
+"""

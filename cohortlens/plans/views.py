@@ -216,3 +216,33 @@ SELECT DISTINCT segment, student_id FROM (
   UNION ALL SELECT 'all_active', student_id FROM student WHERE email IS NOT NULL AND email <> '')
 WHERE student_id IN (SELECT student_id FROM student)
 """
+
+PREDICTION_LIST_SQL = f"""
+SELECT c.student_id, s.student_name, p.program_short_desc, p.faculty_description, c.risk_score, c.risk_label,
+  c.key_risk_factors, c.model, c.stage, c.predicted_at,
+  (CASE WHEN s.enrollment_date <= DATE '2026-04-28'
+        THEN (2026 * 12 + 4) - (year(s.enrollment_date) * 12 + month(s.enrollment_date))
+             - CASE WHEN 28 < day(s.enrollment_date) THEN 1 ELSE 0 END
+        ELSE -((year(s.enrollment_date) * 12 + month(s.enrollment_date)) - (2026 * 12 + 4)
+               - CASE WHEN day(s.enrollment_date) < 28 THEN 1 ELSE 0 END) END) <= 3 AS is_new_student
+FROM {_CURRENT} c JOIN student s USING (student_id) JOIN program p USING (program_id)
+"""
+
+STUDENTS_BY_SUPERVISOR_SQL = f"""
+SELECT l.id AS link_id, l.supervisor_id, sv.name AS supervisor_name, l.student_id, s.student_name, l.role,
+       s.enrollment_date, o.final_status
+FROM student_supervisor l JOIN supervisor sv USING (supervisor_id) JOIN student s USING (student_id)
+     LEFT JOIN {_FIRST_OUTCOME} o USING (student_id)
+WHERE strip_accents(lower(sv.name)) LIKE '%ka%'
+"""
+
+MILESTONE_PROGRESS_SQL = """
+SELECT m.id, m.student_id, s.student_name, m.milestone_id, m.expected_date, m.actual_date, m.status,
+  CASE WHEN m.status = 'Pending' AND m.expected_date IS NOT NULL THEN
+    CASE WHEN m.expected_date > DATE '2026-04-28'
+           THEN CAST(date_diff('day', DATE '2026-04-28', m.expected_date) AS VARCHAR) || ' days remaining'
+         WHEN m.expected_date = DATE '2026-04-28' THEN 'DUE TODAY'
+         ELSE CAST(date_diff('day', m.expected_date, DATE '2026-04-28') AS VARCHAR) || ' days overdue' END END AS note
+FROM student_milestone m JOIN student s USING (student_id)
+WHERE strip_accents(lower(s.student_name)) LIKE '%ri%' OR strip_accents(lower(s.student_id_number)) LIKE '%ri%'
+"""
