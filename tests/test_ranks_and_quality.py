@@ -74,3 +74,25 @@ def test_clustering_quality_matches_brute_force(spark):
     assert math.isclose(got.inertia, float(inertia), rel_tol=1e-9)
     assert math.isclose(got.calinski_harabasz, float(ch), rel_tol=1e-9)
     assert got.silhouette_band == ("good" if got.silhouette >= 0.5 else "fair" if got.silhouette >= 0.25 else "poor")
+
+
+def test_kmeans_tier_laws(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from cohortlens.plans import risk_refresh
+    from cohortlens.sources.tables import Tables
+    from conftest import data_dir
+    tiers = risk_refresh.kmeans_tiers(risk_refresh.clustered_scores(Tables(spark, data_dir("sf0.01")), "2026-04-28"))
+    rows = tiers.select("cluster_id", "risk_label", "risk_score", vector_to_array("features").alias("x")).collect()
+    labels = {}
+    for r in rows:
+        labels.setdefault(r.cluster_id, set()).add(r.risk_label)
+    assert all(len(v) == 1 for v in labels.values())
+    means = {c: np.mean([r.risk_score for r in rows if r.cluster_id == c]) for c in labels}
+    order = [labels[c].pop() for c in sorted(means, key=means.get)]
+    assert order == ["Low", "Medium", "High"]
+    pts = np.array([r.x for r in rows])
+    ids = np.array([r.cluster_id for r in rows])
+    cents = {c: pts[ids == c].mean(0) for c in labels}
+    nearest = np.argmin(np.stack([((pts - cents[c]) ** 2).sum(1) for c in sorted(cents)], 1), 1)
+    assert (np.array(sorted(cents))[nearest] == ids).all()
