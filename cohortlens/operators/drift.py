@@ -33,8 +33,9 @@ def value_counts(cohorts: DataFrame, features: list[str], baseline_col: str = "i
 
 
 def feature_statistics(counts: DataFrame) -> DataFrame:
-    """Per feature: sizes, distinct values, KS D, Wasserstein-1, baseline deviation, chi-square,
-    and the two-proportion z statistic for two-valued features.
+    """Per feature: sizes, distinct values, KS D, Wasserstein-1, baseline deviation, the
+    chi-square goodness of fit of the current value counts against the baseline's
+    proportions, and the counts of the smallest value for the two-proportion z test.
 
     The per-feature window runs over distinct values, whose number is bounded
     by the value domain (scores carry two decimals), not by the row count.
@@ -47,9 +48,8 @@ def feature_statistics(counts: DataFrame) -> DataFrame:
          .withColumn("cc", F.sum("n_cur").over(w) / F.col("NC"))
          .withColumn("gap", F.lead("value").over(nxt) - F.col("value"))
          .withColumn("k", F.count(F.lit(1)).over(tot))
-         .withColumn("rank_desc", F.row_number().over(Window.partitionBy("feature").orderBy(F.col("value").desc())))
-         .withColumn("exp_b", (F.col("n_base") + F.col("n_cur")) * F.col("NB") / (F.col("NB") + F.col("NC")))
-         .withColumn("exp_c", (F.col("n_base") + F.col("n_cur")) * F.col("NC") / (F.col("NB") + F.col("NC"))))
+         .withColumn("rank_asc", F.row_number().over(Window.partitionBy("feature").orderBy(F.col("value"))))
+         .withColumn("expected", F.col("n_base") * F.col("NC") / F.col("NB")))
     return c.groupBy("feature").agg(
         F.first("NB").alias("n_base"), F.first("NC").alias("n_cur"), F.first("k").alias("distinct"),
         F.max(F.abs(F.col("cb") - F.col("cc"))).alias("ks_d"),
@@ -57,10 +57,11 @@ def feature_statistics(counts: DataFrame) -> DataFrame:
         F.sqrt(F.greatest(F.sum(F.col("n_base") * F.col("value") ** 2) / F.first("NB")
                           - (F.sum(F.col("n_base") * F.col("value")) / F.first("NB")) ** 2, F.lit(0.0)))
         .alias("base_std"),
-        F.sum((F.col("n_base") - F.col("exp_b")) ** 2 / F.col("exp_b")
-              + (F.col("n_cur") - F.col("exp_c")) ** 2 / F.col("exp_c")).alias("chi2"),
-        F.max(F.when(F.col("rank_desc") == 1, F.col("n_base"))).alias("succ_base"),
-        F.max(F.when(F.col("rank_desc") == 1, F.col("n_cur"))).alias("succ_cur"))
+        F.sum(F.when(F.col("expected") > 0, (F.col("n_cur") - F.col("expected")) ** 2 / F.col("expected")))
+        .alias("chi2"),
+        F.max((F.col("expected") == 0) & (F.col("n_cur") > 0)).alias("chi2_unbounded"),
+        F.max(F.when(F.col("rank_asc") == 1, F.col("n_base"))).alias("succ_base"),
+        F.max(F.when(F.col("rank_asc") == 1, F.col("n_cur"))).alias("succ_cur"))
 
 
 # ------------------------------------------------------------- distributions
@@ -158,8 +159,9 @@ def feature_drift_rows(stats: list[dict]) -> list[tuple]:
             p = normal_two_sided_p(z)
             out.append((s["feature"], "z", z, p, p < DRIFT_P_VALUE))
         elif k <= 5:
-            p = chi2_survival(s["chi2"], k - 1)
-            out.append((s["feature"], "chi2", s["chi2"], p, p < DRIFT_P_VALUE))
+            stat = math.inf if s["chi2_unbounded"] else (s["chi2"] or 0.0)
+            p = 0.0 if math.isinf(stat) else chi2_survival(stat, k - 1)
+            out.append((s["feature"], "chi2", stat, p, p < DRIFT_P_VALUE))
         elif nb <= KS_MAX_BASELINE:
             p = ks_two_sample_p(s["ks_d"], nb, nc)
             out.append((s["feature"], "ks", s["ks_d"], p, p < DRIFT_P_VALUE))

@@ -175,3 +175,21 @@ def test_render_reminders_bands_and_wording(spark):
     assert "overdue" in got[4].subject and "Thesis Seminar" in got[4].subject
     assert all("  Ana  Lee " in r.body for r in got)
     assert "2026-05-28" in got[0].body and "2026-04-16" in got[4].body
+
+
+def test_drift_test_conventions(spark):
+    import math as m
+    base = [(True, 0.0)] * 60 + [(True, 1.0)] * 40
+    cur = [(False, 0.0)] * 30 + [(False, 1.0)] * 70
+    three_b = [(True, v) for v in [0.0] * 50 + [0.5] * 30 + [1.0] * 20]
+    three_c = [(False, v) for v in [0.0] * 20 + [0.5] * 30 + [1.0] * 50]
+    df = spark.createDataFrame([(b, v, w) for (b, v), (_, w) in zip(base + cur, three_b + three_c)],
+                               "is_baseline boolean, f2 double, f3 double")
+    got = {r.feature: r for r in drift.feature_drift(spark, df, ["f2", "f3"]).collect()}
+    p1, p2, pool = 0.6, 0.3, 0.45
+    z = (p1 - p2) / m.sqrt(pool * (1 - pool) * (1 / 100 + 1 / 100))
+    assert got["f2"].test == "z" and abs(got["f2"].score - z) < 1e-12
+    assert abs(got["f2"].p_value - m.erfc(abs(z) / m.sqrt(2))) < 1e-12
+    chi = sum((o - e) ** 2 / e for o, e in [(20, 50), (30, 30), (50, 20)])
+    assert got["f3"].test == "chi2" and abs(got["f3"].score - chi) < 1e-9
+    assert abs(got["f3"].p_value - m.exp(-chi / 2)) < 1e-12
