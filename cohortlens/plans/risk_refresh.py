@@ -86,11 +86,13 @@ def score_students(rows: DataFrame, model: StageModel, predicted_at: dt.datetime
     l2, s2, f2 = risk.stage2_exprs()
     l3, s3, f3 = risk.stage3_exprs()
     stage, p = F.col("stage"), F.col("_p")
+    # the band is read from the score as stored (2 decimals), so label and score always agree
+    score1 = F.bround(p * 100, 2).cast("decimal(5,2)")
     return (scored.withColumn("stage", risk.stage_expr())
             .select("student_id", "stage",
-                    F.when(stage == 1, F.bround(p * 100, 2).cast("decimal(5,2)")).when(stage == 2, s2)
-                    .otherwise(s3).alias("risk_score"),
-                    F.when(stage == 1, risk.probability_band(p)).when(stage == 2, l2).otherwise(l3).alias("risk_label"),
+                    F.when(stage == 1, score1).when(stage == 2, s2).otherwise(s3).alias("risk_score"),
+                    F.when(stage == 1, risk.probability_band(score1.cast("double") / 100)).when(stage == 2, l2)
+                    .otherwise(l3).alias("risk_label"),
                     F.when(stage == 1, F.bround(F.greatest(p, 1 - p), 4)).otherwise(F.lit(1.0)).alias("confidence"),
                     F.when(stage == 1, risk.stage1_factor_list()).when(stage == 2, f2).otherwise(f3)
                     .alias("key_risk_factors"),

@@ -166,3 +166,19 @@ def test_chat_screening_stream_equals_batch(spark):
              .select("chat_id", "reason"))
     assert sorted(map(tuple, streamed.select("chat_id", "reason").collect())) == sorted(map(tuple, batch.collect()))
     assert streamed.count() > 0
+
+
+def test_staged_labels_agree_with_score_bands(spark):
+    from cohortlens.plans import risk_refresh
+    out = risk_refresh.risk_refresh_staged(spark, data_dir("sf0.001"), state_dir=tempfile.mkdtemp(prefix="staged-"))
+    rows = out.collect()
+    assert len(rows) == Tables(spark, data_dir("sf0.001")).student.count()
+    assert len({r.predicted_at for r in rows}) == 1
+    for r in rows:
+        if r.stage == 1:
+            s = float(r.risk_score)
+            band = "High" if s >= 60 else "Medium" if s >= 35 else "Low"
+            assert r.risk_label == band and 0.5 <= r.confidence <= 1.0
+        else:
+            assert r.confidence == 1.0 and float(r.risk_score) == {"High": 80, "Medium": 50, "Low": 15}[r.risk_label]
+        assert r.key_risk_factors and r.model == "staged"
