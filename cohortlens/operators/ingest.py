@@ -95,3 +95,17 @@ def unpivot_milestones(students: DataFrame, as_of: str) -> DataFrame:
     return flat.select("student_id_number", "milestone_id", "earliest_start_date", "expected_date",
                        F.when(F.col("actual_date") <= today, F.col("actual_date")).alias("actual_date"),
                        derive.status_ingest(F.col("expected_date"), F.col("actual_date"), today).alias("status"))
+
+
+def default_main_links(students: DataFrame, program: DataFrame, supervisor: DataFrame, as_of: str,
+                       defaults: DataFrame | None = None) -> DataFrame:
+    """A Main supervisor link, dated ``as_of``, for each ingested student: the faculty's default
+    supervisor from ``defaults`` (faculty_id, supervisor_id), or else the faculty's active
+    supervisor with the lowest id. Students of a faculty without one get no link."""
+    if defaults is None:
+        defaults = (supervisor.where(F.col("is_active") & (F.col("role") != "Admin"))
+                    .groupBy("faculty_id").agg(F.min("supervisor_id").alias("supervisor_id")))
+    faculty = program.select("program_id", "faculty_id")
+    return (students.join(F.broadcast(faculty), "program_id").join(defaults, "faculty_id")
+            .select("student_id_number", "supervisor_id", F.lit("Main").alias("role"),
+                    F.lit(as_of).cast("date").alias("assigned_date")))

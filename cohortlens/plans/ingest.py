@@ -14,10 +14,12 @@ from cohortlens.sources.tables import Tables
 
 
 def roster_ingest(spark: SparkSession, first: DataFrame, second: DataFrame, program: DataFrame,
-                  as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+                  supervisor: DataFrame | None = None, as_of: str = DEFAULT_AS_OF,
+                  out_dir: str | None = None) -> DataFrame:
     """Merge two roster extracts, normalise them and unpivot milestone dates.
 
-    Writes students, milestones and rejects into a run folder and returns the
+    Writes students, milestones, default Main supervisor links (when the
+    supervisor table is given) and rejects into a run folder, and returns the
     milestone rows with each student's ID number.
     """
     merged, rejects = ingest.merge_extracts(first, second)
@@ -27,6 +29,8 @@ def roster_ingest(spark: SparkSession, first: DataFrame, second: DataFrame, prog
     rejects.write.parquet(f"{out}/rejects")
     landed = spark.read.parquet(f"{out}/student")
     ingest.unpivot_milestones(landed, as_of).write.parquet(f"{out}/student_milestone")
+    if supervisor is not None:
+        ingest.default_main_links(landed, program, supervisor, as_of).write.parquet(f"{out}/student_supervisor")
     return spark.read.parquet(f"{out}/student_milestone")
 
 

@@ -57,3 +57,41 @@ def test_training_csv_round_trip(spark):
     cols = [f.name for f in DROPOUT_TRAINING.fields]
     assert back.columns == cols
     assert normalise([r.asDict() for r in back.collect()], cols) == normalise([r.asDict() for r in raw.collect()], cols)
+
+
+def test_roster_ingest_merges_normalises_and_links(spark):
+    from cohortlens.plans import ingest
+    # made-up registry extracts for the test
+    first = spark.createDataFrame([
+        (" S1 ", "Ann  Lee", "MAIN", "2", "2024-09-01", "phd-ci", "Part Time"),
+        ("S2", "Bo", None, "", "2025-02-01", "unknown", None),
+        ("S3", "Cy Dee", "MAIN", "1", "2025-02-01", "M-CI", "Full-time"),
+        ("", "Nobody", None, None, None, None, None)],
+        "Student_ID string, Name string, Campus string, CAMPUS_ID string, Admission_Date string, "
+        "Prog_short_Des string, Study_Method string")
+    second = spark.createDataFrame([
+        ("S1", "Ann Lee", "2025-06-01", "2025-05-20", None, None, None, "2026-12-01", None),
+        ("S2", "Bo", "2025-11-01", "2026-06-01", None, None, None, None, None),
+        ("S4", "Dee", None, None, None, None, None, None, None)],
+        "Student_ID string, Name string, RPD_MAXDate string, RPD_ActualDate string, "
+        "PublicationRequirement_MAXDate string, PublicationRequirement_paper1_ActualDay string, "
+        "ThesisSem_StartDate string, ThesisSem_MAXDate string, ThesisSem_ActualDate string")
+    program = spark.createDataFrame([(1, "PHD-CI", "Doctor", 3, "F3"), (2, "M-CI", "Master", 3, "F3")],
+                                    "program_id long, program_short_desc string, program_description string, "
+                                    "faculty_id long, faculty_description string")
+    supervisor = spark.createDataFrame([(7, "Supervisor", 3, True), (5, "Supervisor", 3, False)],
+                                       "supervisor_id long, role string, faculty_id long, is_active boolean")
+    out = tempfile.mkdtemp(prefix="roster-") + "/run"
+    ms = ingest.roster_ingest(spark, first, second, program, supervisor, "2026-04-28", out)
+    students = {r.student_id_number: r for r in spark.read.parquet(f"{out}/student").collect()}
+    assert set(students) == {"S1", "S2"}
+    assert students["S1"].degree_type == "PhD" and students["S1"].study_method == "Part-time"
+    assert students["S1"].email == "ann.lee@student.univ.example" and students["S2"].email == "s2@student.univ.example"
+    assert students["S2"].campus_id == 1 and students["S2"].program_id == 1
+    rejects = {(r.Student_ID, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {("S3", "missing_from_second"), ("S4", "missing_from_first")}
+    rows = {(r.student_id_number, r.milestone_id): r for r in ms.collect()}
+    assert rows[("S1", 1)].status == "Completed" and rows[("S2", 1)].actual_date is None
+    assert rows[("S2", 1)].status == "Pending" and rows[("S1", 4)].status == "Pending"
+    links = {(r.student_id_number, r.supervisor_id) for r in spark.read.parquet(f"{out}/student_supervisor").collect()}
+    assert links == {("S1", 7), ("S2", 7)}
