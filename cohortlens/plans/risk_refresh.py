@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import DEFAULT_AS_OF
-from cohortlens.functions.keys import global_rank
 from cohortlens.ml import features as fe
 from cohortlens.operators import reports, risk, views
 from cohortlens.plans.training import fit_stage1_forest
@@ -101,8 +100,10 @@ def score_students(rows: DataFrame, model: StageModel, predicted_at: dt.datetime
 
 
 def _as_store_rows(scored: DataFrame, first_id: int, cluster_col: str | None = None) -> DataFrame:
-    ranked = global_rank(scored, [F.col("student_id")], "_n")
-    return ranked.select((F.lit(first_id) + F.col("_n")).cast("bigint").alias("prediction_id"), "student_id",
+    """Prediction-store rows for one run. A run holds one row per student, so
+    ``first_id + student_id`` is unique within the run and above every stored id;
+    no ranking pass is needed."""
+    return scored.select((F.lit(first_id) + F.col("student_id")).cast("bigint").alias("prediction_id"), "student_id",
                          "risk_score", "risk_label",
                          (F.col(cluster_col) if cluster_col else F.lit(None)).cast("int").alias("cluster_id"),
                          "key_risk_factors", "predicted_at", "model",
