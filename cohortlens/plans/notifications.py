@@ -133,3 +133,55 @@ def screen_obfuscated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     chats = Tables(spark, tables_dir).chat_history.where(F.col("role") == "user")
     return screening.screen_obfuscated_text(chats, "message").select(
         "chat_id", "supervisor_id", "session_id", "blocked", "reason")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return, used by the tests to check them.
+
+_SENT_TODAY = """(SELECT DISTINCT student_id, milestone_id, urgency_level FROM email_log
+                  WHERE trigger_type = 'Auto' AND sent_at >= TIMESTAMPTZ '2026-04-28 00:00:00+00'
+                    AND sent_at < TIMESTAMPTZ '2026-04-29 00:00:00+00')"""
+
+REMINDERS_DUE_SQL = f"""
+WITH rules AS (SELECT * FROM (VALUES (30, 'Normal'), (15, 'Urgent'), (7, 'Critical'), (0, 'Critical'))
+               r(days_before, urgency_level)),
+hits AS (SELECT m.id, m.student_id, m.milestone_id, r.days_before, r.urgency_level,
+                CAST(date_diff('day', DATE '2026-04-28', m.expected_date) AS INTEGER) AS days_left
+         FROM student_milestone m, rules r
+         WHERE m.student_id IN (SELECT student_id FROM student)
+           AND ((r.days_before > 0 AND m.status = 'Pending' AND m.expected_date = DATE '2026-04-28' + r.days_before)
+             OR (r.days_before = 0 AND m.expected_date < DATE '2026-04-28' AND m.status <> 'Completed')))
+SELECT h.id, h.student_id, h.milestone_id, CAST(h.days_before AS INTEGER) AS days_before, h.urgency_level, h.days_left
+FROM hits h WHERE NOT EXISTS (SELECT 1 FROM {_SENT_TODAY} s WHERE s.student_id = h.student_id
+                              AND s.milestone_id = h.milestone_id AND s.urgency_level = h.urgency_level)
+"""
+
+REMINDER_FANOUT_SQL = f"""
+WITH due AS ({REMINDERS_DUE_SQL})
+SELECT d.student_id, d.milestone_id, d.days_before, d.urgency_level, d.days_left, 'Student' AS recipient_type,
+       s.email AS recipient_email
+FROM due d JOIN student s USING (student_id) WHERE s.email IS NOT NULL
+UNION ALL
+SELECT d.student_id, d.milestone_id, d.days_before, d.urgency_level, d.days_left, 'Supervisor', sv.email
+FROM due d JOIN student_supervisor l USING (student_id) JOIN supervisor sv USING (supervisor_id)
+WHERE d.days_before IN (15, 7, 0) AND l.role IN ('Main', 'Co')
+UNION ALL
+SELECT d.student_id, d.milestone_id, d.days_before, d.urgency_level, d.days_left, 'Admin', a.email
+FROM due d, supervisor a WHERE d.days_before = 0 AND a.role IN ('Admin', 'Both') AND a.is_active
+"""
+
+PPM_ALERTS_SQL = """
+WITH st AS (SELECT student_id, count(*) FILTER (WHERE result = 'US') AS us_count FROM ppm_record GROUP BY student_id),
+cand AS (SELECT student_id, us_count, CASE WHEN us_count >= 3 THEN 'TERMINATED' ELSE 'AT RISK' END AS standing
+         FROM st WHERE us_count >= 2 AND student_id IN (SELECT student_id FROM student)
+           AND student_id NOT IN (SELECT student_id FROM email_log WHERE trigger_type = 'Auto'
+                                  AND sent_at >= TIMESTAMPTZ '2026-04-28 00:00:00+00'
+                                  AND sent_at < TIMESTAMPTZ '2026-04-29 00:00:00+00'
+                                  AND upper(subject) LIKE '%PPM%'))
+SELECT c.student_id, c.standing, c.us_count, 'Supervisor' AS recipient_type, sv.email AS recipient_email,
+       'Critical' AS urgency_level
+FROM cand c JOIN student_supervisor l USING (student_id) JOIN supervisor sv USING (supervisor_id)
+UNION ALL
+SELECT c.student_id, c.standing, c.us_count, 'Admin', a.email, 'Critical'
+FROM cand c, supervisor a WHERE c.standing = 'TERMINATED' AND a.role IN ('Admin', 'Both') AND a.is_active
+"""
