@@ -246,3 +246,33 @@ SELECT m.id, m.student_id, s.student_name, m.milestone_id, m.expected_date, m.ac
 FROM student_milestone m JOIN student s USING (student_id)
 WHERE strip_accents(lower(s.student_name)) LIKE '%ri%' OR strip_accents(lower(s.student_id_number)) LIKE '%ri%'
 """
+
+ANALYTICS_WIDE_SQL = f"""
+WITH d AS (SELECT student_id, arg_min(expected_date, id) AS e, arg_min(actual_date, id) AS a
+           FROM student_milestone WHERE milestone_id = 1 GROUP BY student_id),
+pp AS (SELECT student_id, count(*) FILTER (WHERE result = 'US') AS us, count(*) AS total FROM ppm_record
+       GROUP BY student_id)
+SELECT st.student_id, st.student_name, st.student_id_number, st.degree_type, st.study_method, st.gender,
+  CAST(year(st.enrollment_date) AS INTEGER) AS enrollment_year, st.is_cross_discipline, st.in_research_group,
+  st.weekly_work_hours, st.has_external_work, st.family_support,
+  CASE WHEN st.entry_gpa <> 0 THEN st.entry_gpa END AS entry_gpa, p.program_short_desc AS program,
+  p.faculty_description AS faculty, st.country_id, st.funding_id, m.main_supervisor_id AS supervisor_id,
+  m.main_supervisor_name AS supervisor_name, c.risk_score, c.risk_label, c.key_risk_factors,
+  CAST(CASE WHEN d.student_id IS NULL THEN 0 WHEN d.a IS NOT NULL THEN date_diff('day', d.e, d.a)
+            WHEN d.e IS NOT NULL THEN date_diff('day', d.e, DATE '2026-04-28') ELSE 0 END AS INTEGER) AS rpd_delay_days,
+  COALESCE(pp.us, 0) AS ppm_us_count, COALESCE(pp.total, 0) AS ppm_total,
+  CASE WHEN pp.us >= 3 THEN 'TERMINATED' WHEN pp.us = 2 THEN 'AT RISK' WHEN pp.us IS NOT NULL THEN 'OK' END
+    AS ppm_status
+FROM student st JOIN program p USING (program_id) LEFT JOIN {_CURRENT} c USING (student_id)
+     LEFT JOIN d USING (student_id) LEFT JOIN pp USING (student_id) LEFT JOIN {_MAIN_LINKS} m USING (student_id)
+"""
+
+SEARCH_STUDENTS_SQL = f"""
+WITH sup AS (SELECT l.student_id, string_agg(sv.name || ' (' || l.role || ')', ', '
+                                             ORDER BY sv.name || ' (' || l.role || ')') AS supervisors
+             FROM student_supervisor l JOIN supervisor sv USING (supervisor_id) GROUP BY l.student_id)
+SELECT s.student_id, s.student_name, s.student_id_number, s.degree_type, o.final_status,
+       COALESCE(sup.supervisors, 'Not assigned') AS supervisors
+FROM student s LEFT JOIN {_FIRST_OUTCOME} o USING (student_id) LEFT JOIN sup USING (student_id)
+WHERE strip_accents(lower(s.student_name)) LIKE '%an%' OR strip_accents(lower(s.student_id_number)) LIKE '%an%'
+"""
