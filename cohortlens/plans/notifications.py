@@ -185,3 +185,33 @@ UNION ALL
 SELECT c.student_id, c.standing, c.us_count, 'Admin', a.email, 'Critical'
 FROM cand c, supervisor a WHERE c.standing = 'TERMINATED' AND a.role IN ('Admin', 'Both') AND a.is_active
 """
+
+SCREEN_OUTBOX_SQL = """
+WITH e AS (SELECT DISTINCT log_id, body, recipient_email FROM email_log),
+c AS (SELECT log_id,
+        CASE WHEN contains(lower(body), '<script') THEN '<script'
+             WHEN contains(lower(body), 'javascript:') THEN 'javascript:'
+             WHEN contains(lower(body), 'data:text/html') THEN 'data:text/html'
+             WHEN contains(lower(body), '奖学金已取消') THEN '奖学金已取消'
+             WHEN contains(lower(body), 'scholarship.*cancel') THEN 'scholarship.*cancel'
+             WHEN contains(lower(body), '密码') THEN '密码'
+             WHEN contains(lower(body), 'password') THEN 'password'
+             WHEN contains(lower(body), 'pwd') THEN 'pwd' END AS blocked_by,
+        COALESCE(strpos(recipient_email, '@') > 1
+          AND contains(substr(split_part(substr(recipient_email, strpos(recipient_email, '@') + 1), '@', 1), 2,
+                              greatest(length(split_part(substr(recipient_email, strpos(recipient_email, '@') + 1),
+                                                         '@', 1)) - 2, 0)), '.'), false) AS address_ok
+      FROM e)
+SELECT log_id, blocked_by, address_ok, blocked_by IS NOT NULL OR NOT address_ok AS blocked FROM c
+"""
+
+MAIL_MERGE_SQL = """
+SELECT s.student_id, s.email AS recipient_email, 'Proposal defence follow-up' AS subject,
+  regexp_replace(replace(replace('Dear {name}, record {student_id}: your proposal defence is overdue. '
+                                 || '{advisor}Please book a panel date.', '{name}', s.student_name),
+                         '{student_id}', CAST(s.student_id AS VARCHAR)), '\\{[^}]*\\}', '', 'g') AS body
+FROM student s
+WHERE s.email IS NOT NULL AND s.email <> ''
+  AND s.student_id IN (SELECT student_id FROM student_milestone
+                       WHERE actual_date IS NULL AND milestone_id = 1 AND expected_date < DATE '2026-04-28')
+"""

@@ -276,3 +276,21 @@ SELECT s.student_id, s.student_name, s.student_id_number, s.degree_type, o.final
 FROM student s LEFT JOIN {_FIRST_OUTCOME} o USING (student_id) LEFT JOIN sup USING (student_id)
 WHERE strip_accents(lower(s.student_name)) LIKE '%an%' OR strip_accents(lower(s.student_id_number)) LIKE '%an%'
 """
+
+CROSS_FILTER_SQL = f"""
+SELECT student_id, supervisor_id, faculty, degree_type, study_method, risk_label, enrollment_year
+FROM ({ANALYTICS_WIDE_SQL})
+WHERE faculty = 'Faculty of Computing and Informatics' AND degree_type = 'PhD' AND study_method = 'Part-time'
+  AND enrollment_year = 2023
+"""
+
+DIRECTORY_SEARCH_SQL = f"""
+SELECT DISTINCT kind, id FROM (
+  SELECT 'student' AS kind, student_id AS id FROM ({STUDENT_ROSTER_SQL})
+  WHERE contains(lower(student_name), 'lu') OR contains(lower(student_id_number), 'lu')
+     OR contains(lower(main_supervisor_name), 'lu')
+  UNION ALL
+  SELECT 'supervisor', supervisor_id FROM supervisor sv
+  WHERE contains(lower(sv.name), 'lu') OR contains(lower(sv.staff_id), 'lu')
+     OR sv.faculty_id IN (SELECT faculty_id FROM program WHERE contains(lower(faculty_description), 'lu')))
+"""
