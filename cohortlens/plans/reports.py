@@ -467,3 +467,21 @@ SELECT sv.supervisor_id, count(f.student_id) AS total,
 FROM supervisor sv LEFT JOIN scope USING (supervisor_id) LEFT JOIN flags f USING (student_id)
 GROUP BY sv.supervisor_id
 """
+
+RISK_OUTCOME_METRICS_SQL = f"""
+WITH c AS ({CURRENT_PREDICTION_SQL}), o AS ({FIRST_OUTCOME_SQL}),
+ev AS (SELECT c.risk_label = 'High' AS pred, o.final_status = 'Dropped Out' AS act
+       FROM student s JOIN c USING (student_id) JOIN o USING (student_id)),
+n AS (SELECT count(*) FILTER (WHERE pred AND act) AS tp, count(*) FILTER (WHERE pred AND NOT act) AS fp,
+             count(*) FILTER (WHERE NOT pred AND act) AS fn, count(*) FILTER (WHERE NOT pred AND NOT act) AS tn FROM ev),
+m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS pp, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS rp,
+             CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS pn, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS rn
+      FROM n),
+f AS (SELECT *, CASE WHEN pp + rp > 0 THEN 2 * pp * rp / (pp + rp) ELSE 0 END AS fp1,
+             CASE WHEN pn + rn > 0 THEN 2 * pn * rn / (pn + rn) ELSE 0 END AS fn1, tp + fp + fn + tn AS total FROM m)
+SELECT metric, value FROM f, LATERAL (VALUES
+  ('accuracy', CASE WHEN total > 0 THEN (tp + tn) / total ELSE 0 END), ('precision_pos', pp), ('recall_pos', rp),
+  ('f1_pos', fp1), ('precision_neg', pn), ('recall_neg', rn), ('f1_neg', fn1), ('macro_f1', (fp1 + fn1) / 2),
+  ('weighted_f1', CASE WHEN total > 0 THEN (fp1 * (tp + fn) + fn1 * (tn + fp)) / total ELSE 0 END),
+  ('support_pos', CAST(tp + fn AS DOUBLE)), ('support_neg', CAST(tn + fp AS DOUBLE))) v(metric, value)
+"""
