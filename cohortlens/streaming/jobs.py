@@ -309,3 +309,20 @@ def new_student_scoring_stream(spark: SparkSession, tables_dir: str, state_dir:
     model.save(saved)
     store.set_pointer(spark, f"{state}/models", saved)
     return scoring_stream(spark, tables_dir, table_path(tables_dir, "student"), state, f"{state}/stream", as_of)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating the final
+# results of the streams above, which equal these batch aggregates.
+
+STREAM_EMAIL_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', sent_at) AS DATE) AS sent_date, urgency_level, recipient_type,
+       count(DISTINCT log_id) AS messages, count(DISTINCT student_id) AS students
+FROM email_log GROUP BY 1, 2, 3
+"""
+
+STREAM_REMINDER_DEDUP_SQL = """
+SELECT arg_min(log_id, (sent_at, log_id)) AS log_id, student_id, milestone_id, urgency_level,
+       CAST(timezone('UTC', sent_at) AS DATE) AS sent_date, min(sent_at) AS sent_at
+FROM email_log WHERE trigger_type = 'Auto' AND milestone_id IS NOT NULL
+GROUP BY student_id, milestone_id, urgency_level, CAST(timezone('UTC', sent_at) AS DATE)
+"""
