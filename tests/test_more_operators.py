@@ -95,3 +95,24 @@ def test_roster_ingest_merges_normalises_and_links(spark):
     assert rows[("S2", 1)].status == "Pending" and rows[("S1", 4)].status == "Pending"
     links = {(r.student_id_number, r.supervisor_id) for r in spark.read.parquet(f"{out}/student_supervisor").collect()}
     assert links == {("S1", 7), ("S2", 7)}
+
+
+def test_filter_students_criteria(spark):
+    import pytest
+
+    from cohortlens.operators import cohorts
+    t = Tables(spark, data_dir("sf0.01"))
+    args = (t.student, t.student_risk_prediction, t.student_milestone, t.ppm_record, t.student_supervisor,
+            t.supervisor, t.student_publication)
+    with pytest.raises(ValueError):
+        cohorts.filter_students(*args, {"ppm_unsatisfactory": False, "unknown_key": 1}, "2026-04-28")
+    masters = cohorts.filter_students(*args, {"degree_type": "Masters"}, "2026-04-28").collect()
+    assert 0 < len(masters) <= 100 and all(r.degree_type == "Master" for r in masters)
+    names = [r.student_name for r in masters]
+    assert names == sorted(names)
+    flagged = cohorts.filter_students(*args, {"degree_type": "PhD", "rpd_overdue": True, "pub_deficit": False},
+                                      "2026-04-28").collect()
+    open_rpd = {r.student_id for r in t.student_milestone.where(
+        "milestone_id = 1 AND actual_date IS NULL AND expected_date < DATE '2026-04-28'").collect()}
+    assert flagged and all(r.student_id in open_rpd for r in flagged)
+    assert all(r.risk_label in ("High", "Medium", "Low", "N/A") for r in flagged)
