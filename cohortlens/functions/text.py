@@ -43,9 +43,14 @@ def substring_join(rows: DataFrame, text_cols: list[str], terms: DataFrame, term
         hit = test if hit is None else (hit | test)
     long_terms = terms.where(F.length(term_col) >= gram)
     short_terms = terms.where((F.length(term_col) < gram) & (F.length(term_col) > 0))
+    def grams_of(name: str) -> Column:
+        text = F.col(name)
+        grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1))),
+                            lambda i: F.lower(F.substring(text, i, F.lit(gram))))
+        return F.coalesce(grams, F.array().cast("array<string>"))
+
     grams = rows.select("*", F.explode(F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(c) - gram + 1, F.lit(1))),
-                    lambda i, c=c: F.lower(F.substring(c, i, gram))) for c in text_cols])))).alias("_g"))
+        grams_of(c) for c in text_cols])))).alias("_g"))
     keyed = long_terms.withColumn("_t", F.lower(F.substring(F.col(term_col), 1, gram)))
     cand = grams.join(keyed, F.collate(F.col("_g"), FOLDED) == F.collate(F.col("_t"), FOLDED)) \
         .drop("_g", "_t")
