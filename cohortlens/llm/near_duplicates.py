@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,11 @@ from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 #: Minimum hashes in a key, and how likely a pair at the threshold may share no key at all.
-KEY_HASHES, MISS = 3, 1e-9
+KEY_HASHES, MISS = 4, 1e-9
 BITMAP_WORDS = 16
+TILE_ROWS = 2048
+#: Sets of each tile that meet the others in a round, and rounds before all pairs still open meet.
+PIVOTS, PIVOT_ROUNDS = 4, 2
 
 
 def key_count(percent: int) -> int:
@@ -108,6 +112,56 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_similar(F.size(F.array_intersect("set_a", "set_b")), percent)).select("a", "b"))
 
 
+def pairs_within_bound(n: np.ndarray, bits: np.ndarray, component: np.ndarray, percent: int,
+                       first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, one of ``first`` and one of ``second``, that may be similar and aren't connected.
+
+    Both sides go in order of size, so that a band of one meets only matching sizes of the other.
+    """
+    first, second = first[np.argsort(n[first], kind="stable")], second[np.argsort(n[second], kind="stable")]
+    found = [np.zeros((2, 0), np.int64)]
+    for i in range(0, len(first), 64):
+        a = first[i : i + 64]
+        b = second[slice(*np.searchsorted(n[second], [n[a[0]] * percent / 100, n[a[-1]] * 100 / percent + 1]))]
+        only_a = np.bitwise_count(bits[a][:, None] & ~bits[b][None]).sum(2, dtype=np.int64)
+        only_b = np.bitwise_count(bits[b][None] & ~bits[a][:, None]).sum(2, dtype=np.int64)
+        overlap = np.minimum(n[a][:, None] - only_a, n[b][None] - only_b)
+        near = overlap * 100 >= (n[a][:, None] + n[b][None] - overlap) * percent
+        x, y = np.nonzero(near & (component[a][:, None] != component[b][None]))
+        found.append(np.stack([a[x], b[y]]))
+    return tuple(np.concatenate(found, 1))
+
+
+def tile_pairs(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, n_a, b, n_b) of unconnected sets in one tile that their bitmaps allow.
+
+    A large tile is cut into blocks, and each pair of blocks is a task's work of its own.
+    """
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        n, node, component = (rows[c].to_numpy() for c in ("n", "node", "component"))
+        bits = np.stack(rows.bits.to_numpy()).view(np.uint64)
+        own, low, high = rows.block.to_numpy(), rows.low.iloc[0], rows.high.iloc[0]
+        x, y = pairs_within_bound(n, bits, component, percent, np.flatnonzero(own == low), np.flatnonzero(own == high))
+        out = pd.DataFrame({"node": node[x], "n": n[x], "node_b": node[y], "n_b": n[y]})
+        return out[out.node < out.node_b] if low == high else out
+
+    blocks = tiles.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("blocks"))
+    placed = (tiles.select("key", "node", "n", "component").join(blocks, "key").join(sets.select("node", "bits"), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return _ordered(placed.groupBy("key", "low", "high").applyInPandas(
+        search, "node bigint, n bigint, node_b bigint, n_b bigint"), percent)
+
+
+def _ordered(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, n_a, b, n_b) of sets in one size band, from (node, n, node_b, n_b)."""
+    first = F.col("node") < F.col("node_b")
+    return pairs.where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent).select(
+        F.least("node", "node_b").alias("a"), F.when(first, F.col("n")).otherwise(F.col("n_b")).alias("n_a"),
+        F.greatest("node", "node_b").alias("b"), F.when(first, F.col("n_b")).otherwise(F.col("n")).alias("n_b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """For every row of ``docs`` (doc_id, text, any other columns): the group its links lead to.
 
@@ -118,8 +172,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     of each group that stays, with the smallest doc_id). Rows that share a doc_id are told
     apart. ``docs`` must give its rows in the same order each time, as a file scan does.
 
-    Equal sets are merged first. Each set then meets one other set for each key, and sets
-    that are already connected are not compared again. A link at the threshold is missed with
+    Equal sets are merged first. In each tile one set after the other meets the rest, and
+    sets that are already connected are not compared again. A link at the threshold is missed with
     a chance below 1e-9.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
@@ -132,35 +186,34 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         F.min("row").alias("node"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     nodes = classes.select("node").join(signatures.select(F.col("row").alias("node"), "n_shingles", "keys"), "node")
     keyed = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    # Each key's pivot is another one, so that a dense group is connected by its first links.
-    pivots = (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"),
-                                       F.min(F.struct(F.xxhash64("key", "node"), "node", "n")).alias("pivot"))
-              .where("members > 1").select("key", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("n_pivot")))
-    tiles = materialize(keyed.join(pivots, "key"))
-    sets = materialize(tiles.select("node").distinct().join(rows.select(F.col("row").alias("node"), "text"), "node")
+    crowds = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(keyed.join(crowds, "key"))
+    sets = materialize(shared.select("node").distinct().join(rows.select(F.col("row").alias("node"), "text"), "node")
                        .mapInArrow(_sets(words), "node bigint, bits array<bigint>, shingles array<bigint>"))
-
-    def band(a: str, b: str) -> str:
-        return f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
-
-    starred = (tiles.where("node <> pivot").where(band("n", "n_pivot"))
-               .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-                       F.when(F.col("node") < F.col("pivot"), F.col("n")).otherwise(F.col("n_pivot")).alias("n_a"),
-                       F.when(F.col("node") < F.col("pivot"), F.col("n_pivot")).otherwise(F.col("n")).alias("n_b"))
-               .distinct())
-    starred = materialize(starred)
-    links = materialize(linked_pairs(starred, sets, percent))
-    labels = connected_components(links)
-    labelled = tiles.select("key", "node", "n").join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    split = (labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("key"))
-    open_tiles = materialize(labelled.join(split, "key"))
-    left = open_tiles.select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "component")])
-    right = open_tiles.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
-    rest = (left.join(right, "key").where("node_a < node_b and component_a <> component_b").where(band("n_a", "n_b"))
-            .select(F.col("node_a").alias("a"), "n_a", F.col("node_b").alias("b"), "n_b").distinct()
-            .join(starred.select("a", "b"), ["a", "b"], "left_anti"))
+    reach = shared.groupBy("node").agg(F.sum("members").alias("reach"))
+    tiles = shared.drop("members").join(reach, "node").withColumn("component", F.col("node"))
+    links = None
+    for _ in range(PIVOT_ROUNDS):
+        # The set that shares keys with most others is often the original of many copies: it
+        # connects them at once. Where copies only link with some of the others, a few more
+        # sets, the same in all tiles, connect most of the rest.
+        order = [F.col("reach"), *[F.xxhash64("node", F.lit(k)) for k in range(PIVOTS - 1)]]
+        pivots = materialize(
+            tiles.groupBy("key").agg(F.array_distinct(F.array(
+                *[F.max_by(F.struct("node", "n", "component"), F.struct(o, F.col("node"))) for o in order])).alias("pivots"))
+            .select("key", F.explode("pivots").alias("pivot"))
+            .select("key", *[F.col(f"pivot.{c}").alias(f"{c}_b") for c in ("node", "n", "component")]))
+        joined = tiles.join(pivots, "key")
+        found = linked_pairs(_ordered(joined.where("node <> node_b and component <> component_b"), percent), sets, percent)
+        links = materialize(found if links is None else links.union(found).distinct())
+        labels = connected_components(links)
+        met = pivots.select("key", F.col("node_b").alias("node"))
+        tiles = (tiles.drop("component").join(met, ["key", "node"], "left_anti").join(labels, "node", "left")
+                 .withColumn("component", F.coalesce("component", "node")))
+        split = (tiles.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .where("x <> y").select("key"))
+        tiles = materialize(tiles.join(split, "key"))
+    rest = tile_pairs(tiles, sets, percent)
     labels = materialize(connected_components(links.union(linked_pairs(rest, sets, percent))))
     grouped = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))

@@ -27,7 +27,8 @@ SHAPES = 64
 TRAINING_ROWS = 20_000
 #: Grades: toxic text, poor text, good text.
 GRADES = 3
-#: A feature gets a weight if at least so many training texts have it, and at most such a share.
+#: A feature gets a weight if at least so many training texts have it, and at most such a share
+#: of those of the best grade.
 #: Words that nearly every good text has would outweigh a toxic word in a long one.
 LEAST_TEXTS, MOST_TEXTS = 5, 0.1
 
@@ -89,7 +90,9 @@ class OrdinalModel:
         """
         n = len(grades)
         texts = np.bincount(features, minlength=FEATURES)
-        used = ((texts >= LEAST_TEXTS) & (texts <= MOST_TEXTS * n))
+        best = grades == levels - 1
+        good = np.bincount(features[np.repeat(best, np.diff(at))], minlength=FEATURES)
+        used = (texts >= LEAST_TEXTS) & (good <= MOST_TEXTS * best.sum())
         used[:SHAPES] = True
         owner = np.repeat(np.arange(n), np.diff(at))[used[features]]
         features = features[used[features]]

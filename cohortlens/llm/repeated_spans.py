@@ -14,6 +14,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 LENGTH, GRAM = 100, 40
+SIDE = (LENGTH - GRAM) // 2
 #: Bytes whose windows are handled at once; a longer text is cut into overlapping blocks.
 BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -44,6 +46,21 @@ def _hash(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((total[end] - total[begin]) * _DOWN[begin])
 
 
+def packed(start, place, count):
+    """Neighbouring windows as one number: first start, the cover suffix's distance from it, their number."""
+    return start << 16 | place << 8 | count
+
+
+def hashes_at(text: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each position on; positions ascend."""
+    out = np.empty(len(begin), np.uint64)
+    for low in range(int(begin[0]), int(begin[-1]) + 1, BLOCK) if len(begin) else ():
+        some = slice(*np.searchsorted(begin, [low, low + BLOCK]))
+        if some.start < some.stop:
+            out[some] = _hash(_sums(text[low : low + BLOCK + width - 1]), begin[some] - low, begin[some] - low + width)
+    return out
+
+
 def blocks(at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """First text, last text + 1, first byte and last byte + 1 of each block of windows."""
     i, n = 0, len(at) - 1
@@ -61,8 +78,8 @@ def blocks(at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
 def cover(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Cover suffixes and the windows they stand for.
 
-    Yields arrays: text, first window's start in the text, number of windows, hash of the
-    cover suffix's first bytes, fingerprint of all bytes of these windows.
+    Yields arrays: text, windows (see :func:`packed`), hash of the cover suffix's first bytes,
+    fingerprint of all bytes of these windows.
     """
     for first, last, low, high in blocks(at):
         n = high - low
@@ -92,18 +109,58 @@ def cover(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         text = np.searchsorted(at, start + low, "right") - 1
         print_ = mix(_hash(total, start, start + count + LENGTH - 1) + (place[start] - start).astype(_U) * _U(128)
                      + count.astype(_U))
-        yield text, start + low - at[text], count, gram[place[start]], print_
+        yield text, packed(start + low - at[text], place[start] - start, count), gram[place[start]], print_
 
 
 def _cover_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cover suffixes; ``again`` marks those that a batch already has from an earlier place.
+
+    These need no partner from another task, so they get a bucket of their own and a passage
+    that fills many texts doesn't meet in one task.
+    """
     for batch in batches:
         for part in slices(batch):
-            for text, start, count, bucket, print_ in cover(*text_buffer(part.column("text"))):
+            turn = np.empty(part.num_rows, np.int64)
+            turn[pc.sort_indices(part, [("doc_id", "ascending"), ("row", "ascending")], null_placement="at_start")
+                 .to_numpy()] = np.arange(part.num_rows)
+            for text, windows, bucket, print_ in cover(*text_buffer(part.column("text"))):
+                order = np.lexsort((windows, turn[text], print_, bucket))
+                sorted_bucket, sorted_print = bucket[order], print_[order]
+                again = np.zeros(len(text), bool)
+                again[order[1:]] = (sorted_bucket[1:] == sorted_bucket[:-1]) & (
+                    sorted_print[1:] == sorted_print[:-1])
+                bucket = np.where(again, mix(print_ + turn[text].astype(_U) * _U(_BASE) + windows.astype(_U)), bucket)
                 take = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(take), part.column("row").take(take), pa.array(start << 8 | count),
-                     pa.array(bucket.view(np.int64)), pa.array(print_.view(np.int64))],
-                    names=["doc_id", "row", "windows", "bucket", "print"])
+                    [part.column("doc_id").take(take), part.column("row").take(take), pa.array(windows),
+                     pa.array(bucket.view(np.int64)), pa.array(print_.view(np.int64)), pa.array(again)],
+                    names=["doc_id", "row", "windows", "bucket", "print", "again"])
+
+
+def _side_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cover suffix in question, a hash of it with the bytes to its left, and to its right.
+
+    A window reaches at least SIDE bytes to one side of its cover suffix's first bytes, so it
+    can only be repeated if that hash is. The windows are split accordingly.
+    """
+    for batch in batches:
+        for part in slices(batch):
+            data, at = text_buffer(part.column("text"))
+            for i, asked in enumerate(part.column("asked")):
+                asked = asked.values.to_numpy()
+                asked = asked[np.argsort((asked >> 16) + (asked >> 8 & 255), kind="stable")]
+                start, count = asked >> 16, asked & 255
+                suffix = start + (asked >> 8 & 255)
+                text, end, windows, found = data[at[i] : at[i + 1]], start + count, [], []
+                for begin, low, high in ((suffix - SIDE, start, np.minimum(end, suffix - SIDE + 1)),
+                                         (suffix, np.maximum(start, suffix - SIDE), end)):
+                    some = high > low
+                    windows.append(packed(low, 0, high - low)[some])
+                    found.append(hashes_at(text, begin[some], GRAM + SIDE) + _U(len(found)))
+                windows, found = np.concatenate(windows), np.concatenate(found)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(pa.array(np.full(len(windows), i))), pa.array(windows),
+                     pa.array(found.view(np.int64))], names=["row", "windows", "print"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,22 +168,16 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             data, at = text_buffer(part.column("text"))
-            asked = part.column("asked")
-            for i, windows in enumerate(asked):
-                windows = np.sort(windows.values.to_numpy())
-                begin, count = windows >> 8, windows & 255
+            for i, windows in enumerate(part.column("asked")):
+                windows = windows.values.to_numpy()
+                begin, count = windows >> 16, windows & 255
                 ends = np.cumsum(count)
-                start = np.arange(ends[-1]) + np.repeat(begin - ends + count, count)
-                for low in range(int(start[0]), int(start[-1]) + 1, BLOCK):
-                    some = start[np.searchsorted(start, low) : np.searchsorted(start, low + BLOCK)]
-                    if not len(some):
-                        continue
-                    total = _sums(data[at[i] + low : min(at[i] + low + BLOCK + LENGTH - 1, at[i + 1])])
-                    same = pa.array(np.full(len(some), i))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(same), part.column("row").take(same), pa.array(some << 8 | 1),
-                         pa.array(_hash(total, some - low, some - low + LENGTH).view(np.int64))],
-                        names=["doc_id", "row", "windows", "print"])
+                start = np.unique(np.arange(ends[-1]) + np.repeat(begin - ends + count, count))
+                same = pa.array(np.full(len(start), i))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(same), part.column("row").take(same), pa.array(packed(start, 0, 1)),
+                     pa.array(hashes_at(data[at[i] : at[i + 1]], start, LENGTH).view(np.int64))],
+                    names=["doc_id", "row", "windows", "print"])
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +189,7 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = data[at[i] : at[i + 1]]
                 if windows.is_valid:
                     windows = windows.values.to_numpy()
-                    begin = windows >> 8
+                    begin = windows >> 16
                     edges = (np.bincount(begin, minlength=len(text) + 1)
                              - np.bincount(begin + (windows & 255) + LENGTH - 1, minlength=len(text) + 1))
                     gone = np.cumsum(edges[:-1]) > 0
@@ -158,19 +209,26 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     """(row, repeated) for texts with 100-byte strings that also start earlier.
 
     ``rows`` has doc_id, row and text; earlier means a smaller (doc_id, row), or an earlier start in the
-    same text. Each item of ``repeated`` is a start x 256 + the number of such strings from there on.
+    same text. Each item of ``repeated`` stands for neighbouring strings, see :func:`packed`.
     """
     kind = rows.schema["doc_id"].dataType.simpleString()
-    suffixes = rows.mapInArrow(_cover_rows, f"doc_id {kind}, row bigint, windows bigint, bucket bigint, print bigint")
+    suffixes = rows.mapInArrow(
+        _cover_rows, f"doc_id {kind}, row bigint, windows bigint, bucket bigint, print bigint, again boolean")
     order = ["doc_id", "row", "windows"]
     bucket = Window.partitionBy("bucket")
     marked = materialize(
         suffixes.withColumn("nth", F.row_number().over(Window.partitionBy("bucket", "print").orderBy(*order)))
         .withColumn("several", F.min("print").over(bucket) != F.max("print").over(bucket))
-        .where("nth > 1 or several").select("row", "windows", (F.col("nth") > 1).alias("whole")))
+        .where("again or nth > 1 or several").select("row", "windows", (F.col("again") | (F.col("nth") > 1)).alias("whole")))
+
+    def texts_with(asked: DataFrame) -> DataFrame:
+        return rows.join(asked.groupBy("row").agg(F.collect_list("windows").alias("asked")), "row")
+
     # What surrounds these suffixes is new, but parts of it may have occurred.
-    asked = marked.where(~F.col("whole")).groupBy("row").agg(F.collect_list("windows").alias("asked"))
-    windows = rows.join(asked, "row").select("doc_id", "row", "text", "asked").mapInArrow(
+    sides = texts_with(marked.where(~F.col("whole"))).select("row", "text", "asked").mapInArrow(
+        _side_rows, "row bigint, windows bigint, print bigint")
+    shared = sides.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("print"))).where("n > 1")
+    windows = texts_with(shared).select("doc_id", "row", "text", "asked").mapInArrow(
         _window_rows, f"doc_id {kind}, row bigint, windows bigint, print bigint")
     again = (windows.withColumn("nth", F.row_number().over(Window.partitionBy("print").orderBy(*order)))
              .where("nth > 1").select("row", "windows"))
