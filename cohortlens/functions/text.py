@@ -41,17 +41,22 @@ def substring_join(rows: DataFrame, text_cols: list[str], terms: DataFrame, term
     for c in folded:
         test = F.coalesce(c.contains(F.collate(F.col(term_col), FOLDED)), F.lit(False))
         hit = test if hit is None else (hit | test)
-    long_terms = terms.where(F.length(term_col) >= gram)
-    short_terms = terms.where((F.length(term_col) < gram) & (F.length(term_col) > 0))
+    def plain(name: str) -> Column:
+        """Without combining marks, so that an accent is never cut from its letter."""
+        return F.regexp_replace(F.col(name), r"\p{M}+", "")
+
+    long_terms = terms.where(F.length(plain(term_col)) >= gram)
+    short_terms = terms.where((F.length(plain(term_col)) < gram) & (F.length(term_col) > 0))
+
     def grams_of(name: str) -> Column:
-        text = F.col(name)
+        text = plain(name)
         grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1))),
                             lambda i: F.lower(F.substring(text, i, F.lit(gram))))
         return F.coalesce(grams, F.array().cast("array<string>"))
 
     grams = rows.select("*", F.explode(F.array_distinct(F.flatten(F.array(*[
         grams_of(c) for c in text_cols])))).alias("_g"))
-    keyed = long_terms.withColumn("_t", F.lower(F.substring(F.col(term_col), 1, gram)))
+    keyed = long_terms.withColumn("_t", F.lower(F.substring(plain(term_col), 1, gram)))
     cand = grams.join(keyed, F.collate(F.col("_g"), FOLDED) == F.collate(F.col("_t"), FOLDED)) \
         .drop("_g", "_t")
     long_hits = cand.where(hit).dropDuplicates()

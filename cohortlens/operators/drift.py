@@ -137,7 +137,7 @@ def ks_two_sample_p(d: float, n1: int, n2: int) -> float:
                 new[lo:hi + 1] = accumulate(row[lo:hi + 1])
             row = new
         total = math.comb(n1 + n2, n1)
-        return max(0.0, min(1.0, 1.0 - row[n2] / total))
+        return max(0.0, min(1.0, (total - row[n2]) / total))
     en = n1 * n2 / (n1 + n2)
     lam = (math.sqrt(en) + 0.12 + 0.11 / math.sqrt(en)) * d
     s = sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101))

@@ -51,6 +51,47 @@ def dashboard_summary(student: DataFrame, outcomes: DataFrame, milestones: DataF
     return total.crossJoin(outc).crossJoin(ms).crossJoin(at_risk)
 
 
+def analytics_summary(student: DataFrame, outcomes: DataFrame, milestones: DataFrame,
+                      ppm: DataFrame, as_of: str) -> DataFrame:
+    """The cohort at a glance as (metric, value) rows: students in all and by degree and final
+    status, and how many are overdue, due soon, at risk or terminated."""
+    counters = dashboard_summary(student, outcomes, milestones, ppm, as_of)
+    single = {"students": "total_students", "overdue_students": "overdue_students",
+              "due_30_students": "due_30_students", "at_risk_students": "at_risk_students"}
+    fixed = counters.select(F.explode(F.create_map(*[x for m, c in single.items() for x in (F.lit(m), F.col(c))]))
+                            .alias("metric", "value"))
+    terminated = derive.ppm_standing(ppm).agg(_count_if(F.col("standing") == "TERMINATED").alias("value"))
+    known = outcomes.join(student.select("student_id"), "student_id", "left_semi")
+    parts = [(df.where(F.col(c).isNotNull()).groupBy(F.concat(F.lit(kind), F.col(c)).alias("metric"))
+              .agg(F.count(F.lit(1)).alias("value")))
+             for df, c, kind in ((student, "degree_type", "degree:"), (known, "final_status", "status:"))]
+    return (fixed.unionByName(terminated.select(F.lit("terminated_students").alias("metric"), "value"))
+            .unionByName(parts[0]).unionByName(parts[1]))
+
+
+def facet_values(student: DataFrame, program: DataFrame) -> DataFrame:
+    """The faculties and enrolment years that occur among students with a known programme."""
+    known = student.select("program_id", F.year("enrollment_date").cast("string").alias("enrollment_year")).join(
+        F.broadcast(program.select("program_id", F.col("faculty_description").alias("faculty"))), "program_id")
+    return (known.select(F.explode(F.create_map(F.lit("faculty"), F.col("faculty"), F.lit("enrollment_year"),
+                                                F.col("enrollment_year"))).alias("facet", "value"))
+            .where("value is not null").distinct().orderBy("facet", "value"))
+
+
+def reminder_response(email_log: DataFrame, milestones: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Per milestone and urgency: reminders that have had ``days`` to work, how many came after
+    the milestone was completed, and how many were followed by completion in that time."""
+    sent = utc_date(F.col("sent_at"))
+    reminders = (email_log.where((F.col("trigger_type") == "Auto") & (F.col("recipient_type") == "Student")
+                                 & F.col("milestone_id").isNotNull() & (F.date_add(sent, days) <= as_date(as_of)))
+                 .select("log_id", "student_id", "milestone_id", "urgency_level", sent.alias("d")).dropDuplicates(["log_id"]))
+    done = milestones.groupBy("student_id", "milestone_id").agg(F.min("actual_date").alias("done"))
+    return (reminders.join(done, ["student_id", "milestone_id"]).groupBy("milestone_id", "urgency_level")
+            .agg(F.count(F.lit(1)).alias("reminders"), _count_if(F.col("done") < F.col("d")).alias("already_done"),
+                 _count_if(F.col("done").between(F.col("d"), F.date_add("d", days))).alias("completed_30d"))
+            .withColumn("response_rate", F.try_divide(F.col("completed_30d"), F.col("reminders") - F.col("already_done"))))
+
+
 def supervisor_load(supervisor: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct students per supervisor, zeros kept, with the cap and at-limit flag."""
     counts = (links.select("supervisor_id", "student_id").distinct().groupBy("supervisor_id")
@@ -367,7 +408,7 @@ def delay_quantiles_approx(milestones: DataFrame, accuracy: int = 10000) -> Data
                                            for i, n in enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-def distinct_recipients_approx(email_log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_recipients_approx(email_log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact distinct messages and approximate (HyperLogLog++) distinct recipients per month.
 
     Log entries are de-duplicated first (copies share their log_id), so the

@@ -7,7 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import DEFAULT_AS_OF
-from cohortlens.operators import ingest
+from cohortlens.operators import derive, ingest
+from cohortlens.plans import views
 from cohortlens.session import run_folder
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Tables
@@ -34,19 +35,21 @@ def roster_ingest(spark: SparkSession, first: DataFrame, second: DataFrame, prog
     return spark.read.parquet(f"{out}/student_milestone")
 
 
-_ONE_STATEMENT = re.compile(r"^\s*(?:--[^\n]*\n\s*|/\*.*?\*/\s*)*select\b", re.IGNORECASE | re.DOTALL)
-_FORBIDDEN = re.compile(r"\b(insert|update|delete|drop|create|alter|merge|truncate|grant|call|set|use|"
-                        r"refresh|cache|uncache|add|load|msck|repair|analyze)\b", re.IGNORECASE)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.|\"\")*\"|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_WRITES = re.compile(r"\b(insert|update|delete|drop|create|alter|merge|truncate|grant|call|set|use|"
+                     r"refresh|cache|uncache|add|load|msck|repair|analyze)\b", re.IGNORECASE)
+#: Functions that run code or read files, and backquoted paths in place of a table.
+_OUTSIDE = re.compile(r"\b(java_method|reflect|try_reflect|read_files|input_file_name)\b|`[^`]*[/\\:][^`]*`", re.IGNORECASE)
 
 
 def check_select(statement: str) -> str:
-    """The statement if it is a single SELECT; otherwise a ValueError."""
+    """The statement if it is a single SELECT that reads tables only; otherwise a ValueError."""
     body = statement.strip().rstrip(";").strip()
-    if ";" in body or not _ONE_STATEMENT.match(body):
+    text = _QUOTED.sub(lambda m: "''" if m[0][0] in "'\"" else " ", body)
+    if ";" in text or not re.match(r"\s*(select|with)\b", text, re.IGNORECASE):
         raise ValueError("only a single SELECT statement is allowed")
-    text = re.sub(r"'(?:[^']|'')*'", "''", body)
-    if _FORBIDDEN.search(text):
-        raise ValueError("only read-only SELECT statements are allowed")
+    if _WRITES.search(text) or _OUTSIDE.search(text):
+        raise ValueError("only SELECT statements that read the record tables are allowed")
     return body
 
 
@@ -57,9 +60,12 @@ DEFAULT_STATEMENT = ("SELECT p.faculty_description, s.degree_type, count(*) AS s
 
 def adhoc_sql(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:
     """Run a user's read-only SELECT over every record table, registered as views under
-    their own names; anything other than one SELECT is refused."""
+    their own names, and over ppm_standing and clustering_features; anything other than one
+    SELECT is refused."""
     body = check_select(statement)
     t = Tables(spark, tables_dir)
     for name in SCHEMAS:
         getattr(t, name).createOrReplaceTempView(name)
+    derive.ppm_standing(t.ppm_record).createOrReplaceTempView("ppm_standing")
+    views.clustering_features(spark, tables_dir).createOrReplaceTempView("clustering_features")
     return spark.sql(body)

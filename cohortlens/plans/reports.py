@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.functions.keys import current_predictions, first_outcomes
 from cohortlens.ml import evaluation
-from cohortlens.operators import reports
+from cohortlens.operators import derive, reports
 from cohortlens.sources.tables import Tables
 
 
@@ -17,6 +17,26 @@ def dashboard_summary(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return reports.dashboard_summary(t.student, t.graduation_outcome, t.student_milestone, t.ppm_record, as_of)
 
 
+def analytics_summary(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.analytics_summary(t.student, t.graduation_outcome, t.student_milestone, t.ppm_record, as_of)
+
+
+def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.facet_values(t.student, t.program)
+
+
+def reminder_response(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.reminder_response(t.email_log, t.student_milestone, as_of)
+
+
+def examiner_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's mean over examiner reports of the mean of the ten scores."""
+    return derive.examiner_scores(Tables(spark, tables_dir).examiner_report)
+
+
 def supervisor_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.supervisor_load(t.supervisor, t.student_supervisor)
@@ -485,3 +505,38 @@ SELECT metric, value FROM f, LATERAL (VALUES
   ('weighted_f1', CASE WHEN total > 0 THEN (fp1 * (tp + fn) + fn1 * (tn + fp)) / total ELSE 0 END),
   ('support_pos', CAST(tp + fn AS DOUBLE)), ('support_neg', CAST(tn + fp AS DOUBLE))) v(metric, value)
 """
+
+
+ANALYTICS_SUMMARY_SQL = """
+WITH m AS (SELECT student_id,
+    bool_or(status = 'Overdue' OR (status = 'Pending' AND expected_date < DATE '2026-04-28')) AS o,
+    bool_or(status = 'Pending' AND expected_date BETWEEN DATE '2026-04-28' AND DATE '2026-05-28') AS d
+  FROM student_milestone GROUP BY student_id),
+p AS (SELECT student_id, count(*) FILTER (WHERE result = 'US') AS us FROM ppm_record GROUP BY student_id)
+SELECT 'students' AS metric, count(*) AS value FROM student
+UNION ALL SELECT 'overdue_students', count(*) FILTER (WHERE o) FROM m
+UNION ALL SELECT 'due_30_students', count(*) FILTER (WHERE d) FROM m
+UNION ALL SELECT 'at_risk_students', count(*) FILTER (WHERE us = 2) FROM p
+UNION ALL SELECT 'terminated_students', count(*) FILTER (WHERE us >= 3) FROM p
+UNION ALL SELECT 'degree:' || degree_type, count(*) FROM student WHERE degree_type IS NOT NULL GROUP BY degree_type
+UNION ALL SELECT 'status:' || final_status, count(*) FROM graduation_outcome
+  WHERE final_status IS NOT NULL AND student_id IN (SELECT student_id FROM student) GROUP BY final_status
+"""
+
+FACET_VALUES_SQL = """
+SELECT DISTINCT 'faculty' AS facet, faculty_description AS value FROM student JOIN program USING (program_id)
+WHERE faculty_description IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'enrollment_year', CAST(year(enrollment_date) AS VARCHAR) FROM student JOIN program USING (program_id)
+WHERE enrollment_date IS NOT NULL
+"""
+
+REMINDER_RESPONSE_SQL = """
+WITH r AS (SELECT DISTINCT log_id, student_id, milestone_id, urgency_level, CAST(sent_at AS DATE) AS d FROM email_log
+  WHERE trigger_type = 'Auto' AND recipient_type = 'Student' AND milestone_id IS NOT NULL),
+m AS (SELECT student_id, milestone_id, min(actual_date) AS done FROM student_milestone GROUP BY ALL),
+c AS (SELECT milestone_id, urgency_level, count(*) AS reminders, count(*) FILTER (WHERE done < d) AS already_done,
+    count(*) FILTER (WHERE done >= d AND done <= d + 30) AS completed_30d
+  FROM r JOIN m USING (student_id, milestone_id) WHERE d + 30 <= DATE '2026-04-28' GROUP BY ALL)
+SELECT *, completed_30d / nullif(reminders - already_done, 0) AS response_rate FROM c
+"""

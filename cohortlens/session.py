@@ -37,7 +37,7 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
     executors share. Only a local-mode session without that setting gets a
-    fresh folder of its own, which is then set as the checkpoint folder.
+    fresh folder of its own, which then is its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -51,7 +51,6 @@ def work_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="cohortlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 

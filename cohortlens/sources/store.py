@@ -118,11 +118,11 @@ def append_log(rows: DataFrame, log_dir: str, day_col: str = "sent_date") -> Non
     rows.write.mode("append").partitionBy(day_col).parquet(log_dir)
 
 
-def export_csv(rows: DataFrame, headers: dict[str, str], folder: str) -> str:
-    """Write one CSV file with a header line; fields with a comma, quote or line break
+def export_csv(rows: DataFrame, headers: dict[str, str], folder: str, order: list[str]) -> str:
+    """Write one CSV file with a header line, its lines in ``order``; fields with a comma, quote or line break
     are quoted with inner quotes doubled, and nulls become empty fields."""
-    out = rows.select(*[F.col(c).alias(h) for c, h in headers.items()])
-    (out.coalesce(1).write.mode("errorifexists")
+    lines = rows.coalesce(1).sortWithinPartitions(*order)
+    (lines.select(*[F.col(c).alias(h) for c, h in headers.items()]).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", False).option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

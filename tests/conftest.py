@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,8 +14,4 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="cohortlens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     yield session

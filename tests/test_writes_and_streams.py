@@ -108,7 +108,7 @@ def test_csv_export_quotes_only_what_needs_it(spark):
     rows = [("Lee, Ann", "X1", None), ('Say "hi"', " X2 ", "12.5"), ("Two\nlines", "X3", "")]
     df = spark.createDataFrame(rows, "name string, id_number string, score string")
     out = tempfile.mkdtemp(prefix="csv-") + "/export"
-    store.export_csv(df, {"name": "Name", "id_number": "ID", "score": "Score"}, out)
+    store.export_csv(df, {"name": "Name", "id_number": "ID", "score": "Score"}, out, ["name"])
     files = glob.glob(f"{out}/*.csv")
     assert len(files) == 1
     text = open(files[0], encoding="utf-8").read()
