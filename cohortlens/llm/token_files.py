@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,11 @@ from cohortlens.session import run_folder
 from cohortlens.sources.tables import read_table
 
 #: Tokens after which a shard is closed, text encoded at once, bits between two counts of ones.
-SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 21, 8 << 20, 512
+SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 21, 4 << 20, 512
 END_ID = 1
+REMEMBERED = 400_000
+#: Encoded words that a worker keeps from task to task, by tokenizer definition.
+_known: dict[int, dict[int, bytes]] = {}
 
 
 class WaveletMatrix:
@@ -109,24 +113,30 @@ class WaveletMatrix:
         return out
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, known: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a text column and their number for each text, ``end_id`` after each text.
 
     For tokenizers that drop white space and ignore case: each distinct word is then encoded
-    once, all in one call. Texts that may hold a special token are encoded as they are.
+    once, and ``known`` (word hash to ids) keeps up to REMEMBERED of them for later calls. Texts
+    that may hold a special token are encoded as they are.
     """
+    known = {} if known is None else known
     data, at = text_buffer(texts)
     starts, ends, first = word_spans(data, at)
-    _, index, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    raw, mark = data.tobytes(), "<|endoftext|>"
-    special = tokenizer.token_to_id(mark)
-    shown = mark.join(raw[starts[i] : ends[i]].decode() if b"<|" not in raw[starts[i] : ends[i]] else "" for i in index)
-    ids = np.array(tokenizer.encode(shown, add_special_tokens=False).ids if len(index) else [], np.uint32)
-    cut = np.flatnonzero(ids == special)
-    begin = np.concatenate([[0], cut + 1]).astype(np.int64)
-    length = np.concatenate([cut, [len(ids)]]) - begin
-    if not len(index):
-        begin = length = np.zeros(0, np.int64)
+    hashes, index, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    raw, hashes = data.tobytes(), hashes.tolist()
+    found = [known.get(h) for h in hashes]
+    new = [i for i, ids in enumerate(found) if ids is None]
+    for k in range(0, len(new), 1 << 14):
+        some = new[k : k + (1 << 14)]
+        shown = [raw[starts[i] : ends[i]].decode() for i in index[some]]
+        for i, encoded in zip(some, tokenizer.encode_batch_fast(shown, add_special_tokens=False)):
+            found[i] = array("I", encoded.ids).tobytes()
+            if len(known) < REMEMBERED:
+                known[hashes[i]] = found[i]
+    ids = np.frombuffer(b"".join(found), np.uint32)
+    length = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    begin = np.cumsum(length) - length
     # The end of a text is one more word, with end_id as its only token.
     ids = np.append(ids, np.uint32(end_id))
     begin, length = np.append(begin, len(ids) - 1), np.append(length, 1)
@@ -154,6 +164,7 @@ def _shards(definition):
 
         tokenizer = Tokenizer.from_str(definition.value)
         planes = max(tokenizer.get_vocab_size() - 1, END_ID).bit_length()
+        known = _known.setdefault(zlib.crc32(definition.value.encode()), {})
         part, number, held = TaskContext.get().partitionId(), 0, []
 
         def shard() -> pa.RecordBatch:
@@ -166,7 +177,7 @@ def _shards(definition):
 
         for batch in batches:
             for piece in slices(batch, most=ENCODE_BYTES):
-                tokens, counts = encode_texts(tokenizer, piece.column("text"))
+                tokens, counts = encode_texts(tokenizer, piece.column("text"), known=known)
                 held.append((piece.column("doc_id").to_numpy(zero_copy_only=False), tokens, counts))
                 if sum(len(h[1]) for h in held) >= SHARD_TOKENS:
                     yield shard()
