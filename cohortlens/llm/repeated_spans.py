@@ -225,7 +225,7 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
         return rows.join(asked.groupBy("row").agg(F.collect_list("windows").alias("asked")), "row")
 
     # What surrounds these suffixes is new, but parts of it may have occurred.
-    sides = texts_with(marked.where(~F.col("whole"))).select("row", "text", "asked").mapInArrow(
+    sides = texts_with(marked.where(~F.col("whole"))).select("doc_id", "row", "text", "asked").mapInArrow(
         _side_rows, "row bigint, windows bigint, print bigint")
     shared = sides.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("print"))).where("n > 1")
     windows = texts_with(shared).select("doc_id", "row", "text", "asked").mapInArrow(
