@@ -1,17 +1,13 @@
-"""Model recipes: the stage-1 forest, class-balanced logistic regression, boosted trees,
-and the weighted-probability hybrid with a tuned decision threshold."""
+"""MLlib learners: the stage-1 forest, class-balanced logistic regression and boosted trees."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.ml import features as fe
-from cohortlens.ml.sampling import adasyn
 
 
 def sized_for_fit(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
@@ -61,11 +57,9 @@ def logistic(total_weight: float, c_value: float = 1.0, max_iter: int = 5000) ->
                               labelCol="label", featuresCol="features")
 
 
-def boosted(seed: int = 42, quick: bool = False, conservative: bool = False) -> GBTClassifier:
-    """Boosted trees: 320 rounds (160 quick), rate 0.05 depth 3 (0.035 and 2 conservative),
-    row sample 0.9, column sample 0.85. MLlib has no L1 / L2 leaf penalties."""
-    return GBTClassifier(maxIter=160 if quick else 320, stepSize=0.035 if conservative else 0.05,
-                         maxDepth=2 if conservative else 3, subsamplingRate=0.9,
+def boosted(seed: int = 42) -> GBTClassifier:
+    """Boosted trees: 320 rounds, rate 0.05, depth 3, row sample 0.9, column sample 0.85."""
+    return GBTClassifier(maxIter=320, stepSize=0.05, maxDepth=3, subsamplingRate=0.9,
                          featureSubsetStrategy="0.85", seed=seed, labelCol="label", featuresCol="features")
 
 
@@ -73,155 +67,9 @@ def positive_probability(scored: DataFrame, index: int = 1) -> DataFrame:
     return scored.withColumn("p", vector_to_array(F.col("probability"))[index])
 
 
-# ------------------------------------------------------------------ the hybrid
-
-@dataclass
-class HybridConfig:
-    weights: tuple = (0.40, 0.20, 0.40)
-    threshold: float = 0.425
-    seed: int = 42
-    quick: bool = False
-    c_value: float = 1.0
-    neighbours: int = 5
-    extra: dict = field(default_factory=dict)
-
-
 BASIC_EXTRA = ["grade_gap", "age_bin", "financial_risk", "support_signal"]
 
 
 def basic_view(rows: DataFrame) -> DataFrame:
     """Enrolment columns plus the basic engineered features, with the dropout label."""
     return fe.basic_features(rows).withColumn("label", (F.col("y") == 0).cast("double"))
-
-
-def _freq_view(rows: DataFrame, freqs: DataFrame) -> DataFrame:
-    keep = [c for c in rows.columns if c not in fe.FREQUENCY_COLUMNS]
-    return fe.apply_frequencies(rows, freqs, keep=keep).withColumn("label", (F.col("y") == 0).cast("double"))
-
-
-@dataclass
-class FittedHybrid:
-    config: HybridConfig
-    basic_encoder: fe.Encoder
-    freq_encoder: fe.Encoder
-    freqs: DataFrame
-    models: tuple
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """(record_id, y, p_dropout, p_lr_basic, p_lr_freq, p_boosted, predicted_dropout)."""
-        wa, wb, wc = self.config.weights
-        total = wa + wb + wc
-        lr_a, lr_b, gbt = self.models
-        xa = self.basic_encoder.transform(basic_view(rows))
-        xf = self.freq_encoder.transform(_freq_view(rows, self.freqs))
-        pa = positive_probability(lr_a.transform(xa)).select("record_id", F.col("p").alias("p_lr_basic"))
-        pb = positive_probability(lr_b.transform(xf)).select("record_id", F.col("p").alias("p_lr_freq"))
-        pc = positive_probability(gbt.transform(xf)).select("record_id", F.col("p").alias("p_boosted"))
-        blend = (F.col("p_lr_basic") * wa + F.col("p_lr_freq") * wb + F.col("p_boosted") * wc) / total
-        return (rows.select("record_id", "y").join(pa, "record_id").join(pb, "record_id").join(pc, "record_id")
-                .withColumn("p_dropout", blend)
-                .withColumn("predicted_dropout", F.col("p_dropout") >= self.config.threshold))
-
-
-def fit_hybrid(train: DataFrame, config: HybridConfig | None = None) -> FittedHybrid:
-    """Fit the 0.40 / 0.20 / 0.40 blend: logistic regression on basic features, and
-    logistic regression and boosted trees on frequency features after ADASYN."""
-    config = config or HybridConfig()
-    basic = basic_view(train)
-    cat_basic = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS] + BASIC_EXTRA[1:]
-    enc_a = fe.Encoder(fe.CONTINUOUS_COLUMNS, cat_basic).fit(basic)
-    xa = sized_for_fit(with_balanced_weights(enc_a.transform(basic), "label"))
-    lr_a = fit_and_release(logistic(float(xa.count()), config.c_value), xa)
-
-    freqs = fe.fit_frequencies(train).cache()
-    fview = _freq_view(train, freqs)
-    cont_f = [c for c in fe.CONTINUOUS_COLUMNS if c != "grade_gap"] + [f"{c}_freq" for c in fe.FREQUENCY_COLUMNS]
-    cat_f = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS and c not in fe.FREQUENCY_COLUMNS]
-    enc_f = fe.Encoder(cont_f, cat_f).fit(fview)
-    xf = enc_f.transform(fview)
-    resampled = adasyn(xf, "label", "features", k=config.neighbours, seed=config.seed).drop("synthetic")
-    resampled = sized_for_fit(with_balanced_weights(resampled, "label"))
-    lr_b = logistic(float(resampled.count()), config.c_value).fit(resampled)
-    gbt = fit_and_release(boosted(config.seed, config.quick), resampled)
-    return FittedHybrid(config, enc_a, enc_f, freqs, (lr_a, lr_b, gbt))
-
-
-# ------------------------------------------------------------ candidate recipes
-
-# The six base recipes of the candidate search: (features, sampler, learner).
-BASE_RECIPES = {
-    "lr_basic_none": ("basic", "none", "lr"),
-    "lr_basic_ros": ("basic", "ros", "lr"),
-    "lr_freq_none": ("freq", "none", "lr"),
-    "lr_freq_adasyn": ("freq", "adasyn", "lr"),
-    "xgb_freq_adasyn": ("freq", "adasyn", "boosted"),
-    "xgb_freq_none": ("freq", "none", "boosted"),
-}
-
-# The fourteen candidate blends: (family, name, [(recipe, weight), ...]).
-CANDIDATE_BLENDS = [
-    *[("v1_lr_xgb", f"V1_LR_XGBcons_freqADASYN_lr{w:.2f}", [("lr_freq_adasyn", w), ("xgb_freq_adasyn", 1.0 - w)])
-      for w in (0.35, 0.45, 0.55)],
-    *[blend for w in (0.30, 0.40, 0.50) for blend in (
-        ("cross_feature", f"CrossFE_LRbasic_XGBfreqADASYN_lr{w:.2f}", [("lr_basic_none", w), ("xgb_freq_adasyn", 1.0 - w)]),
-        ("cross_feature", f"CrossFE_LRbasicROS_XGBfreqADASYN_lr{w:.2f}",
-         [("lr_basic_ros", w), ("xgb_freq_adasyn", 1.0 - w)]))],
-    *[("tri_blend", f"Tri_LRbasic_LRfreq_XGBfreq_{a:.2f}_{b:.2f}_{c:.2f}",
-       [("lr_basic_none", a), ("lr_freq_adasyn", b), ("xgb_freq_adasyn", c)])
-      for a, b, c in ((0.30, 0.20, 0.50), (0.35, 0.15, 0.50), (0.40, 0.20, 0.40))],
-    ("xgb_blend", "DualXGB_freqADASYN_freqNone_w0.70", [("xgb_freq_adasyn", 0.70), ("xgb_freq_none", 0.30)]),
-    ("lr_blend", "LR_ensemble_basicROS_freqNone_freqADASYN",
-     [("lr_basic_ros", 0.50), ("lr_freq_none", 0.25), ("lr_freq_adasyn", 0.25)]),
-]
-
-
-def base_recipe_scores(train: DataFrame, held: DataFrame, seed: int = 42, quick: bool = True,
-                       recipes: dict | None = None) -> DataFrame:
-    """(record_id, y, recipe, p): held-out dropout probabilities of each base recipe,
-    each fitted once on ``train``; encoders and resampled sets are shared between recipes."""
-    from cohortlens.ml.sampling import random_oversample
-    recipes = recipes or BASE_RECIPES
-    basic = basic_view(train)
-    cat_basic = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS] + BASIC_EXTRA[1:]
-    enc_a = fe.Encoder(fe.CONTINUOUS_COLUMNS, cat_basic).fit(basic)
-    freqs = fe.fit_frequencies(train).cache()
-    fview = _freq_view(train, freqs)
-    cont_f = [c for c in fe.CONTINUOUS_COLUMNS if c != "grade_gap"] + [f"{c}_freq" for c in fe.FREQUENCY_COLUMNS]
-    cat_f = [c for c in fe.ENROLMENT_COLUMNS if c not in fe.CONTINUOUS_COLUMNS and c not in fe.FREQUENCY_COLUMNS]
-    enc_f = fe.Encoder(cont_f, cat_f).fit(fview)
-    x_basic = enc_a.transform(basic)
-    x_freq = enc_f.transform(fview)
-    held_basic = enc_a.transform(basic_view(held))
-    held_freq = enc_f.transform(_freq_view(held, freqs))
-    cache: dict = {}
-
-    def training_set(kind: str, sampler: str) -> DataFrame:
-        if (kind, sampler) not in cache:
-            x = x_basic if kind == "basic" else x_freq
-            if sampler == "ros":
-                copies = random_oversample(train, "y", seed).select("record_id", "copy")
-                x = x.join(copies, "record_id").drop("copy")
-            elif sampler == "adasyn":
-                x = adasyn(x, "label", "features", k=5, seed=seed).drop("synthetic")
-            cache[(kind, sampler)] = sized_for_fit(with_balanced_weights(x, "label"))
-        return cache[(kind, sampler)]
-
-    out = None
-    for name, (kind, sampler, learner) in recipes.items():
-        x = training_set(kind, sampler)
-        model = (logistic(float(x.count())) if learner == "lr" else boosted(seed, quick, conservative=True)).fit(x)
-        scored = positive_probability(model.transform(held_basic if kind == "basic" else held_freq))
-        part = scored.select("record_id", F.col("label").alias("is_dropout"), F.lit(name).alias("recipe"), "p")
-        out = part if out is None else out.unionByName(part)
-    for cached in cache.values():
-        cached.unpersist()
-    return out
-
-
-def blend_weights(spark) -> DataFrame:
-    """(family, model, recipe, weight) of the candidate blends, weights normalised per blend."""
-    rows = []
-    for family, name, parts in CANDIDATE_BLENDS:
-        total = sum(w for _, w in parts)
-        rows += [(family, name, recipe, w / total) for recipe, w in parts]
-    return spark.createDataFrame(rows, "family string, model string, recipe string, weight double")

@@ -76,13 +76,13 @@ def test_adasyn_balances_minority(spark):
     assert out.where("synthetic").where(F.col("label") != 1.0).count() == 0
 
 
-def test_partitioned_neighbours_match_brute_force(spark):
+def test_neighbours_across_blocks_match_brute_force(spark):
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal(0, 1, size=(40, 3)), rng.normal(6, 0.5, size=(30, 3))])
     df = spark.createDataFrame([(i, [float(x) for x in p], i % 2) for i, p in enumerate(pts)],
                                "qid long, x array<double>, nlabel long")
     ref = df.select(F.col("qid").alias("nid"), "x", "nlabel")
-    got = {r.qid: r.nbr_ids for r in sampling.partitioned_neighbours(df, ref, 4, cell_size=9).collect()}
+    got = {r.qid: r.nbr_ids for r in sampling.nearest_neighbours(df, ref, 4, block_rows=9).collect()}
     for i, p in enumerate(pts):
         d = np.linalg.norm(pts - p, axis=1)
         d[i] = np.inf
