@@ -24,13 +24,18 @@ from cohortlens.session import run_folder
 from cohortlens.sources.tables import read_table
 
 #: Tokens after which a shard is closed, text encoded at once, bits between two counts of ones.
-SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 21, 4 << 20, 512
+SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 20, 2 << 20, 512
 END_ID = 1
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Encoded words that a worker keeps from task to task, by tokenizer definition.
 _known: dict[int, dict[int, bytes]] = {}
 
 
+def _narrow(planes: int) -> type:
+    """The smallest type that holds values of so many bits."""
+    return np.uint16 if planes <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Whole numbers below 2**planes, with access, rank and select in ``planes`` steps each."""
 
@@ -45,7 +50,7 @@ class WaveletMatrix:
     @staticmethod
     def pack(values: np.ndarray, planes: int) -> bytes:
         """The file form of ``values``: the packed planes, highest bit first."""
-        out = []
+        out, values = [], values.astype(_narrow(planes))
         for plane in range(planes - 1, -1, -1):
             bit = (values >> plane & 1).astype(bool)
             out.append(np.packbits(bit).tobytes())
@@ -102,13 +107,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All values in order."""
-        out = np.zeros(self.length, np.uint32)
+        kind = _narrow(self.planes)
+        out = np.zeros(self.length, kind)
         for plane in range(self.planes - 1, -1, -1):
             bit = np.unpackbits(self.bits[plane], count=self.length).astype(bool)
             above = np.empty_like(out)
             zeros = int(self.zeros[plane])
             above[~bit] = out[:zeros]
-            above[bit] = out[zeros:] | np.uint32(1 << (self.planes - 1 - plane))
+            above[bit] = out[zeros:] | kind(1 << (self.planes - 1 - plane))
             out = above
         return out
 
@@ -127,8 +133,8 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, known: dict |
     raw, hashes = data.tobytes(), hashes.tolist()
     found = [known.get(h) for h in hashes]
     new = [i for i, ids in enumerate(found) if ids is None]
-    for k in range(0, len(new), 1 << 14):
-        some = new[k : k + (1 << 14)]
+    for k in range(0, len(new), 1 << 12):
+        some = new[k : k + (1 << 12)]
         shown = [raw[starts[i] : ends[i]].decode() for i in index[some]]
         for i, encoded in zip(some, tokenizer.encode_batch_fast(shown, add_special_tokens=False)):
             found[i] = array("I", encoded.ids).tobytes()
