@@ -15,7 +15,7 @@ from cohortlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one key range holds on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
