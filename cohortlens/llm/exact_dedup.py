@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import slices, text_buffer
-from cohortlens.session import materialize
+from cohortlens.session import materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 PRIME = (1 << 31) - 1
@@ -102,11 +102,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty. The row
     with the largest doc_id stays, null being the smallest; of rows that share that doc_id
-    one stays. Returns row (an id of the input row, stable for one input), doc_id, keep_id,
-    group_size, kept and text_sha256. An empty table gives no rows.
+    one stays. Returns row (a number of the input row), doc_id, keep_id, group_size, kept and
+    text_sha256. An empty table gives no rows.
     """
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return _groups(number_rows(docs.select("doc_id", "text")))
+
+
+def _groups(numbered: DataFrame) -> DataFrame:
+    rows = numbered.select("doc_id", F.col("_row").alias("row"), "text")
+    id_type = numbered.schema["doc_id"].dataType.simpleString()
     prints = materialize(rows.mapInArrow(
         _prints, f"doc_id {id_type}, row bigint, n_bytes bigint, print_a bigint, print_b bigint, text_sha256 string"))
     suspects = prints.groupBy(*PRINT).agg(F.count(F.lit(1)).alias("n")).where("n > 1 and n_bytes > 0")
@@ -131,9 +135,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`duplicate_groups` drops, all columns kept."""
-    keep = duplicate_groups(docs).where("kept").select(F.col("row").alias("_kept_row"))
-    return (docs.withColumn("_kept_row", F.monotonically_increasing_id())
-            .join(keep, "_kept_row", "left_semi").drop("_kept_row"))
+    numbered = number_rows(docs)
+    keep = _groups(numbered).where("kept").select(F.col("row").alias("_row"))
+    return numbered.join(keep, "_row", "left_semi").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

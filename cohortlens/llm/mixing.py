@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.session import materialize
+from cohortlens.session import materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,8 +57,12 @@ def mix(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
     The order depends on doc_id and ``seed`` only, so reruns agree. Null texts have no
     words; null is a source of its own; an empty table gives no rows.
     """
-    sized = materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string").alias("source"),
+    return _mix(docs.withColumn("_row", F.monotonically_increasing_id()), seed, **targets)
+
+
+def _mix(numbered: DataFrame, seed: int = 17, **targets) -> DataFrame:
+    sized = materialize(numbered.select(
+        F.col("_row").alias("row"), "doc_id", F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"), F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("key")))
     ranges = max(1, sized.count() // RANGE_ROWS)
     ranged = sized.withColumn("key_range", F.floor(F.col("key") / F.lit(2.0**63) * ranges))
@@ -87,8 +91,9 @@ def mix(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix holds them: whole documents, repeated or left out, all columns kept."""
-    copies = mix(docs, **options).where("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_n"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id()).join(copies, "_row")
+    numbered = number_rows(docs)
+    copies = _mix(numbered, **options).where("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_n"))
+    return (numbered.join(copies, "_row")
             .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*docs.columns))
 
 

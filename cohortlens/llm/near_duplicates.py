@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.words import mix, shingle_sets, slices
-from cohortlens.session import materialize
+from cohortlens.session import materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 #: Minimum hashes in a key, and how likely a pair at the threshold may share no key at all.
@@ -170,14 +170,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     null, has an empty set and links with nothing. Returns row, doc_id, n_shingles,
     component_id (smallest doc_id that links lead to, itself included) and kept (the one row
     of each group that stays, with the smallest doc_id). Rows that share a doc_id are told
-    apart. ``docs`` must give its rows in the same order each time, as a file scan does.
+    apart.
 
     Equal sets are merged first. In each tile one set after the other meets the rest, and
     sets that are already connected are not compared again. A link at the threshold is missed with
     a chance below 1e-9.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return _groups(number_rows(docs.select("doc_id", "text")), words, percent)
+
+
+def _groups(numbered: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    rows = numbered.select(F.col("_row").alias("row"), "doc_id", "text")
+    id_type = numbered.schema["doc_id"].dataType.simpleString()
     signatures = materialize(rows.mapInArrow(
         _signatures(words, key_count(percent)),
         f"row bigint, doc_id {id_type}, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"))
@@ -226,9 +230,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
-    keep = near_duplicate_groups(docs, **options).where("kept").select(F.col("row").alias("_kept_row"))
-    return (docs.withColumn("_kept_row", F.monotonically_increasing_id())
-            .join(keep, "_kept_row", "left_semi").drop("_kept_row"))
+    numbered = number_rows(docs)
+    keep = _groups(numbered, **options).where("kept").select(F.col("row").alias("_row"))
+    return numbered.join(keep, "_row", "left_semi").drop("_row")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

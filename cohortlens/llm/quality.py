@@ -171,9 +171,15 @@ def label_grades(labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without texts that are more likely poor or toxic than good; same columns."""
     model = fit_quality_model(docs, label_grades(labels))
-    text = docs.select(F.monotonically_increasing_id().alias("_row"), "text")
-    good = grade_texts(text, model).where("at_least_2 >= 0.5").select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(good, "_row", "left_semi").drop("_row")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.array(np.concatenate([np.zeros(0, bool), *(
+            shared.value.tails(*text_features(part.column("text")))[:, 1] >= 0.5 for part in slices(batch))]))
+
+    return docs.where(good("text"))
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

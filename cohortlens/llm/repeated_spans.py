@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import mix, powers, slices, text_buffer
-from cohortlens.session import materialize
+from cohortlens.session import materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 LENGTH, GRAM = 100, 40
@@ -242,10 +242,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A byte goes if a string of 100 bytes that also starts earlier covers it; strings are judged
     on the whole input and never cross texts. Returns doc_id, n_bytes, n_removed, n_spans
     (removed runs) and kept_sha256. Null texts count as empty; texts under 100 bytes stay whole.
-    Of rows that share a doc_id, the one read first is earlier. ``docs`` must give its rows in
-    the same order each time, as a file scan does.
+    Of rows that share a doc_id, the one read first is earlier.
     """
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    rows = number_rows(docs.select("doc_id", "text"), "row")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(repeated_windows(rows), "row", "left").select("doc_id", "text", "repeated").mapInArrow(
         _removed, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -65,3 +66,16 @@ def materialize(df):
     so that later uses read one fixed copy instead of recomputing it."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def number_rows(df, column: str = "_row"):
+    """``df`` with a unique number for each row, written to the shared work folder and read from there.
+
+    Numbers given anew each time a table is read only agree while Spark splits its files
+    alike, which depends on settings and on the cores at hand. Here they are stored beside
+    the rows, so every later use finds the same row under a number.
+    """
+    numbered = df.withColumn(column, F.monotonically_increasing_id())
+    folder = run_folder(df.sparkSession, "numbered-rows")
+    numbered.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder)

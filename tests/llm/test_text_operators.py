@@ -85,6 +85,21 @@ def test_mix(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs).collect()))
 
 
+@pytest.mark.parametrize("run", [
+    exact_dedup.drop_duplicates, near_duplicates.drop_near_duplicates, mixing.mixed_documents, repeated_spans.remove_repeats])
+def test_rows_keep_their_number_when_files_are_split_otherwise(spark, docs, run):
+    want = sorted(map(str, run(docs).collect()))
+    later = run(docs)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert docs.select("*").rdd.getNumPartitions() == 1
+        assert sorted(map(str, later.collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_source_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 100)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -193,6 +208,10 @@ def test_quality_grades(spark):
     assert np.mean([(r.at_least_2 >= 0.5) == (r.grade == 2) for r in held]) > 0.9
     assert len(out) == 602 and all(r.at_least_1 >= r.at_least_2 for r in out)
     assert quality.grade_texts(table, quality.fit_quality_model(table, table.where("false").select("doc_id", "grade"))).count() == 602
+    flags = table.selectExpr("doc_id", "int(grade = 2) quality", "int(grade = 0) toxic").where("doc_id % 4 > 0")
+    good = quality.good_documents(table, flags)
+    assert good.columns == table.columns
+    assert {r.doc_id for r in good.collect()} == {r.doc_id for r in out if r.at_least_2 >= 0.5}
 
 
 def test_pseudonyms(spark):
