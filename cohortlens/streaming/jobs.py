@@ -12,9 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.functions.dates import utc_date
@@ -162,76 +161,111 @@ def _decide(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
-def rate_limit_batch(email_log: DataFrame) -> DataFrame:
-    """Batch twin: each manual log entry with its admission decision.
+def _stretches(rows: DataFrame) -> DataFrame:
+    """``rows`` (recipient_email, t, epoch and more) numbered by ``stretch``, with its first_t, last_t, newest epoch and n rows.
 
     Nothing carries across a gap of at least the window between two
     consecutive rows of a recipient, and such a gap can only fall between the
     last row of one non-empty window-sized time bucket and the first row of
-    the next. Segments are therefore found from per-(recipient, bucket)
-    aggregates, one small row per bucket, and joined back to the rows by key;
-    each segment is then decided by one pandas group, in time order.
+    the next. Stretches are therefore found from per-(recipient, bucket)
+    aggregates, one small row per bucket, and joined back to the rows by key.
     """
-    from pyspark.sql import Window
-    rows = (email_log.where(F.col("trigger_type") == "Manual").dropDuplicates(["log_id"])
-            .select("log_id", "recipient_email", "sent_at", (F.unix_micros("sent_at") / 1e6).alias("t"))
-            .withColumn("bucket", F.floor(F.col("t") / RATE_WINDOW_S)))
-    buckets = rows.groupBy("recipient_email", "bucket").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    rows = rows.withColumn("bucket", F.floor(F.col("t") / RATE_WINDOW_S))
+    buckets = rows.groupBy("recipient_email", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("epoch").alias("newest"),
+        F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("recipient_email").orderBy("bucket")
     starts = F.when(F.lag("last_t").over(w).isNull()
                     | (F.col("first_t") - F.lag("last_t").over(w) >= RATE_WINDOW_S), 1).otherwise(0)
-    segments = buckets.withColumn("segment", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    tagged = rows.join(segments.select("recipient_email", "bucket", "segment"), ["recipient_email", "bucket"])
-    return tagged.groupBy("recipient_email", "segment").applyInPandas(
-        lambda pdf: _decide(pdf)[["log_id", "recipient_email", "sent_at", "admitted"]],
-        "log_id bigint, recipient_email string, sent_at timestamp, admitted boolean")
-
-
-def _rate_state_fn(horizon_s: float):
-    def fn(key, batches, state: GroupState):
-        old = state.get if state.exists else None
-        frames = [b for b in batches]
-        new = pd.concat(frames) if frames else pd.DataFrame(columns=["log_id", "t"])
-        if old is not None:
-            prev = pd.DataFrame({"log_id": old[0], "t": old[1]})
-        else:
-            prev = pd.DataFrame({"log_id": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="float64")})
-        allr = pd.concat([prev, new[["log_id", "t"]]]).drop_duplicates("log_id")
-        allr = allr.sort_values(["t", "log_id"], kind="mergesort")
-        allr["admitted"] = admit(allr["t"].tolist(), allr["log_id"].tolist())
-        newest = allr["t"].max()
-        keep = allr[allr["t"] >= newest - horizon_s]
-        state.update((keep["log_id"].astype("int64").tolist(), keep["t"].astype("float64").tolist()))
-        touched_from = new["t"].min() if len(new) else newest
-        out = allr[allr["t"] >= touched_from - RATE_WINDOW_S]
-        yield pd.DataFrame({"recipient_email": key[0], "log_id": out["log_id"].astype("int64"),
-                            "t": out["t"].astype("float64"), "admitted": out["admitted"].astype(bool)})
-    return fn
-
-
-def rate_limit_stream(spark: SparkSession, source: str, state_dir: str, horizon: float = 30 * 86400.0,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Per-recipient admission of manual mail as rows arrive, in any order.
+    numbered = (buckets.withColumn("start", starts)
+                .withColumn("stretch", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    whole = Window.partitionBy("recipient_email", "stretch")
+    found = numbered.select(F.col("recipient_email").alias("_recipient"), F.col("bucket").alias("_bucket"), "stretch",
+                            F.min("first_t").over(whole).alias("first_t"), F.max("last_t").over(whole).alias("last_t"),
+                            F.max("newest").over(whole).alias("newest"), F.sum("n").over(whole).alias("n"))
+    return rows.join(found, F.col("recipient_email").eqNullSafe(F.col("_recipient"))
+                     & (F.col("bucket") == F.col("_bucket"))).drop("_recipient", "_bucket", "bucket")
+
+
+_DECISION = "log_id bigint, recipient_email string, sent_at timestamp, admitted boolean"
+
+
+def _admissions(stretches: DataFrame, decide) -> DataFrame:
+    """Decisions of whole stretches; one with no more rows than the limit is admitted without a Python group."""
+    few = stretches.where(F.col("n") <= RATE_LIMIT).select("log_id", "recipient_email", "sent_at", F.lit(True).alias("admitted"))
+    return (stretches.where(F.col("n") > RATE_LIMIT).groupBy("recipient_email", "stretch")
+            .applyInPandas(decide, _DECISION).unionByName(few))
+
+
+def rate_limit_batch(email_log: DataFrame) -> DataFrame:
+    """Batch twin: each manual log entry with its admission decision, each stretch decided
+    by one pandas group, in time order."""
+    rows = (email_log.where(F.col("trigger_type") == "Manual").dropDuplicates(["log_id"])
+            .select("log_id", "recipient_email", "sent_at", (F.unix_micros("sent_at") / 1e6).alias("t"),
+                    F.lit(0).alias("epoch")))
+    return _admissions(_stretches(rows), lambda pdf: _decide(pdf)[["log_id", "recipient_email", "sent_at", "admitted"]])
 
-    State per recipient holds the rows of the last ``horizon`` seconds; each
-    batch re-decides a recipient's rows from just before its earliest new row,
-    so a late row within the horizon yields the same decisions as the batch
-    rule. Re-decisions are appended per epoch and the latest one wins.
+
+def _touched_stretches(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
+    """The landed rows of every stretch that has a row of this epoch.
+
+    Reads from the day before the first new row to the day after the last,
+    and more days only while a stretch reaches the edge of those read.
     """
-    rows = (read_stream(spark, source, "email_log", files_per_batch)
-            .where(F.col("trigger_type") == "Manual")
-            .select("recipient_email", "log_id", (F.unix_micros("sent_at") / 1e6).alias("t")))
-    decided = rows.groupBy("recipient_email").applyInPandasWithState(
-        _rate_state_fn(horizon), "recipient_email string, log_id long, t double, admitted boolean",
-        "ids array<long>, ts array<double>", "append", GroupStateTimeout.NoTimeout)
-    _run(decided.writeStream.outputMode("append").foreachBatch(_epoch_writer(f"{state_dir}/decisions")),
-         f"{state_dir}/checkpoint")
-    out = _read_epochs(spark, f"{state_dir}/decisions",
-                       "recipient_email string, log_id bigint, t double, admitted boolean, epoch int")
-    latest = out.groupBy("log_id").agg(F.max(F.struct("epoch", "admitted", "recipient_email", "t")).alias("d"))
-    return latest.select("log_id", F.col("d.recipient_email").alias("recipient_email"),
-                         F.timestamp_micros(F.round(F.col("d.t") * 1e6).cast("bigint")).alias("sent_at"),
-                         F.col("d.admitted").alias("admitted"))
+    rows = spark.read.parquet(landed).where(F.col("epoch") <= epoch_id)
+    new = rows.where(F.col("epoch") == epoch_id)
+    recipients = new.select(F.col("recipient_email").alias("_recipient")).distinct()
+    first_day, last_day = (F.date_from_unix_date(F.floor(t / 86400).cast("int")) for t in (
+        F.min("first_t") - RATE_WINDOW_S, F.max("last_t") + RATE_WINDOW_S))
+    low, high = new.agg(F.min("sent_date"), F.max("sent_date")).first()
+    reach = dt.timedelta(1)
+    while True:
+        low, high, reach = low - reach, high + reach, reach * 2
+        known = (rows.where(F.col("sent_date").between(low, high))
+                 .join(recipients, F.col("recipient_email").eqNullSafe(F.col("_recipient")), "left_semi")
+                 .groupBy("log_id").agg(F.min(F.struct("epoch", "recipient_email", "sent_at")).alias("r"))
+                 .select("log_id", "r.*").withColumn("t", F.unix_micros("sent_at") / 1e6))
+        touched = _stretches(known).where(F.col("newest") == epoch_id)
+        first, last = touched.agg(first_day, last_day).first()
+        if first is None or low <= first and last <= high:
+            return touched
+
+
+def rate_limit_stream(spark: SparkSession, source: str, state_dir: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Per-recipient admission of manual mail as rows arrive, in any order and however late.
+
+    Each batch lands its rows sorted by day and recipient, so reads skip
+    other days without a folder for each. Every stretch of a
+    recipient's mail that it touches is then decided again from the landed
+    rows, starting after a gap of at least the window, so the decisions are
+    those of the batch rule. Those from the first new row on are written per
+    epoch, and the latest one wins.
+    """
+    landed, admissions = f"{state_dir}/landed", f"{state_dir}/admissions"
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("log_id", "recipient_email", "sent_at", utc_date(F.col("sent_at")).alias("sent_date"))
+        (rows.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "sent_date", "recipient_email", "log_id")
+         .sortWithinPartitions("sent_date", "recipient_email")
+         .write.mode("overwrite").parquet(f"{landed}/epoch={epoch_id}"))
+        if rows.isEmpty():
+            return
+
+        def decide(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = _decide(pdf)
+            changed = pdf["t"] >= pdf.loc[pdf["epoch"] == epoch_id, "t"].min()
+            return pdf.loc[changed, ["log_id", "recipient_email", "sent_at", "admitted"]]
+
+        (_admissions(_touched_stretches(spark, landed, epoch_id), decide)
+         .write.mode("overwrite").parquet(f"{admissions}/epoch={epoch_id}"))
+
+    _run(read_stream(spark, source, "email_log", files_per_batch)
+         .where((F.col("trigger_type") == "Manual") & F.col("sent_at").isNotNull())
+         .writeStream.foreachBatch(per_batch), f"{state_dir}/landed-checkpoint")
+    out = _read_epochs(spark, admissions, f"{_DECISION}, epoch int")
+    latest = out.groupBy("log_id").agg(F.max(F.struct("epoch", "admitted", "recipient_email", "sent_at")).alias("d"))
+    return latest.select("log_id", "d.recipient_email", "d.sent_at", "d.admitted")
 
 
 def stream_rate_limit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

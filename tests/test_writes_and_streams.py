@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import utc_date
 from cohortlens.plans import changes, notifications
 from cohortlens.sources import store
+from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Tables
 from cohortlens.streaming import jobs
 from conftest import data_dir
@@ -83,6 +84,24 @@ def test_streams_equal_batch_twins(spark):
     assert sorted(map(tuple, dedup.select("log_id", *keys).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_rate_limit_of_a_mailbox_that_never_rests(spark):
+    # Made-up mail every 50 s for 40 days, and one mailbox with few messages; the last files bring old rows.
+    busy = spark.range(40 * 1728).select(
+        F.col("id").alias("log_id"), F.lit("busy@example.org").alias("recipient_email"), (F.col("id") * 50).alias("s"))
+    calm = spark.range(100_000, 100_200).select(
+        F.col("id").alias("log_id"), F.lit("calm@example.org").alias("recipient_email"), ((F.col("id") - 100_000) * 9_999).alias("s"))
+    log = spark.createDataFrame([], SCHEMAS["email_log"]).unionByName(
+        busy.union(calm).select("log_id", "recipient_email", F.lit("Manual").alias("trigger_type"),
+                                F.timestamp_seconds(F.col("s") + 1_700_000_000).alias("sent_at")), allowMissingColumns=True)
+    late = F.col("log_id") % 30_000 == 7
+    src = tempfile.mkdtemp(prefix="mail-src-") + "/email_log"
+    for part in (~late & (F.col("log_id") < 60_000), ~late & (F.col("log_id") >= 60_000), late):
+        log.where(part).coalesce(1).write.mode("append").parquet(src)
+    limited = jobs.rate_limit_stream(spark, src, tempfile.mkdtemp(prefix="stream-state-"), files_per_batch=1)
+    assert (sorted((r.log_id, r.admitted) for r in limited.collect())
+            == sorted((r.log_id, r.admitted) for r in jobs.rate_limit_batch(log).collect()))
+
+
 def test_stream_resumes_from_checkpoint(spark):
     folder = data_dir("sf0.01")
     log = Tables(spark, folder).email_log
