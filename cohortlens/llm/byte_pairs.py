@@ -27,7 +27,7 @@ from cohortlens.sources.tables import read_table
 #: How texts are cut into words, which no token crosses.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text bytes and new words handled at once, and encoded words that a worker remembers.
-ENCODE_BYTES, QUERY_WORDS, REMEMBERED = 2 << 20, 20_000, 400_000
+ENCODE_BYTES, QUERY_WORDS, REMEMBERED = 2 << 20, 20_000, 250_000
 #: Tokens are written as characters from here on, beyond all surrogates.
 FIRST = 0x10000
 
