@@ -68,6 +68,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Has the session delete shuffle files as soon as the query that wrote them has ended.
+
+    For jobs of many steps, each stored when it is done: otherwise the files of all steps stay
+    on the executors' disks until the driver happens to collect its garbage.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def number_rows(df, column: str = "_row"):
     """``df`` with a unique number for each row, written to the shared work folder and read from there.
 
