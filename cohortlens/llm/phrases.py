@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import hash_spans, mix, slices, text_buffer, word_spans
-from cohortlens.session import materialize, run_folder
+from cohortlens.session import free_shuffles, materialize, run_folder
 from cohortlens.sources.tables import read_table
 
 MOST_WORDS = 5
@@ -167,6 +167,7 @@ def _bitmap(phrases: DataFrame, words: int):
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, phrase, words, f) that occur ``least`` times or more, and all words (lang, n) of each language."""
     spark = docs.sparkSession
+    free_shuffles(spark)
     folder = run_folder(spark, "passages")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
      .mapInArrow(_parse, "lang string, overlap int, passage string, times bigint")
