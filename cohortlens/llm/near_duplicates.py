@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.words import mix, shingle_sets, slices
-from cohortlens.session import materialize, number_rows
+from cohortlens.session import free_shuffles, materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 #: Minimum hashes in a key, and how likely a pair at the threshold may share no key at all.
@@ -180,6 +180,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def _groups(numbered: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    free_shuffles(numbered.sparkSession)
     rows = numbered.select(F.col("_row").alias("row"), "doc_id", "text")
     id_type = numbered.schema["doc_id"].dataType.simpleString()
     signatures = materialize(rows.mapInArrow(
