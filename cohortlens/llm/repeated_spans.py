@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import mix, powers, slices, text_buffer
-from cohortlens.session import materialize, number_rows
+from cohortlens.session import free_shuffles, materialize, number_rows
 from cohortlens.sources.tables import read_table
 
 LENGTH, GRAM = 100, 40
@@ -244,6 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (removed runs) and kept_sha256. Null texts count as empty; texts under 100 bytes stay whole.
     Of rows that share a doc_id, the one read first is earlier.
     """
+    free_shuffles(docs.sparkSession)
     rows = number_rows(docs.select("doc_id", "text"), "row")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(repeated_windows(rows), "row", "left").select("doc_id", "text", "repeated").mapInArrow(
