@@ -110,11 +110,22 @@ def _as_store_rows(scored: DataFrame, first_id: int, cluster_col: str | None = N
                          (F.col("stage") if "stage" in scored.columns else F.lit(None)).cast("int").alias("stage"))
 
 
-def _seed_store(spark: SparkSession, t: Tables, store_dir: str) -> None:
+def seed_store(spark: SparkSession, t: Tables, store_dir: str) -> None:
+    """Starts an empty prediction store with the predictions of the record tables."""
     if store.current_snapshot(spark, store_dir) is None:
         store.upsert_predictions(spark, store_dir, t.student_risk_prediction)
 
 
+def store_scores(scored: DataFrame, store_dir: str, cluster_col: str | None = None,
+                 batch: tuple[str, int] | None = None) -> DataFrame:
+    """Merges the scores of a run, or of a stream's numbered batch, into the store and returns the rows as stored."""
+    spark = scored.sparkSession
+    newest = spark.read.parquet(store.current_snapshot(spark, store_dir)).agg(F.max("prediction_id")).first()[0] or 0
+    rows = _as_store_rows(scored, newest, cluster_col)
+    store.upsert_predictions(spark, store_dir, rows, batch)
+    return rows
+
+
 def risk_refresh_staged(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                         state_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Score every student with the staged model and upsert the predictions.
@@ -142,10 +153,8 @@ def risk_refresh_staged(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     scored = store.write_snapshot(scored.select(*OUTPUT_COLUMNS), f"{run}/scored")
     rows.unpersist()
     store_dir = f"{state}/prediction_store"
-    _seed_store(spark, t, store_dir)
-    first_id = spark.read.parquet(store.current_snapshot(spark, store_dir)).agg(F.max("prediction_id")).first()[0] or 0
-    batch = _as_store_rows(scored, first_id)
-    store.upsert_predictions(spark, store_dir, batch)
+    seed_store(spark, t, store_dir)
+    batch = store_scores(scored, store_dir)
     reports.run_summary(batch).write.mode("append").parquet(f"{state}/run_summary")
     spark.createDataFrame([(json.dumps({"as_of": as_of, "seed": seed, "run_at": run_at.isoformat(),
                                         "trained": have_training}),)], "config string") \
@@ -217,9 +226,8 @@ def risk_refresh_clustered(spark: SparkSession, tables_dir: str, as_of: str = DE
                    F.lit(run_at.isoformat()).cast("timestamp").alias("predicted_at")))
     out = store.write_snapshot(out, f"{state}/runs/{run_at:%Y%m%dT%H%M%S%f}/scored")
     store_dir = f"{state}/prediction_store"
-    _seed_store(spark, t, store_dir)
-    first_id = spark.read.parquet(store.current_snapshot(spark, store_dir)).agg(F.max("prediction_id")).first()[0] or 0
-    store.upsert_predictions(spark, store_dir, _as_store_rows(out, first_id, "cluster_id"))
+    seed_store(spark, t, store_dir)
+    store_scores(out, store_dir, "cluster_id")
     return out
 
 

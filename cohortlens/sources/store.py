@@ -7,6 +7,7 @@ anti-join against what is already landed.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -54,22 +55,52 @@ def merge_predictions(store: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_predictions(rows)
 
 
-def upsert_predictions(spark: SparkSession, store_dir: str, batch: DataFrame) -> str:
+def upsert_predictions(spark: SparkSession, store_dir: str, batch: DataFrame,
+                       number: tuple[str, int] | None = None) -> str:
     """Merge a scoring batch into the prediction store and write it as a new snapshot.
 
     The store folder holds numbered snapshots plus a ``CURRENT`` pointer file
     naming the newest; the pointer is replaced only after the snapshot is
     fully written, so a failed run leaves the previous snapshot current.
+
+    ``number`` is a stream's name and the number of its batch. It is kept with the snapshot, and a
+    batch that is already part of the store changes nothing.
     """
-    current = current_snapshot(spark, store_dir)
+    current, applied = current_snapshot(spark, store_dir), applied_batches(spark, store_dir)
+    if number and applied.get(number[0], -1) >= number[1]:
+        return current
     store = spark.read.parquet(current) if current else None
     merged = merge_predictions(store, batch.select(*PREDICTION_COLUMNS))
     target = f"{store_dir.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(target)
+    if number:
+        applied[number[0]] = number[1]
+    if applied:
+        _write_text(spark, f"{target}/_applied", json.dumps(applied))
     set_pointer(spark, store_dir, target)
     return target
 
 
+def applied_batches(spark: SparkSession, store_dir: str) -> dict[str, int]:
+    """The last batch of each stream that the current snapshot holds."""
+    current = current_snapshot(spark, store_dir)
+    if not current or not path_exists(spark, f"{current}/_applied"):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{current}/_applied")
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode())
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 PREDICTION_COLUMNS = ["prediction_id", "student_id", "risk_score", "risk_label", "cluster_id",
                       "key_risk_factors", "predicted_at", "model", "stage"]
 
@@ -88,9 +119,7 @@ def set_pointer(spark: SparkSession, store_dir: str, target: str) -> None:
     final = jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/CURRENT")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/.CURRENT-{uuid.uuid4().hex}")
     fs = final.getFileSystem(conf)
-    out = fs.create(tmp, True)
-    out.write(bytearray(target.encode("utf-8")))
-    out.close()
+    _write_text(spark, tmp.toString(), target)
     if fs.exists(final):
         fs.delete(final, False)
     fs.rename(tmp, final)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.functions.dates import utc_date
 from cohortlens.operators import screening, views
-from cohortlens.session import run_folder
+from cohortlens.session import materialize, run_folder
 from cohortlens.sources import store
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Tables, table_path
@@ -139,30 +139,31 @@ RATE_LIMIT = 5
 RATE_WINDOW_S = 300.0
 
 
-def admit(times: list[float], ids: list[int], limit: int = RATE_LIMIT, window: float = RATE_WINDOW_S) -> list[bool]:
+def admit(times: list[float], limit: int = RATE_LIMIT, window: float = RATE_WINDOW_S,
+          recent: list[float] | None = None) -> list[bool]:
     """The admission rule over one recipient's rows sorted by (time, id): admit when fewer
-    than ``limit`` admitted rows lie less than ``window`` seconds earlier."""
-    admitted_times: list[float] = []
+    than ``limit`` admitted rows lie less than ``window`` seconds earlier.
+
+    ``recent`` has the times of rows admitted before, oldest first.
+    """
+    admitted = list(recent or [])
     out = []
     for t in times:
-        recent = [s for s in admitted_times if t - s < window]
-        ok = len(recent) < limit
-        out.append(ok)
-        if ok:
-            admitted_times = recent + [t]
-        else:
-            admitted_times = recent
+        admitted = [s for s in admitted if t - s < window]
+        out.append(len(admitted) < limit)
+        if out[-1]:
+            admitted.append(t)
     return out
 
 
 def _decide(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["t", "log_id"], kind="mergesort")
-    pdf["admitted"] = admit(pdf["t"].tolist(), pdf["log_id"].tolist())
+    pdf["admitted"] = admit(pdf["t"].tolist())
     return pdf
 
 
 def _stretches(rows: DataFrame) -> DataFrame:
-    """``rows`` (recipient_email, t, epoch and more) numbered by ``stretch``, with its first_t, last_t, newest epoch and n rows.
+    """``rows`` (recipient_email, t and more) numbered by ``stretch``, with its n rows.
 
     Nothing carries across a gap of at least the window between two
     consecutive rows of a recipient, and such a gap can only fall between the
@@ -172,8 +173,7 @@ def _stretches(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("bucket", F.floor(F.col("t") / RATE_WINDOW_S))
     buckets = rows.groupBy("recipient_email", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("epoch").alias("newest"),
-        F.count(F.lit(1)).alias("n"))
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("recipient_email").orderBy("bucket")
     starts = F.when(F.lag("last_t").over(w).isNull()
                     | (F.col("first_t") - F.lag("last_t").over(w) >= RATE_WINDOW_S), 1).otherwise(0)
@@ -181,8 +181,7 @@ def _stretches(rows: DataFrame) -> DataFrame:
                 .withColumn("stretch", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     whole = Window.partitionBy("recipient_email", "stretch")
     found = numbered.select(F.col("recipient_email").alias("_recipient"), F.col("bucket").alias("_bucket"), "stretch",
-                            F.min("first_t").over(whole).alias("first_t"), F.max("last_t").over(whole).alias("last_t"),
-                            F.max("newest").over(whole).alias("newest"), F.sum("n").over(whole).alias("n"))
+                            F.sum("n").over(whole).alias("n"))
     return rows.join(found, F.col("recipient_email").eqNullSafe(F.col("_recipient"))
                      & (F.col("bucket") == F.col("_bucket"))).drop("_recipient", "_bucket", "bucket")
 
@@ -190,82 +189,123 @@ def _stretches(rows: DataFrame) -> DataFrame:
 _DECISION = "log_id bigint, recipient_email string, sent_at timestamp, admitted boolean"
 
 
-def _admissions(stretches: DataFrame, decide) -> DataFrame:
-    """Decisions of whole stretches; one with no more rows than the limit is admitted without a Python group."""
+def rate_limit_batch(email_log: DataFrame) -> DataFrame:
+    """Batch twin: each manual log entry with its admission decision. Each stretch is decided by one
+    pandas group, in time order; one with no more rows than the limit is admitted without."""
+    rows = (email_log.where(F.col("trigger_type") == "Manual").dropDuplicates(["log_id"])
+            .select("log_id", "recipient_email", "sent_at", (F.unix_micros("sent_at") / 1e6).alias("t")))
+    stretches = _stretches(rows)
     few = stretches.where(F.col("n") <= RATE_LIMIT).select("log_id", "recipient_email", "sent_at", F.lit(True).alias("admitted"))
     return (stretches.where(F.col("n") > RATE_LIMIT).groupBy("recipient_email", "stretch")
-            .applyInPandas(decide, _DECISION).unionByName(few))
+            .applyInPandas(lambda pdf: _decide(pdf)[["log_id", "recipient_email", "sent_at", "admitted"]], _DECISION)
+            .unionByName(few))
 
 
-def rate_limit_batch(email_log: DataFrame) -> DataFrame:
-    """Batch twin: each manual log entry with its admission decision, each stretch decided
-    by one pandas group, in time order."""
-    rows = (email_log.where(F.col("trigger_type") == "Manual").dropDuplicates(["log_id"])
-            .select("log_id", "recipient_email", "sent_at", (F.unix_micros("sent_at") / 1e6).alias("t"),
-                    F.lit(0).alias("epoch")))
-    return _admissions(_stretches(rows), lambda pdf: _decide(pdf)[["log_id", "recipient_email", "sent_at", "admitted"]])
+def _newest(rows: DataFrame, keys: list[str], *values: str) -> DataFrame:
+    """The values that the latest epoch, and the latest round in it, gave each key."""
+    return (rows.groupBy(*keys).agg(F.max(F.struct("epoch", "round", *values)).alias("_r"))
+            .select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values]))
+
+
+#: Days of one recipient's mail that are decided in one go.
+BLOCK_DAYS = 30
 
 
-def _touched_stretches(spark: SparkSession, landed: str, epoch_id: int) -> DataFrame:
-    """The landed rows of every stretch that has a row of this epoch.
+def _block(days_before: int = 0) -> Column:
+    return F.floor((F.unix_date("sent_date") - days_before) / BLOCK_DAYS)
 
-    Reads from the day before the first new row to the day after the last,
-    and more days only while a stretch reaches the edge of those read.
+
+def _decide_days(landed: DataFrame, days: DataFrame, carried: DataFrame) -> DataFrame:
+    """Decides all landed mail of ``days`` (recipient_email, sent_date).
+
+    A day starts from the times carried into it (recipient_email, sent_date, recent), or from those of
+    the day before if that is decided along with it.
     """
-    rows = spark.read.parquet(landed).where(F.col("epoch") <= epoch_id)
-    new = rows.where(F.col("epoch") == epoch_id)
-    recipients = new.select(F.col("recipient_email").alias("_recipient")).distinct()
-    first_day, last_day = (F.date_from_unix_date(F.floor(t / 86400).cast("int")) for t in (
-        F.min("first_t") - RATE_WINDOW_S, F.max("last_t") + RATE_WINDOW_S))
-    low, high = new.agg(F.min("sent_date"), F.max("sent_date")).first()
-    reach = dt.timedelta(1)
-    while True:
-        low, high, reach = low - reach, high + reach, reach * 2
-        known = (rows.where(F.col("sent_date").between(low, high))
-                 .join(recipients, F.col("recipient_email").eqNullSafe(F.col("_recipient")), "left_semi")
-                 .groupBy("log_id").agg(F.min(F.struct("epoch", "recipient_email", "sent_at")).alias("r"))
-                 .select("log_id", "r.*").withColumn("t", F.unix_micros("sent_at") / 1e6))
-        touched = _stretches(known).where(F.col("newest") == epoch_id)
-        first, last = touched.agg(first_day, last_day).first()
-        if first is None or low <= first and last <= high:
-            return touched
+    low, high = days.agg(F.min("sent_date"), F.max("sent_date")).first()
+    rows = (landed.where(F.col("sent_date").between(low, high)).join(days, ["recipient_email", "sent_date"], "left_semi")
+            .groupBy("log_id").agg(F.min(F.struct("epoch", "recipient_email", "sent_at", "sent_date")).alias("r"))
+            .select("log_id", "r.recipient_email", "r.sent_at", "r.sent_date", _block().alias("block"))
+            .join(carried, ["recipient_email", "sent_date"], "left")
+            .withColumn("recent", F.coalesce("recent", F.array().cast("array<double>"))))
+    most = rows.groupBy("recipient_email", "block").agg((F.count(F.lit(1)) + F.max(F.size("recent"))).alias("most"))
+    rows = rows.join(most, ["recipient_email", "block"])
+    columns = ["log_id", "recipient_email", "sent_at", "admitted", "sent_date"]
+
+    def decide(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["t", "log_id"], kind="mergesort")
+        done, admitted, last = [], [], None
+        for day, mail in pdf.groupby("day", sort=True):
+            recent = admitted if last == day - 1 else list(mail["recent"].iloc[0])
+            times = mail["t"].tolist()
+            allowed = admit(times, recent=recent)
+            admitted = (recent + [t for t, ok in zip(times, allowed) if ok])[-RATE_LIMIT:]
+            done, last = done + allowed, day
+        pdf["admitted"] = done
+        return pdf[columns]
+
+    many = (rows.where(F.col("most") > RATE_LIMIT)
+            .withColumns({"t": F.unix_micros("sent_at") / 1e6, "day": F.unix_date("sent_date")})
+            .groupBy("recipient_email", "block").applyInPandas(decide, f"{_DECISION}, sent_date date"))
+    return (rows.where(F.col("most") <= RATE_LIMIT).withColumn("admitted", F.lit(True)).select(*columns).unionByName(many))
 
 
 def rate_limit_stream(spark: SparkSession, source: str, state_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Per-recipient admission of manual mail as rows arrive, in any order and however late.
 
-    Each batch lands its rows sorted by day and recipient, so reads skip
-    other days without a folder for each. Every stretch of a
-    recipient's mail that it touches is then decided again from the landed
-    rows, starting after a gap of at least the window, so the decisions are
-    those of the batch rule. Those from the first new row on are written per
-    epoch, and the latest one wins.
+    The state carried from day to day is, for each recipient, the times of the last mail admitted in
+    the five minutes before midnight, five at most. A batch lands its rows and decides the
+    days it touched, each from the state saved for it, so no older mail is read again. Where that
+    changes what is carried into the next day, that day follows in another round; this
+    ends as soon as the state is the same as before. The result is that of the batch rule.
+
+    Landed rows, decisions and states are written by epoch and round. A batch that is run
+    again after a failure writes the same files.
     """
-    landed, admissions = f"{state_dir}/landed", f"{state_dir}/admissions"
+    landed, admissions, states = (f"{state_dir}/{name}" for name in ("landed", "admissions", "carried"))
+    state_schema = "recipient_email string, sent_date date, recent array<double>, epoch int, round int"
+    decided_schema = f"{_DECISION}, sent_date date"
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("log_id", "recipient_email", "sent_at", utc_date(F.col("sent_at")).alias("sent_date"))
+        rows = batch.select("log_id", F.coalesce("recipient_email", F.lit("")).alias("recipient_email"), "sent_at",
+                            utc_date(F.col("sent_at")).alias("sent_date"))
         (rows.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "sent_date", "recipient_email", "log_id")
          .sortWithinPartitions("sent_date", "recipient_email")
          .write.mode("overwrite").parquet(f"{landed}/epoch={epoch_id}"))
-        if rows.isEmpty():
-            return
-
-        def decide(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = _decide(pdf)
-            changed = pdf["t"] >= pdf.loc[pdf["epoch"] == epoch_id, "t"].min()
-            return pdf.loc[changed, ["log_id", "recipient_email", "sent_at", "admitted"]]
-
-        (_admissions(_touched_stretches(spark, landed, epoch_id), decide)
-         .write.mode("overwrite").parquet(f"{admissions}/epoch={epoch_id}"))
+        mail = spark.read.parquet(landed).where(F.col("epoch") <= epoch_id)
+        days = materialize(mail.where(F.col("epoch") == epoch_id).select("recipient_email", "sent_date").distinct())
+        turn = 0
+        while not days.isEmpty():
+            # A batch that is run again must not see what its first run saved.
+            before = _read_epochs(spark, states, state_schema).where(
+                (F.col("epoch") < epoch_id) | (F.col("epoch") == epoch_id) & (F.col("round") < turn))
+            known = _newest(before, ["recipient_email", "sent_date"], "recent")
+            place = f"epoch={epoch_id}/round={turn}"
+            _decide_days(mail, days, known).write.mode("overwrite").parquet(f"{admissions}/{place}")
+            decided = spark.read.schema(decided_schema).parquet(f"{admissions}/{place}")
+            time, midnight = F.unix_micros("sent_at") / 1e6, (F.unix_date("sent_date") + 1) * 86400.0
+            late = F.when(F.col("admitted") & (midnight - time < RATE_WINDOW_S), time)
+            left = (decided.groupBy("recipient_email", F.date_add("sent_date", 1).alias("sent_date"))
+                    .agg(F.slice(F.reverse(F.array_sort(F.collect_list(late))), 1, RATE_LIMIT).alias("recent"))
+                    .withColumn("recent", F.reverse("recent")))
+            changed = (left.join(known.withColumnRenamed("recent", "_old"), ["recipient_email", "sent_date"], "left")
+                       .where(F.col("recent") != F.coalesce("_old", F.array().cast("array<double>"))).drop("_old"))
+            changed.write.mode("overwrite").parquet(f"{states}/{place}")
+            changed = spark.read.schema("recipient_email string, sent_date date").parquet(f"{states}/{place}")
+            # Days decided along with the day before have started from the new state already.
+            along = days.where(_block() == _block(1))
+            # The longer a change goes on, the more days are decided again in one round.
+            turn += 1
+            on = changed.join(along, ["recipient_email", "sent_date"], "left_anti").select(
+                "recipient_email", F.explode(F.sequence("sent_date", F.date_add("sent_date", 2**turn - 1))).alias("sent_date"))
+            days = materialize(mail.select("recipient_email", "sent_date")
+                               .join(on, ["recipient_email", "sent_date"], "left_semi").distinct())
 
     _run(read_stream(spark, source, "email_log", files_per_batch)
          .where((F.col("trigger_type") == "Manual") & F.col("sent_at").isNotNull())
          .writeStream.foreachBatch(per_batch), f"{state_dir}/landed-checkpoint")
-    out = _read_epochs(spark, admissions, f"{_DECISION}, epoch int")
-    latest = out.groupBy("log_id").agg(F.max(F.struct("epoch", "admitted", "recipient_email", "sent_at")).alias("d"))
-    return latest.select("log_id", "d.recipient_email", "d.sent_at", "d.admitted")
+    out = _read_epochs(spark, admissions, f"{decided_schema}, epoch int, round int")
+    return _newest(out, ["log_id"], "recipient_email", "sent_at", "admitted")
 
 
 def stream_rate_limit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -299,19 +339,25 @@ def scoring_stream(spark: SparkSession, tables_dir: str, source: str, model_stat
     """Score newly arriving students with the saved stage model (never refitted).
 
     Each micro-batch of students is joined with the other tables as they
-    stand, routed and scored exactly as the batch refresh scores them, and
-    written per epoch; the result keeps each student's newest score. Without a
-    saved model the stream writes nothing.
+    stand, routed and scored exactly as the batch refresh scores them, written per epoch and
+    merged into the prediction store of ``model_state_dir``, where all other students keep
+    their rows. A batch that the store already holds is neither scored nor merged again. The
+    result keeps each student's newest score. Without a saved model the stream writes nothing.
     """
-    from cohortlens.plans.risk_refresh import OUTPUT_COLUMNS, load_stage_model, score_students
+    from cohortlens.plans.risk_refresh import (OUTPUT_COLUMNS, load_stage_model, score_students, seed_store,
+                                               store_scores)
     model = load_stage_model(spark, model_state_dir)
     schema = ("student_id bigint, stage int, risk_score decimal(5,2), risk_label string, confidence double, "
               "key_risk_factors array<string>, model string, predicted_at timestamp")
     if model is None:
         return spark.createDataFrame([], schema)
     t = Tables(spark, tables_dir)
+    store_dir = f"{model_state_dir.rstrip('/')}/prediction_store"
+    seed_store(spark, t, store_dir)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        if store.applied_batches(spark, store_dir).get(state_dir, -1) >= epoch_id:
+            return
         students = batch.dropDuplicates(["student_id"])
         ids = students.select("student_id")
         ms = t.student_milestone.join(ids, "student_id", "left_semi")
@@ -320,7 +366,9 @@ def scoring_stream(spark: SparkSession, tables_dir: str, source: str, model_stat
         outs = t.graduation_outcome.join(ids, "student_id", "left_semi")
         rows = views.stage_input_rows(students, ms, ppm, pubs, outs, as_of)
         scored = score_students(rows, model, dt.datetime.now(dt.timezone.utc))
-        scored.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/scored/epoch={epoch_id}")
+        folder = f"{state_dir}/scored/epoch={epoch_id}"
+        scored.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(folder)
+        store_scores(spark.read.parquet(folder), store_dir, batch=(state_dir, epoch_id))
 
     _run(read_stream(spark, source, "student", files_per_batch).writeStream.foreachBatch(per_batch),
          f"{state_dir}/checkpoint")

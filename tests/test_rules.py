@@ -64,7 +64,7 @@ def test_stage3_mentions_seminar(spark):
 
 def test_rate_limit_worked_case():
     times = [0, 1, 2, 3, 4, 299, 300]
-    assert admit(times, list(range(7))) == [True, True, True, True, True, False, True]
+    assert admit(times) == [True, True, True, True, True, False, True]
 
 
 def test_metrics_worked_case(spark):

@@ -102,6 +102,33 @@ def test_rate_limit_of_a_mailbox_that_never_rests(spark):
             == sorted((r.log_id, r.admitted) for r in jobs.rate_limit_batch(log).collect()))
 
 
+def test_rate_limit_reads_no_mail_before_the_saved_state(spark):
+    # Made-up mail around midnight: the state carried over the night decides, though old mail is gone.
+    midnight = 1_700_006_400
+    def mail(folder, first, seconds):
+        rows = [(first + i, "a@example.org", "Manual", midnight + s) for i, s in enumerate(seconds)]
+        log = spark.createDataFrame(rows, "log_id long, recipient_email string, trigger_type string, s long")
+        (spark.createDataFrame([], SCHEMAS["email_log"])
+         .unionByName(log.withColumn("sent_at", F.timestamp_seconds("s")).drop("s"), allowMissingColumns=True)
+         .coalesce(1).write.mode("append").parquet(folder))
+
+    src, state = tempfile.mkdtemp(prefix="mail-src-") + "/email_log", tempfile.mkdtemp(prefix="stream-state-")
+    mail(src, 1, [-90_000, -200, -150, -100, -50, -10])
+    jobs.rate_limit_stream(spark, src, state)
+    carried = spark.read.parquet(f"{state}/carried").where("size(recent) = 5").collect()
+    assert [r.recent for r in carried] == [[midnight + s + 0.0 for s in (-200, -150, -100, -50, -10)]]
+    mail(src, 10, [50, 120])
+    out = {r.log_id: r.admitted for r in jobs.rate_limit_stream(spark, src, state).collect()}
+    assert out == {i: True for i in range(1, 7)} | {10: False, 11: True}
+    decided = spark.read.parquet(f"{state}/admissions").where("epoch = 1")
+    assert {r.log_id for r in decided.collect()} == {10, 11}
+    # A late message takes the place of one after midnight.
+    mail(src, 20, [-160])
+    out = {r.log_id: r.admitted for r in jobs.rate_limit_stream(spark, src, state).collect()}
+    log = spark.read.parquet(src)
+    assert out == {r.log_id: r.admitted for r in jobs.rate_limit_batch(log).collect()}
+
+
 def test_stream_resumes_from_checkpoint(spark):
     folder = data_dir("sf0.01")
     log = Tables(spark, folder).email_log
@@ -158,6 +185,24 @@ def test_scoring_stream_equals_batch_scoring(spark):
     assert normalise([r.asDict() for r in streamed.collect()], cols) == \
         normalise([r.asDict() for r in batch.collect()], cols)
 
+    # The store has the new scores, and a batch that comes again changes nothing.
+    shelf = f"{state}/prediction_store"
+    current = store.current_snapshot(spark, shelf)
+    stored = {r.student_id: r for r in spark.read.parquet(current).collect()}
+    scores = {r.student_id: r for r in streamed.collect()}
+    assert all((stored[i].risk_score, stored[i].predicted_at) == (r.risk_score, r.predicted_at) for i, r in scores.items())
+    assert store.applied_batches(spark, shelf) == {f"{state}/stream": 2}
+    again = streamed.limit(1).withColumn("risk_score", F.lit(1).cast("decimal(5,2)"))
+    risk_refresh.store_scores(again, shelf, batch=(f"{state}/stream", 2))
+    assert store.current_snapshot(spark, shelf) == current
+
+    # After a restart only a new student is scored; all others keep their rows.
+    extra = t.student.limit(1).withColumn("student_id", F.lit(10**9).cast("long"))
+    extra.coalesce(1).write.mode("append").parquet(src)
+    jobs.scoring_stream(spark, folder, src, state, f"{state}/stream", files_per_batch=1)
+    later = {r.student_id: r for r in spark.read.parquet(store.current_snapshot(spark, shelf)).collect()}
+    assert {i: r for i, r in later.items() if i != 10**9} == stored and 10**9 in later
+
 
 def test_drift_check_lifecycle(spark):
     from cohortlens.plans import monitoring
