@@ -256,12 +256,11 @@ def stage_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
 
 
 def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFrame,
-                        outcomes: DataFrame) -> DataFrame:
-    """Flat clustering export: profile, three done-milestone delays, standing, outcome labels.
+                        outcomes: DataFrame, examiner_reports: DataFrame) -> DataFrame:
+    """Flat clustering export: profile, three done-milestone delays, standing, examiner mean, outcome labels.
 
     Milestones are pivoted once (not joined three times); a delay stays null
-    until the milestone is done. The examiner mean is null: the records here
-    carry no examiner reports.
+    until the milestone is done, and the examiner mean until a report is in.
     """
     def done_delay(mid: int) -> Column:
         return F.min(F.when(F.col("milestone_id") == mid,
@@ -273,7 +272,7 @@ def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFram
     standing = derive.ppm_standing(ppm)
     outcome = first_outcomes(outcomes, "final_status", "is_delayed")
     return (student.join(delays, "student_id", "left").join(standing, "student_id", "left")
-            .join(outcome, "student_id", "left")
+            .join(outcome, "student_id", "left").join(derive.examiner_scores(examiner_reports), "student_id", "left")
             .select("student_id", "degree_type", "study_method", "gender", "country_id",
                     "discipline_id", "funding_id", "entry_gpa", "weekly_work_hours",
                     "family_support", "is_cross_discipline", "in_research_group",
@@ -282,5 +281,4 @@ def clustering_features(student: DataFrame, milestones: DataFrame, ppm: DataFram
                     F.coalesce("us_count", F.lit(0)).alias("ppm_us_count"),
                     F.coalesce("total_reviews", F.lit(0)).alias("ppm_total"),
                     F.col("standing").alias("ppm_status"),
-                    F.lit(None).cast("double").alias("examiner_score_avg"),
-                    "final_status", "is_delayed"))
+                    "examiner_score_avg", "final_status", "is_delayed"))

@@ -68,7 +68,7 @@ def stage_features(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 def clustering_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return views.clustering_features(t.student, t.student_milestone, t.ppm_record, t.graduation_outcome)
+    return views.clustering_features(t.student, t.student_milestone, t.ppm_record, t.graduation_outcome, t.examiner_report)
 
 
 # ------------------------------------------------------------------ cohorts

@@ -44,10 +44,27 @@ def test_csv_export_is_in_name_order(spark):
 
 @pytest.mark.parametrize("statement", [
     "SELECT java_method('java.lang.System', 'lineSeparator')", "SELECT * FROM parquet.`/tmp/x`", "SELECT 1; SELECT 2",
-    "DROP TABLE student", "select `reflect`('java.util.UUID', 'randomUUID')", "/* x */ INSERT INTO student SELECT 1"])
-def test_unsafe_statements_are_refused(statement):
+    "DROP TABLE student", "select `reflect`('java.util.UUID', 'randomUUID')", "/* x */ INSERT INTO student SELECT 1",
+    "SELECT 1 AS `it's`, java_method('java.lang.System', 'lineSeparator') AS `it's`", "SELECT * FROM text.`README.md`",
+    "SELECT (SELECT max(value) FROM text.`README.md`) FROM student", "SELECT * FROM IDENTIFIER('text.`README.md`')",
+    "WITH `text, README.md` AS (SELECT 1) SELECT * FROM text.`README.md`", "SELECT * FROM other", "SET x = 1", "",
+    "SELECT transform(student_name) USING 'cat' FROM student", "WITH t AS (SELECT try_reflect('a', 'b')) SELECT * FROM t",
+    "SELECT filter(array(1), x -> java_method('a', 'b') IS NULL)", "SELECT * FROM range(10)"])
+def test_unsafe_statements_are_refused(spark, statement):
     with pytest.raises(ValueError):
-        check_select(statement)
+        check_select(spark, statement)
+
+
+@pytest.mark.parametrize("statement", [
+    "SELECT supervisor_id AS load FROM supervisor", "SELECT 'drop table x' AS `set`", "select * from Student s where exists "
+    "(select 1 from program p where p.program_id = s.program_id) order by 1 limit 3;",
+    "WITH T AS (SELECT degree_type, count(*) AS n FROM student GROUP BY ALL HAVING n > 1) SELECT *, rank() OVER w FROM t "
+    "WINDOW w AS (ORDER BY n)", "SELECT explode(array(1, 2)) UNION ALL SELECT coalesce(null, 1)",
+    "SELECT a.x[0], b FROM (VALUES (array(1), 2)) AS a(x, b)", "SELECT transform(array(1), x -> x + 1), interval 1 day",
+    "SELECT s.student_id, e FROM student s LATERAL VIEW explode(array(1, 2)) v AS e",
+    "SELECT CASE WHEN student_name LIKE 'A%' THEN 1 ELSE 2 END, CAST(entry_gpa AS string), date '2026-01-01' FROM student"])
+def test_select_statements_pass(spark, statement):
+    assert check_select(spark, statement) == statement
 
 
 def test_select_may_hold_a_semicolon(spark):

@@ -87,3 +87,16 @@ def test_neighbours_across_blocks_match_brute_force(spark):
         d = np.linalg.norm(pts - p, axis=1)
         d[i] = np.inf
         assert got[i] == sorted(range(len(pts)), key=lambda j: (d[j], j))[:4]
+
+
+def test_cleaning_drops_the_rows_that_disagree(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, float(i % 3 == 0), Vectors.dense(rng.normal(size=2) + (i % 3 == 0))) for i in range(150)]
+    over = sampling.smote(spark.createDataFrame(rows, ["record_id", "label", "features"]).repartition(4), "label")
+    points = [(r.label, r.features.toArray()) for r in over.collect()]
+    apart = np.array([[np.linalg.norm(a - b) for _, b in points] for _, a in points])
+    np.fill_diagonal(apart, np.inf)
+    stay = [(label, tuple(x)) for (label, x), d in zip(points, apart) if all(points[j][0] == label for j in np.argsort(d)[:3])]
+    left = sampling.edited_nearest_neighbours(over, "label")
+    assert left.columns == over.columns and 0 < len(stay) < len(points)
+    assert sorted((r.label, tuple(r.features.toArray())) for r in left.collect()) == sorted(stay)
