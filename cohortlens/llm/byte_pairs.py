@@ -12,7 +12,6 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from cohortlens.llm.words import slices
+from cohortlens.llm.words import ids_of_words, slices
 from cohortlens.sources.tables import read_table
 
 #: How texts are cut into words, which no token crosses.
@@ -128,18 +127,8 @@ class BytePairs:
         import regex
 
         cut = regex.compile(PATTERN)
-        words = [cut.findall(text) for text in texts]
-        if not any(words):
-            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        column = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-        found = self.encode_words(column.dictionary.to_pylist())
-        ids, size = np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        word = column.indices.to_numpy()
-        begin, length = (np.cumsum(size) - size)[word], size[word]
-        stop = np.concatenate([[0], np.cumsum(length)])
-        taken = ids[np.arange(stop[-1]) + np.repeat(begin - stop[:-1], length)]
-        last = np.cumsum([0, *map(len, words)])
-        return pa.ListArray.from_arrays(pa.array(stop[last].astype(np.int32)), pa.array(taken))
+        ids, begin = ids_of_words([cut.findall(text) for text in texts], self.encode_words, pa.string())
+        return pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; none for an empty or null list."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from cohortlens.llm.words import slices
+from cohortlens.llm.words import ids_of_words, slices
 from cohortlens.sources.tables import read_table
 
 SPACE = "▁"
-#: Encoded words that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+#: Encoded words that a worker remembers.
+REMEMBERED = 500_000
 
 
 @dataclass
@@ -38,7 +39,7 @@ class PieceVocabulary:
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
-    known: dict[str, list[int]] = field(default_factory=dict, repr=False)
+    known: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         import ahocorasick
@@ -47,8 +48,14 @@ class PieceVocabulary:
         for piece, (id_, score) in self.pieces.items():
             self.automaton.add_word(piece, (len(piece), score, id_))
         self.automaton.make_automaton()
-        self.names = {id_: piece for piece, (id_, _) in self.pieces.items()}
-        self.bytes = {id_: byte for byte, id_ in enumerate(self.byte_ids)}
+        # The bytes of all pieces one after the other, with the place and size of each id's.
+        shown = {id_: piece.replace(SPACE, " ").encode() for piece, (id_, _) in self.pieces.items()}
+        shown |= {id_: bytes([byte]) for byte, id_ in enumerate(self.byte_ids)}
+        self.flat = np.frombuffer(b"".join(shown.values()), np.uint8)
+        self.places, self.sizes = np.zeros((2, max(shown, default=0) + 1), np.int64)
+        self.sizes[list(shown)] = list(map(len, shown.values()))
+        self.places[list(shown)] = np.cumsum([0, *map(len, shown.values())])[:-1]
+        self.single = {piece for piece in self.pieces if len(piece) == 1}
         # A byte piece for a whole character costs more than any piece.
         self.byte_score = min((score for _, score in self.pieces.values()), default=0.0) - 10
         own_line = not any("\n" in piece for piece in self.pieces)
@@ -75,18 +82,19 @@ class PieceVocabulary:
         """Ids of the pieces with the highest total score; of equal ones, the longer last piece."""
         best = [0.0] + [-math.inf] * len(text)
         back: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)
-        done = 0
+        # Bytes only matter for characters that are no piece of their own.
+        done = len(text) if self.single.issuperset(text) else 0
         for end, (length, score, id_) in self.automaton.iter(text):
-            for at in range(done + 1, end + 1):  # characters at which no piece ended
-                self._relax_bytes(text, best, back, at)
-            if done < end + 1:
-                done = end + 1
+            while done <= end:
+                done += 1
                 self._relax_bytes(text, best, back, done)
-            total = best[end + 1 - length] + score
-            if total > best[end + 1]:
-                best[end + 1], back[end + 1] = total, (end + 1 - length, id_)
-        for at in range(done + 1, len(text) + 1):
-            self._relax_bytes(text, best, back, at)
+            end += 1
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], back[end] = total, (end - length, id_)
+        while done < len(text):
+            done += 1
+            self._relax_bytes(text, best, back, done)
         out, at = [], len(text)
         while at:
             begin, id_ = back[at]
@@ -99,34 +107,38 @@ class PieceVocabulary:
         if total > best[at]:
             best[at], back[at] = total, (at - 1, -1)
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text's pieces; an empty text has none."""
-        out: list[int] = []
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else ():
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, as 32-bit integers."""
+        out = []
+        for part in parts:
             ids = self.known.get(part)
             if ids is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                ids = self.best_path(part)
-                if len(part) < 64:
+                ids = array("i", self.best_path(part)).tobytes()
+                if len(part) < 64 and len(self.known) < REMEMBERED:
                     self.known[part] = ids
-            out += ids
+            out.append(ids)
         return out
 
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts' pieces, and where those of each begin; an empty text has none."""
+        parts = [self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        return ids_of_words(parts, self.encode_parts, pa.string())
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of one text's pieces."""
+        return self.encode_all([text])[0].tolist()
+
+    def decode_all(self, ids: np.ndarray, begin: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts that :meth:`encode_all` made the ids of; a U+2581 in them comes back as a space."""
+        size = self.sizes[ids]
+        stop = np.concatenate([[0], np.cumsum(size)])
+        flat = self.flat[np.arange(stop[-1]) + np.repeat(self.places[ids] - stop[:-1], size)].tobytes()
+        ends = stop[begin].tolist()
+        return [flat[a + 1 : b] for a, b in zip(ends, ends[1:])]
+
     def decode(self, ids: list[int]) -> str:
-        """The text that :meth:`encode` made the ids of; a U+2581 in it comes back as a space."""
-        names, parts, held = self.names, [], bytearray()
-        for id_ in ids:
-            if (piece := names.get(id_)) is None:
-                held.append(self.bytes[id_])
-                continue
-            if held:
-                parts.append(held.decode())
-                held = bytearray()
-            parts.append(piece)
-        if held:
-            parts.append(held.decode())
-        return "".join(parts).replace(SPACE, " ")[1:]
+        """The text of one list of ids."""
+        return self.decode_all(np.array(ids, np.int64), np.array([0, len(ids)]))[0].decode()
 
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -141,10 +153,9 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [np.array(pieces.encode(text), np.int32) for text in texts]
-                same = [pieces.decode(i.tolist()) == text.replace(SPACE, " ") for i, text in zip(ids, texts)]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+                ids, begin = pieces.encode_all(texts)
+                same = [back == text.replace(SPACE, " ").encode() for back, text in zip(pieces.decode_all(ids, begin), texts)]
+                lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(same, pa.bool_())],
                                                  names=[*part.schema.names, "piece_ids", "restored"])
 

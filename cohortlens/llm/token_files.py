@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.words import hash_spans, slices, text_buffer, word_spans
+from cohortlens.llm.words import ids_of_words, slices, text_buffer
 from cohortlens.session import run_folder
 from cohortlens.sources.tables import read_table
 
@@ -28,7 +29,7 @@ SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 20, 2 << 20, 512
 END_ID = 1
 REMEMBERED = 200_000
 #: Encoded words that a worker keeps from task to task, by tokenizer definition.
-_known: dict[int, dict[int, bytes]] = {}
+_known: dict[int, dict[bytes, bytes]] = {}
 
 
 def _narrow(planes: int) -> type:
@@ -123,35 +124,29 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, known: dict |
     """Token ids of a text column and their number for each text, ``end_id`` after each text.
 
     For tokenizers that drop white space and ignore case: each distinct word is then encoded
-    once, and ``known`` (word hash to ids) keeps up to REMEMBERED of them for later calls. Texts
+    once, and ``known`` (word to ids) keeps up to REMEMBERED of them for later calls. Texts
     that may hold a special token are encoded as they are.
     """
     known = {} if known is None else known
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        found = [known.get(word) for word in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for k in range(0, len(new), 1 << 12):
+            some = new[k : k + (1 << 12)]
+            encoded = [e.ids for e in tokenizer.encode_batch_fast([words[i].decode() for i in some], add_special_tokens=False)]
+            ids, end = array("I", chain.from_iterable(encoded)).tobytes(), 0
+            for i, own in zip(some, encoded):
+                begin, end = end, end + 4 * len(own)
+                found[i] = ids[begin:end]
+                if len(known) < REMEMBERED:
+                    known[words[i]] = found[i]
+        return found
+
     data, at = text_buffer(texts)
-    starts, ends, first = word_spans(data, at)
-    hashes, index, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    raw, hashes = data.tobytes(), hashes.tolist()
-    found = [known.get(h) for h in hashes]
-    new = [i for i, ids in enumerate(found) if ids is None]
-    for k in range(0, len(new), 1 << 12):
-        some = new[k : k + (1 << 12)]
-        shown = [raw[starts[i] : ends[i]].decode() for i in index[some]]
-        for i, encoded in zip(some, tokenizer.encode_batch_fast(shown, add_special_tokens=False)):
-            found[i] = array("I", encoded.ids).tobytes()
-            if len(known) < REMEMBERED:
-                known[hashes[i]] = found[i]
-    ids = np.frombuffer(b"".join(found), np.uint32)
-    length = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    begin = np.cumsum(length) - length
-    # The end of a text is one more word, with end_id as its only token.
-    ids = np.append(ids, np.uint32(end_id))
-    begin, length = np.append(begin, len(ids) - 1), np.append(length, 1)
-    word = np.insert(word, first[1:], len(begin) - 1)
-    size = length[word]
-    stop = np.cumsum(size)
-    tokens = ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin[word] - stop + size, size)]
-    last = first[1:] + np.arange(len(texts))
-    counts = np.diff(np.concatenate([[0], stop[last]])).astype(np.int64)
+    raw, at = data.tobytes(), at.tolist()
+    tokens, begin = ids_of_words([raw[a:b].lower().split() for a, b in zip(at, at[1:])], encode, pa.binary())
+    tokens, counts = np.insert(tokens.view(np.uint32), begin[1:], np.uint32(end_id)), np.diff(begin) + 1
     if b"<|" in raw:
         parts = np.split(tokens, np.cumsum(counts)[:-1])
         for i in range(len(texts)):

@@ -8,7 +8,8 @@ different words share one with a chance of about 2**-60.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,21 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), first
 
 
+def ids_of_words(words: list[list], encode: Callable[[list], list[bytes]], kind: pa.DataType) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of texts given as lists of words, and where each text's ids begin (one more entry ends the last).
+
+    ``encode`` gets each distinct word once and returns its ids as bytes of 32-bit integers.
+    """
+    column = pa.array(chain.from_iterable(words), kind).dictionary_encode()
+    found = encode(column.dictionary.to_pylist())
+    ids, size = np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+    word = column.indices.to_numpy()
+    begin, length = (np.cumsum(size) - size)[word], size[word]
+    stop = np.concatenate([[0], np.cumsum(length)])
+    taken = ids[np.arange(stop[-1]) + np.repeat(begin - stop[:-1], length)]
+    return taken, stop[np.cumsum([0, *map(len, words)])]
+
+
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of each text, sorted, and where each text's set begins.
 
