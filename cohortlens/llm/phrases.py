@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count(words: int, frequent):
-    """Phrases of so many words in each batch of passages, with their number."""
+    """Phrases of so many words in each batch of passages, each after its language and a line end, with their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "passage"):
@@ -134,10 +135,13 @@ def _count(words: int, frequent):
                 total = np.zeros(len(index), np.int64)
                 np.add.at(total, group, part.column("times").to_numpy()[owner[begin]])
                 raw, shown = data.tobytes(), begin[index]
-                phrases = [raw[a:b] for a, b in zip(starts[shown].tolist(), ends[shown + words - 1].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("lang").take(pa.array(owner[shown])), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(total)], names=["lang", "phrase", "f"])
+                langs = [f"{lang}\n".encode() for lang in part.column("lang").to_pylist()]
+                phrases = pa.array([langs[i] + raw[a:b] for i, a, b in zip(
+                    owner[shown].tolist(), starts[shown].tolist(), ends[shown + words - 1].tolist())], pa.binary())
+                # Neighbours in alphabetical order share their beginnings, which compresses well.
+                order = pc.sort_indices(phrases)
+                yield pa.RecordBatch.from_arrays([phrases.take(order).cast(pa.string()), pa.array(total).take(order)],
+                                                 names=["phrase", "f"])
 
     return run
 
@@ -176,8 +180,11 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     dictionary = spark.read.parquet(folder)
     found, frequent, totals = None, None, None
     for words in range(1, MOST_WORDS + 1):
-        counts = (dictionary.mapInArrow(_count(words, frequent), "lang string, phrase string, f bigint")
-                  .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+        phrase = F.substring_index("phrase", "\n", -1)
+        counts = (dictionary.mapInArrow(_count(words, frequent), "phrase string, f bigint")
+                  .groupBy("phrase").agg(F.sum("f").alias("f"))
+                  .select(F.expr("substring(phrase, 1, length(phrase) - length(substring_index(phrase, '\n', -1)) - 1)").alias("lang"),
+                          phrase.alias("phrase"), "f"))
         if words == 1:
             counts = materialize(counts)
             totals = materialize(counts.groupBy("lang").agg(F.sum("f").alias("n")))
