@@ -10,8 +10,8 @@ where their p-values are evaluated.
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,43 +105,47 @@ def chi2_survival(x: float, dof: int) -> float:
 
 
 def ks_two_sample_p(d: float, n1: int, n2: int) -> float:
-    """Two-sided p-value of the two-sample KS statistic.
+    """Exact two-sided p-value of the two-sample KS statistic ``d``.
 
-    Exact for samples up to 10 000 by counting lattice paths that stay inside
-    the band (integer arithmetic, no overflow); otherwise the asymptotic
-    Kolmogorov distribution with the effective sample size.
+    If both samples come from one distribution, every way to place the smaller sample's
+    items in the gaps between the larger one's is equally likely. The statistic stays below
+    ``d`` if the number of items placed so far keeps within bounds, which change at no more
+    than two gaps per item. The work thus depends on the smaller sample only. What leaves the
+    bounds is added up, not taken from 1, so tiny p-values keep their precision.
     """
-    if n1 == 0 or n2 == 0:
+    few, many = sorted((n1, n2))
+    if few == 0 or round(d * few * many) <= 0:
         return 1.0
-    if max(n1, n2) <= 10_000:
-        g = math.gcd(n1, n2)
-        a, b = n2 // g, n1 // g
-        lcm = n1 * n2 // g
-        h = round(d * lcm)
-        if h <= 0:
-            return 1.0
-        def band(i: int) -> tuple[int, int]:
-            # j with |i a - j b| < h, i.e. (i a - h) / b < j < (i a + h) / b
-            lo = max(0, (i * a - h) // b + 1)
-            hi = min(n2, -((-(i * a + h)) // b) - 1)
-            return lo, hi
-
-        lo, hi = band(0)
-        row = [0] * (n2 + 1)
-        for j in range(lo, hi + 1):
-            row[j] = 1
-        for i in range(1, n1 + 1):
-            lo, hi = band(i)
-            new = [0] * (n2 + 1)
-            if lo <= hi:
-                new[lo:hi + 1] = accumulate(row[lo:hi + 1])
-            row = new
-        total = math.comb(n1 + n2, n1)
-        return max(0.0, min(1.0, (total - row[n2]) / total))
-    en = n1 * n2 / (n1 + n2)
-    lam = (math.sqrt(en) + 0.12 + 0.11 / math.sqrt(en)) * d
-    s = sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101))
-    return max(0.0, min(1.0, 2 * s))
+    band = round(d * few * many)
+    bounds: dict[int, tuple[int, int]] = {}  # number of gaps passed -> fewest and most items placed by then
+    for item in range(1, few + 1):
+        early = max(0, (item * many - band) // few + 1)
+        late = min(many, -(-(band + (item - 1) * many) // few) - 1) + 1
+        least, most = bounds.get(early, (0, few))
+        bounds[early] = (least, min(most, item - 1))
+        least, most = bounds.get(late, (0, few))
+        bounds[late] = (max(least, item), most)
+
+    # items a gap are geometric with this chance of one more, given that all gaps hold ``few``
+    more = few / (few + many + 1)
+    items = np.arange(1, few + 1)
+
+    def placed_in(gaps: int) -> np.ndarray:
+        """Probability of 0, 1, ... ``few`` items in that many gaps (negative binomial)."""
+        if gaps == 0:
+            return np.eye(1, few + 1)[0]
+        steps = np.log((gaps - 1 + items) / items) + math.log(more)
+        return np.exp(np.concatenate([[0.0], np.cumsum(steps)]) + gaps * math.log1p(-more))
+
+    state, passed, left = placed_in(0), 0, 0.0
+    for gaps, (least, most) in sorted(bounds.items()):
+        state = np.convolve(state, placed_in(gaps - passed))[:few + 1]
+        passed = gaps
+        outside = state.copy()
+        outside[least:most + 1] = 0.0
+        left += float(outside @ placed_in(many + 1 - gaps)[::-1])
+        state -= outside
+    return min(1.0, left / float(placed_in(many + 1)[few]))
 
 
 def feature_drift_rows(stats: list[dict]) -> list[tuple]:

@@ -1,6 +1,10 @@
 """Rules for accounts, partial updates, searches, exports and ad-hoc statements, on made-up rows."""
 
+from fractions import Fraction
+from math import comb
+
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.functions.text import substring_join
 from cohortlens.operators import changes, drift
@@ -37,6 +41,43 @@ def test_small_p_values_are_kept():
     assert 0 < drift.ks_two_sample_p(0.9, 200, 200) < 1e-17
 
 
+def share_of_orders_as_far_apart(d, n1, n2):
+    """The exact p-value as a fraction: counts the orders of both samples that never reach ``d``."""
+    reached = round(d * n1 * n2)
+    ways = {0: 1}
+    for i in range(n1 + 1):
+        row, so_far = {}, 0
+        for j in range(n2 + 1):
+            so_far = (so_far + ways.get(j, 0)) if abs(i * n2 - j * n1) < reached else 0
+            row[j] = so_far
+        ways = row
+    orders = comb(n1 + n2, n1)
+    return float(Fraction(orders - ways[n2], orders))
+
+
+@pytest.mark.parametrize("n1, n2, d", [(5, 5, 0.4), (7, 12, 0.5), (40, 25, 0.3), (60, 900, 0.2), (100, 400, 0.08),
+                                       (30, 1000, 0.6), (150, 150, 0.5), (1, 9, 1.0), (12, 8, 1.0)])
+def test_p_value_equals_counting_all_orders(n1, n2, d):
+    d = round(d * n1 * n2) / (n1 * n2)
+    want = share_of_orders_as_far_apart(d, n1, n2)
+    assert drift.ks_two_sample_p(d, n1, n2) == pytest.approx(want, rel=1e-9)
+    assert drift.ks_two_sample_p(d, n2, n1) == pytest.approx(want, rel=1e-9)
+
+
+def test_p_value_settles_as_one_sample_grows():
+    """No jump at any size: with 200 against ever more rows the value approaches its limit."""
+    values = [drift.ks_two_sample_p(0.14, 200, n) for n in (9_999, 10_001, 1_000_000, 1_000_000_000)]
+    assert values[0] == pytest.approx(values[1], rel=0.01)
+    assert values[2] == pytest.approx(values[3], rel=0.01)
+
+
+def test_row_rules_report_each_broken_rule_once_and_ignore_nulls(spark):
+    rows = spark.createDataFrame([(1, 5.0, -1), (2, None, None), (3, 4.0, 0), (4, -0.1, 2)], "id int, gpa double, n int")
+    found = changes._violations(rows, "t", "id", {"gpa": ~F.col("gpa").between(0, 4), "n": F.col("n") < 0})
+    assert sorted((r.row_id, r.rule) for r in found.collect()) == [(1, "gpa"), (1, "n"), (4, "gpa")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_csv_export_is_in_name_order(spark):
     names = [r.name for r in analytics_csv_export(spark, data_dir("sf0.01")).collect()]
     assert len(names) > 100 and [n for n in names if n] == sorted((n for n in names if n), key=str.encode)
