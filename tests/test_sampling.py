@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cohortlens.ml import sampling
+from cohortlens.ml import neighbours, sampling
 
 
 def _rows(spark, n=257, pos=0.3, seed=1):
@@ -59,7 +59,7 @@ def test_exact_neighbours_match_brute_force(spark):
     df = spark.createDataFrame([(i, [float(x) for x in p], i % 2) for i, p in enumerate(pts)],
                                "qid long, x array<double>, nlabel long")
     ref = df.select(F.col("qid").alias("nid"), "x", "nlabel")
-    got = {r.qid: r.nbr_ids for r in sampling.nearest_neighbours(df, ref, 5).collect()}
+    got = {r.qid: r.nbr_ids for r in neighbours.nearest_neighbours(df, ref, 5).collect()}
     for i, p in enumerate(pts):
         d = np.linalg.norm(pts - p, axis=1)
         d[i] = np.inf
@@ -82,7 +82,7 @@ def test_neighbours_across_blocks_match_brute_force(spark):
     df = spark.createDataFrame([(i, [float(x) for x in p], i % 2) for i, p in enumerate(pts)],
                                "qid long, x array<double>, nlabel long")
     ref = df.select(F.col("qid").alias("nid"), "x", "nlabel")
-    got = {r.qid: r.nbr_ids for r in sampling.nearest_neighbours(df, ref, 4, block_rows=9).collect()}
+    got = {r.qid: r.nbr_ids for r in neighbours.nearest_neighbours(df, ref, 4, block_rows=9).collect()}
     for i, p in enumerate(pts):
         d = np.linalg.norm(pts - p, axis=1)
         d[i] = np.inf
@@ -100,3 +100,42 @@ def test_cleaning_drops_the_rows_that_disagree(spark):
     left = sampling.edited_nearest_neighbours(over, "label")
     assert left.columns == over.columns and 0 < len(stay) < len(points)
     assert sorted((r.label, tuple(r.features.toArray())) for r in left.collect()) == sorted(stay)
+
+
+def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
+    """Also for points that many rows share, for queries outside the reference and for a far-off one."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 10)
+    rng = np.random.default_rng(8)
+    pts = np.vstack([rng.normal(size=(60, 5)) + 8 * rng.integers(0, 4, size=5) for _ in range(5)]
+                    + [np.ones((150, 5)), np.round(rng.normal(size=(60, 5))), np.full((1, 5), 1e3)])
+    rows = spark.createDataFrame([(i, p.tolist(), i % 3) for i, p in enumerate(pts)], "qid long, x array<double>, nlabel long")
+    known = [i for i in range(len(pts)) if i % 4]
+    ref = rows.where("qid % 4 > 0").select(F.col("qid").alias("nid"), "x", "nlabel")
+    got = {r.qid: r for r in neighbours.nearest_neighbours(rows, ref, 6, block_rows=20).collect()}
+    assert len(got) == len(pts)
+    for i, p in enumerate(pts):
+        d = np.round(((pts - p) ** 2).sum(1), 9)
+        want = sorted((j for j in known if j != i), key=lambda j: (d[j], j))[:6]
+        assert got[i].nbr_ids == want and got[i].nbr_labels == [j % 3 for j in want]
+
+
+def test_neighbours_of_small_and_empty_references(spark):
+    rows = spark.createDataFrame([(1, [0.0], 0), (2, [1.0], 1)], "qid long, x array<double>, nlabel long")
+    ref = rows.select(F.col("qid").alias("nid"), "x", "nlabel")
+    assert {r.qid: r.nbr_ids for r in neighbours.nearest_neighbours(rows, ref, 3).collect()} == {1: [2], 2: [1]}
+    assert {r.qid: r.nbr_ids for r in neighbours.nearest_neighbours(rows, ref.limit(0), 3).collect()} == {1: [], 2: []}
+
+
+def test_most_cells_are_out_of_reach(spark):
+    """With points in groups, a query searches few cells, and never misses one with a neighbour."""
+    rng = np.random.default_rng(9)
+    pts = np.vstack([rng.normal(size=(400, 4)) + rng.uniform(0, 60, size=4) for _ in range(20)])
+    ref = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(pts)], "nid long, x array<double>, nlabel long")
+    placed, cells = neighbours.divide(ref, 6)
+    home = {r.nid: r.cell for r in placed.collect()}
+    queries = pts[::40]
+    apart = np.linalg.norm(queries[:, None] - pts, axis=2)
+    nearest = np.argsort(apart, axis=1)[:, :6]
+    reach = cells.in_reach(queries, np.take_along_axis(apart, nearest, 1)[:, -1])
+    assert all(row[home[j]] for row, near in zip(reach, nearest) for j in near)
+    assert len(cells.sizes) > 25 and reach.mean() < 0.2
