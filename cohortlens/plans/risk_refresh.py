@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.ml import features as fe
 from cohortlens.operators import reports, risk, views
-from cohortlens.plans.training import fit_stage1_forest
+from cohortlens.plans.training import fit_stage1_forest, forest_test_metrics, with_holdout
 from cohortlens.session import run_folder
 from cohortlens.sources import store
 from cohortlens.sources.tables import Tables
@@ -43,23 +43,23 @@ def stage1_feature_exprs(vocab: dict[str, list[str]]) -> list[Column]:
 
 
 class StageModel:
-    """The stage-1 forest with the label encoders used to code student features."""
+    """The stage-1 forest with the label encoders used to code student features, and its test metrics."""
 
-    def __init__(self, forest: RandomForestClassificationModel, vocab: dict[str, list[str]]):
-        self.forest, self.vocab = forest, vocab
+    def __init__(self, forest: RandomForestClassificationModel, vocab: dict[str, list[str]], metrics: dict[str, float]):
+        self.forest, self.vocab, self.metrics = forest, vocab, metrics
 
     def save(self, folder: str) -> None:
         spark = SparkSession.getActiveSession()
         self.forest.save(f"{folder}/forest")
-        spark.createDataFrame([(json.dumps({"vocab": self.vocab, "features": fe.STAGE1_FEATURES}),)],
-                              "config string").coalesce(1).write.text(f"{folder}/encoders")
+        for name, content in (("encoders", {"vocab": self.vocab, "features": fe.STAGE1_FEATURES}), ("metrics", self.metrics)):
+            spark.createDataFrame([(json.dumps(content),)], "config string").coalesce(1).write.text(f"{folder}/{name}")
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "StageModel | None":
         if not store.path_exists(spark, f"{folder}/forest"):
             return None
-        cfg = json.loads(spark.read.text(f"{folder}/encoders").first()[0])
-        return StageModel(RandomForestClassificationModel.load(f"{folder}/forest"), cfg["vocab"])
+        cfg, metrics = (json.loads(spark.read.text(f"{folder}/{name}").first()[0]) for name in ("encoders", "metrics"))
+        return StageModel(RandomForestClassificationModel.load(f"{folder}/forest"), cfg["vocab"], metrics)
 
 
 def load_stage_model(spark: SparkSession, state_dir: str) -> StageModel | None:
@@ -69,11 +69,15 @@ def load_stage_model(spark: SparkSession, state_dir: str) -> StageModel | None:
 
 
 def train_stage_model(spark: SparkSession, training: DataFrame, rows: DataFrame, seed: int = 42) -> StageModel:
-    """Fit the forest on the training extract and the label vocabularies on the students."""
-    forest = fit_stage1_forest(fe.training_feature_map(training), seed)
+    """Fit the forest on four fifths of the training extract, test it on the rest, and fit the
+    label vocabularies on the students."""
+    parts = with_holdout(fe.training_feature_map(training), seed).persist()
+    forest = fit_stage1_forest(parts.where(F.col("part") == "train"), seed)
+    metrics = forest_test_metrics(forest, parts.where(F.col("part") == "test"))
+    parts.unpersist()
     f = views.stage_feature_exprs()
     categories = rows.select(*[f[c].alias(c) for c in ENCODED_COLUMNS])
-    return StageModel(forest, fe.fit_label_encoder(categories, ENCODED_COLUMNS))
+    return StageModel(forest, fe.fit_label_encoder(categories, ENCODED_COLUMNS), metrics)
 
 
 def score_students(rows: DataFrame, model: StageModel, predicted_at: dt.datetime) -> DataFrame:

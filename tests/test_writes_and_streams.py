@@ -204,6 +204,15 @@ def test_scoring_stream_equals_batch_scoring(spark):
     assert {i: r for i, r in later.items() if i != 10**9} == stored and 10**9 in later
 
 
+def test_stage_forest_tells_dropouts_on_unseen_rows(spark):
+    from cohortlens.plans import training
+    rows = training.with_holdout(training.stage1_training_rows(spark, data_dir("sf0.1"))).cache()
+    held = rows.where("part = 'test'")
+    assert abs(held.count() / rows.count() - 0.2) < 0.01
+    model = training.fit_stage1_forest(rows.where("part = 'train'"))
+    assert training.forest_test_metrics(model, held)["test_roc_auc"] >= 0.65
+
+
 def test_drift_check_lifecycle(spark):
     from cohortlens.plans import monitoring
     folder = data_dir("sf0.01")
@@ -234,7 +243,10 @@ def test_chat_screening_stream_equals_batch(spark):
 
 def test_staged_labels_agree_with_score_bands(spark):
     from cohortlens.plans import risk_refresh
-    out = risk_refresh.risk_refresh_staged(spark, data_dir("sf0.001"), state_dir=tempfile.mkdtemp(prefix="staged-"))
+    state = tempfile.mkdtemp(prefix="staged-")
+    out = risk_refresh.risk_refresh_staged(spark, data_dir("sf0.001"), state_dir=state)
+    saved = risk_refresh.load_stage_model(spark, state).metrics
+    assert set(saved) == {"test_accuracy", "test_roc_auc", "test_macro_f1"} and all(0 <= v <= 1 for v in saved.values())
     rows = out.collect()
     assert len(rows) == Tables(spark, data_dir("sf0.001")).student.count()
     assert len({r.predicted_at for r in rows}) == 1
