@@ -24,43 +24,47 @@ def category_text(col: Column) -> Column:
     return F.coalesce(col.cast("bigint").cast("string"), F.lit("missing"))
 
 
+def _plain(name: str) -> Column:
+    """Lower case without combining marks, so that an accent is never cut from its letter, and
+    with letters that the collation takes for two written as two."""
+    text = F.regexp_replace(F.lower(F.col(name)), r"\p{M}+", "")
+    for one, two in (("ß", "ss"), ("æ", "ae"), ("œ", "oe")):
+        text = F.replace(text, F.lit(one), F.lit(two))
+    return text
+
+
+def _pieces(text: Column, size: Column) -> Column:
+    """The distinct pieces of ``size`` characters."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
+
+
 def substring_join(rows: DataFrame, text_cols: list[str], terms: DataFrame, term_col: str,
-                   gram: int = 3, short_terms_bound: int = 100_000) -> DataFrame:
-    """Every (row, term) pair where the term occurs in one of ``text_cols``, ignoring case
-    and accents; all columns of both sides are kept.
-
-    Terms of at least ``gram`` characters find candidates by an equi-join of
-    their first ``gram``-gram with the grams of each text (compared as
-    accent- and case-insensitive collation keys), then are checked with the
-    folded substring test, so no text is compared with every term. Shorter
-    terms, of which there are few distinct values, are broadcast (after a
-    size check) and tested against every text.
+                   gram: int = 3, spread: int = 16) -> DataFrame:
+    """Every distinct (row, term) pair where the term occurs in one of ``text_cols``, ignoring
+    case and accents; all columns of both sides are kept.
+
+    An index lists the distinct texts under each of their pieces of ``gram`` characters. A term
+    is looked up by that piece of it which the fewest texts have, and by itself if it is
+    shorter; the folded substring test then decides. The texts of one piece are dealt over
+    ``spread`` groups, so a common piece doesn't end up in one task.
     """
-    folded = [F.collate(F.col(c), FOLDED) for c in text_cols]
-    hit = None
-    for c in folded:
-        test = F.coalesce(c.contains(F.collate(F.col(term_col), FOLDED)), F.lit(False))
-        hit = test if hit is None else (hit | test)
-    def plain(name: str) -> Column:
-        """Without combining marks, so that an accent is never cut from its letter."""
-        return F.regexp_replace(F.col(name), r"\p{M}+", "")
-
-    long_terms = terms.where(F.length(plain(term_col)) >= gram)
-    short_terms = terms.where((F.length(plain(term_col)) < gram) & (F.length(term_col) > 0))
-
-    def grams_of(name: str) -> Column:
-        text = plain(name)
-        grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1))),
-                            lambda i: F.lower(F.substring(text, i, F.lit(gram))))
-        return F.coalesce(grams, F.array().cast("array<string>"))
-
-    grams = rows.select("*", F.explode(F.array_distinct(F.flatten(F.array(*[
-        grams_of(c) for c in text_cols])))).alias("_g"))
-    keyed = long_terms.withColumn("_t", F.lower(F.substring(plain(term_col), 1, gram)))
-    cand = grams.join(keyed, F.collate(F.col("_g"), FOLDED) == F.collate(F.col("_t"), FOLDED)) \
-        .drop("_g", "_t")
-    long_hits = cand.where(hit).dropDuplicates()
-    if short_terms.limit(short_terms_bound + 1).count() > short_terms_bound:
-        raise ValueError(f"more than {short_terms_bound} distinct short search terms")
-    short_hits = rows.join(F.broadcast(short_terms), hit)
-    return long_hits.unionByName(short_hits)
+    texts = rows.select(F.explode(F.array(*text_cols)).alias("_text")).where("_text is not null").distinct()
+    wanted = (terms.select(F.col(term_col).alias("_term")).where(F.length("_term") > 0).distinct()
+              .withColumn("_size", F.least(F.length(_plain("_term")), F.lit(gram))))
+    sizes = [r[0] for r in wanted.select("_size").distinct().collect()]  # at most gram + 1 numbers
+
+    def by_piece(df: DataFrame, name: str, pieces: Column) -> DataFrame:
+        return df.select(name, F.explode(pieces).alias("_piece")).withColumn("_piece", F.collate("_piece", FOLDED))
+
+    none = F.array().cast("array<string>")
+    index = by_piece(texts, "_text", F.array_distinct(F.concat(none, *[_pieces(_plain("_text"), F.lit(n)) for n in sizes])))
+    common = index.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = (by_piece(wanted, "_term", _pieces(_plain("_term"), F.col("_size"))).join(common, "_piece")
+              .groupBy("_term").agg(F.min_by("_piece", "_n").alias("_piece")))
+    pairs = (index.withColumn("_group", F.pmod(F.xxhash64("_text"), F.lit(spread)).cast("int"))
+             .join(rarest.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))),
+                   ["_piece", "_group"])
+             .where(F.collate("_text", FOLDED).contains(F.collate("_term", FOLDED))).select("_text", "_term"))
+    return (rows.withColumn("_text", F.explode(F.array_distinct(F.array(*text_cols)))).join(pairs, "_text")
+            .join(terms.withColumn("_term", F.col(term_col)), "_term").drop("_text", "_term").dropDuplicates())

@@ -37,6 +37,22 @@ def test_search_finds_decomposed_accents(spark):
     assert sorted((r.id, r.term) for r in hits) == sorted((i, t) for i in (1, 2) for t in ("rene", "réné"))
 
 
+def test_search_equals_testing_every_text(spark):
+    """On made-up names with a common piece, short terms, special letters, nulls and repeated rows."""
+    names = ["Anna Strauß", "ANNE Strauss", "Hanna", "Ånn", "Jo", "Joanna Ærø", "", None, "a%b_c", "Hanna"] + \
+        [f"Ann {i}" for i in range(40)]
+    people = spark.createDataFrame([(i % 45, n, f"C{i % 7}") for i, n in enumerate(names)], "id int, name string, code string")
+    terms = spark.createDataFrame([(t,) for t in ("ann", "anna", "o", "JO", "strauss", "auss", "aero", "%b_", "c3", "nn 1",
+                                                  "zebra", "hann a", "", None, "ann")], "term string")
+    tested = people.join(terms.where("length(term) > 0").distinct(), F.expr(
+        "contains(collate(name, 'UNICODE_CI_AI'), collate(term, 'UNICODE_CI_AI')) or "
+        "contains(collate(code, 'UNICODE_CI_AI'), collate(term, 'UNICODE_CI_AI'))"), "inner").distinct()
+    found = substring_join(people, ["name", "code"], terms, "term")
+    assert found.columns == tested.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, tested.collect()))
+    assert found.count() == 78
+
+
 def test_small_p_values_are_kept():
     assert 0 < drift.ks_two_sample_p(0.9, 200, 200) < 1e-17
 
