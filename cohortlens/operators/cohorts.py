@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import as_date
 from cohortlens.functions.keys import current_predictions, first_outcomes
-from cohortlens.functions.text import contains_folded, contains_lower, substring_join
+from cohortlens.functions.text import contains_folded, contains_lower, substring_join, substring_pairs
 from cohortlens.operators import derive
 from cohortlens.operators.views import with_program
 
@@ -219,8 +219,8 @@ def resolve_recipients(terms: DataFrame, student: DataFrame, supervisor: DataFra
     """For each (term_id, kind, term), the first person whose name or ID contains the term.
 
     ``kind`` is 'student' or 'supervisor'; matching ignores case and accents
-    and the lowest id wins. Candidates come from :func:`substring_join`, so
-    terms are not compared with every person.
+    and the lowest id wins. Of the people who share a name only the first is
+    looked at, and terms are not compared with every name (:func:`substring_pairs`).
     """
     people = (student.select(F.lit("student").alias("kind"), F.col("student_id").alias("person_id"),
                              F.col("student_name").alias("name"),
@@ -228,10 +228,12 @@ def resolve_recipients(terms: DataFrame, student: DataFrame, supervisor: DataFra
               .unionByName(supervisor.select(F.lit("supervisor").alias("kind"),
                                              F.col("supervisor_id").alias("person_id"), "name",
                                              F.col("staff_id").alias("code"), "email")))
-    t = terms.select("term_id", F.col("kind").alias("t_kind"), "term")
-    hits = substring_join(people, ["name", "code"], t, "term").where(F.col("kind") == F.col("t_kind"))
-    first = (hits.groupBy("term_id")
-             .agg(F.min(F.struct("person_id", "name", "code", "email")).alias("p")))
+    person = F.struct("person_id", "name", "code", "email")
+    named = (people.select("kind", person.alias("p"), F.explode(F.array("name", "code")).alias("_text"))
+             .groupBy("kind", "_text").agg(F.min("p").alias("p")))
+    best = (named.join(substring_pairs(named.select("_text"), terms.select("term")).hint("merge"), "_text")
+            .groupBy("kind", F.col("_term").alias("term")).agg(F.min("p").alias("p")))
+    first = terms.join(best, ["kind", "term"]).groupBy("term_id").agg(F.min("p").alias("p"))
     return (terms.join(first, "term_id", "left")
             .select("term_id", "kind", "term", F.col("p.person_id").alias("person_id"),
                     F.col("p.name").alias("name"), F.col("p.code").alias("code"),

@@ -1,5 +1,7 @@
 """Queries whose output is not fixed: round trips and brute-force checks on built rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohorts, reports
@@ -46,3 +48,16 @@ def test_reminder_context_first_match_and_note(spark):
     assert got[3].milestone_row_id == 11 and got[3].note == "due today"
     assert got[4].student_id is None
     assert F is not None
+
+
+def broadcast_pieces(df):
+    """Joins that would send the pieces of all texts or terms to every executor."""
+    return re.findall(r"BroadcastHashJoin \[[^]]*_piece.*", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_pieces_of_names_are_not_broadcast(spark):
+    # made-up people and search terms for the test
+    student = spark.sql("SELECT 1L AS student_id, 'Ann Lee' AS student_name, 'S1' AS student_id_number, 'a@x' AS email")
+    supervisor = spark.sql("SELECT 3L AS supervisor_id, 'Dr. Ashby' AS name, 'ST3' AS staff_id, 'b@x' AS email")
+    terms = spark.sql("SELECT * FROM VALUES (1L, 'student', 'lee'), (2L, 'supervisor', 'longer than a piece') AS t(term_id, kind, term)")
+    assert not broadcast_pieces(cohorts.resolve_recipients(terms, student, supervisor))
