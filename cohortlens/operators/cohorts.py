@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import as_date
 from cohortlens.functions.keys import current_predictions, first_outcomes
-from cohortlens.functions.text import contains_folded, contains_lower, substring_join, substring_pairs
+from cohortlens.functions.text import contains_folded, contains_lower, substring_pairs
 from cohortlens.operators import derive
 from cohortlens.operators.views import with_program
 
@@ -245,17 +245,24 @@ def reminder_context(requests: DataFrame, student: DataFrame, milestones: DataFr
                      as_of: str) -> DataFrame:
     """For each (request_id, student_term, milestone_term): the first matching student
     (lowest student_id) and, among that student's milestones whose name contains the
-    milestone term, the lowest row id; with the due date and an overdue or due-today note."""
+    milestone term, the lowest row id; with the due date and an overdue or due-today note.
+
+    The first milestone row is found for each name of a student and of a milestone, then for
+    each student term, so no request is paired with every student it matches."""
     today = as_date(as_of)
     ms = milestones.select("id", "student_id", "milestone_id", "expected_date", "actual_date", "status",
                            derive.milestone_name(F.col("milestone_id")).alias("milestone_name"))
-    people = student.select("student_id", "student_name", "student_id_number", "email")
-    matched = substring_join(people, ["student_name", "student_id_number"], requests, "student_term")
-    cand = (matched.join(ms, "student_id")
-            .where(contains_folded_col(F.col("milestone_name"), F.col("milestone_term"))))
-    first = (cand.groupBy("request_id").agg(F.min(F.struct(
-        "student_id", "id", "student_name", "email", "milestone_id", "milestone_name",
-        "expected_date", "actual_date", "status")).alias("m")))
+    row = F.struct("student_id", "id", "student_name", "email", "milestone_id", "milestone_name",
+                   "expected_date", "actual_date", "status")
+    named = (student.select("student_id", "student_name", "student_id_number", "email").join(ms, "student_id")
+             .select("milestone_name", row.alias("m"), F.explode(F.array("student_name", "student_id_number")).alias("_text"))
+             .groupBy("_text", "milestone_name").agg(F.min("m").alias("m")))
+    texts = student.select(F.explode(F.array("student_name", "student_id_number")))
+    best = (named.join(substring_pairs(texts, requests.select("student_term")).hint("merge"), "_text")
+            .groupBy(F.col("_term").alias("student_term"), "milestone_name").agg(F.min("m").alias("m")))
+    first = (requests.join(best, "student_term")
+             .where(contains_folded_col(F.col("milestone_name"), F.col("milestone_term")))
+             .groupBy("request_id").agg(F.min("m").alias("m")))
     e = F.col("m.expected_date")
     note = (F.when(F.col("m.actual_date").isNotNull(), F.lit(None))
             .when(e < today, F.format_string("overdue by %d days", F.datediff(today, e)))

@@ -61,3 +61,14 @@ def test_pieces_of_names_are_not_broadcast(spark):
     supervisor = spark.sql("SELECT 3L AS supervisor_id, 'Dr. Ashby' AS name, 'ST3' AS staff_id, 'b@x' AS email")
     terms = spark.sql("SELECT * FROM VALUES (1L, 'student', 'lee'), (2L, 'supervisor', 'longer than a piece') AS t(term_id, kind, term)")
     assert not broadcast_pieces(cohorts.resolve_recipients(terms, student, supervisor))
+
+
+def test_reminders_skip_students_without_the_milestone(spark):
+    # made-up students who share a name; only the second has the milestone asked for
+    student = spark.sql("SELECT id AS student_id, 'Ann Lee' AS student_name, 'S' || id AS student_id_number, 'a@x' AS email FROM range(1, 4)")
+    ms = spark.sql("SELECT id + 10 AS id, id AS student_id, if(id = 1, 1, 4) AS milestone_id, DATE '2026-04-01' AS expected_date, "
+                   "CAST(NULL AS DATE) AS actual_date, 'Pending' AS status FROM range(1, 4)")
+    req = spark.sql("SELECT 1L AS request_id, 'lee' AS student_term, 'seminar' AS milestone_term")
+    found = cohorts.reminder_context(req, student, ms, "2026-04-28")
+    assert not broadcast_pieces(found)
+    assert [(r.student_id, r.milestone_row_id) for r in found.collect()] == [(2, 12)]
