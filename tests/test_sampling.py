@@ -139,3 +139,20 @@ def test_most_cells_are_out_of_reach(spark):
     reach = cells.in_reach(queries, np.take_along_axis(apart, nearest, 1)[:, -1])
     assert all(row[home[j]] for row, near in zip(reach, nearest) for j in near)
     assert len(cells.sizes) > 25 and reach.mean() < 0.2
+
+
+def test_few_smallest_values_are_found_without_sorting_all():
+    """Equal to a stable sort of each row, ties and fewer columns than asked for included."""
+    draw = np.random.default_rng(2)
+    for width in (1, 3, 40, 700):
+        values = draw.integers(0, 50, size=(30, width)).astype(float)
+        row, column = neighbours.smallest(values, 5)
+        assert row.tolist() == np.repeat(np.arange(30), min(5, width)).tolist()
+        assert column.reshape(30, -1).tolist() == np.argsort(values, axis=1, kind="stable")[:, :5].tolist()
+
+
+def test_points_without_structure_meet_in_few_blocks(spark):
+    """A query is copied to each cell in its reach, which are all if the points are spread evenly."""
+    ref = spark.range(3000).select(F.col("id").alias("nid"), F.lit(0).cast("long").alias("nlabel"), F.transform(
+        F.sequence(F.lit(1), F.lit(40)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(1000)) / 1000).alias("x"))
+    assert len(neighbours.divide(ref, 6)[1].sizes) == 1
