@@ -156,3 +156,14 @@ def test_points_without_structure_meet_in_few_blocks(spark):
     ref = spark.range(3000).select(F.col("id").alias("nid"), F.lit(0).cast("long").alias("nlabel"), F.transform(
         F.sequence(F.lit(1), F.lit(40)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(1000)) / 1000).alias("x"))
     assert len(neighbours.divide(ref, 6)[1].sizes) == 1
+
+
+def test_synthetic_rows_are_made_without_broadcasting_points(spark):
+    # made-up points for the test
+    pts = spark.sql("SELECT id AS qid, array(id * 1.0D, 0.0D) AS x, 1L AS nlabel FROM range(6)")
+    rows = pts.select(F.col("qid").alias("record_id"), F.lit(1.0).alias("label"), sampling.array_to_vector("x").alias("features"))
+    plan = pts.select("qid", F.lit(2).alias("g"))
+    mates = pts.select("qid", F.array((F.col("qid") + 1) % 6).alias("nbr_ids"))
+    made = sampling._synthesize(rows, "label", "features", "record_id", 1.0, plan, mates, pts, 1)
+    joins = [s for s in made._jdf.queryExecution().executedPlan().toString().split("\n") if "BroadcastHashJoin" in s]
+    assert len(joins) <= 1 and made.where("synthetic").count() == 12
