@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from cohortlens.ml import features as fe
 
 
-def sized_for_fit(rows: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+def sized_for_fit(rows: DataFrame, rows_per_partition: int = 20_000) -> DataFrame:
     """Cache training rows in about one partition per ``rows_per_partition`` rows.
 
     Iterative learners run several Spark jobs per iteration; on a small
     training set, many tiny partitions only add scheduling overhead, while a
-    large set keeps one partition per block of rows.
+    large set keeps one partition per block of rows. The rows are shuffled into
+    them, so that no task also does the joins and sorts of many partitions before.
     """
-    n = rows.count()
-    target = max(1, -(-n // rows_per_partition))
-    current = rows.rdd.getNumPartitions()
-    sized = rows.coalesce(target) if target < current else rows.repartition(target)
-    return sized.cache()
+    return rows.repartition(max(1, -(-rows.count() // rows_per_partition))).cache()
 
 
 def fit_and_release(estimator, rows: DataFrame):

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cohortlens.ml import neighbours, sampling
+from cohortlens.ml import models, neighbours, sampling
 
 
 def _rows(spark, n=257, pos=0.3, seed=1):
@@ -167,3 +167,12 @@ def test_synthetic_rows_are_made_without_broadcasting_points(spark):
     made = sampling._synthesize(rows, "label", "features", "record_id", 1.0, plan, mates, pts, 1)
     joins = [s for s in made._jdf.queryExecution().executedPlan().toString().split("\n") if "BroadcastHashJoin" in s]
     assert len(joins) <= 1 and made.where("synthetic").count() == 12
+
+
+def test_fits_get_small_partitions(spark):
+    """No task holds more than about 20,000 rows, nor does it do the work of many tasks before."""
+    rows = models.sized_for_fit(spark.range(0, 50_000, 1, 12).toDF("record_id"))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    rows.unpersist()
+    assert len(sizes) == 3 and max(sizes) < 20_000
+    assert "Coalesce" not in rows._jdf.queryExecution().optimizedPlan().toString()
