@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortlens import DEFAULT_AS_OF
 from cohortlens.ml import features as fe
+from cohortlens.ml import models
 from cohortlens.operators import reports, risk, views
 from cohortlens.plans.training import fit_stage1_forest, forest_test_metrics, with_holdout
-from cohortlens.session import run_folder
+from cohortlens.session import materialize, run_folder
 from cohortlens.sources import store
 from cohortlens.sources.tables import Tables
 
@@ -184,7 +185,9 @@ def kmeans_tiers(scored: DataFrame, starts: int = 10, seed: int = 42, max_iter:
     feats = risk.SCORE_FEATURES
     z = standardise(scored.select("student_id", "risk_score", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in feats]),
                     feats)
-    x = VectorAssembler(inputCols=[f"{c}__z" for c in feats], outputCol="features").transform(z).cache()
+    # Each start takes dozens of passes, and every task of a pass reports to the driver: few, large partitions.
+    x = models.sized_for_fit(materialize(VectorAssembler(inputCols=[f"{c}__z" for c in feats], outputCol="features")
+                                         .transform(z)), rows_per_partition=200_000)
     n = x.count()
     k = min(3, n)
     best = None
