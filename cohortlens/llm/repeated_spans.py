@@ -247,7 +247,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     free_shuffles(docs.sparkSession)
     rows = number_rows(docs.select("doc_id", "text"), "row")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(repeated_windows(rows), "row", "left").select("doc_id", "text", "repeated").mapInArrow(
+    # Stored, so that the shuffle files of the search are gone before the texts are shuffled once more.
+    repeated = materialize(repeated_windows(rows))
+    return rows.join(repeated, "row", "left").select("doc_id", "text", "repeated").mapInArrow(
         _removed, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 

@@ -161,6 +161,11 @@ def test_repeated_passages(docs):
     assert got == want
 
 
+def test_search_for_repeats_is_stored_before_texts_are_cut(docs):
+    plan = repeated_spans.remove_repeats(docs.limit(20))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_vector_search(spark):
     draw = np.random.default_rng(1)
     rows = [(i, [float(x) for x in draw.normal(0, 0.2, 8)]) for i in range(130)]
