@@ -7,20 +7,24 @@ ones, any token can be read, counted in a range or found without unpacking the s
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.words import ids_of_words, slices, text_buffer
+from cohortlens.llm.words import slices
 from cohortlens.session import run_folder
 from cohortlens.sources.tables import read_table
 
@@ -28,8 +32,8 @@ from cohortlens.sources.tables import read_table
 SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 20, 2 << 20, 512
 END_ID = 1
 REMEMBERED = 200_000
-#: Encoded words that a worker keeps from task to task, by tokenizer definition.
-_known: dict[int, dict[bytes, bytes]] = {}
+#: What a worker keeps from task to task, by tokenizer definition.
+_encoders: dict[int, WordEncoder] = {}
 
 
 def _narrow(planes: int) -> type:
@@ -120,38 +124,104 @@ class WaveletMatrix:
         return out
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, known: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of a text column and their number for each text, ``end_id`` after each text.
+@cache
+def _settled(char: str) -> bool:
+    """Whether every Unicode version since 3.2 sees the same visible letter, digit or sign in a character."""
+    return unicodedata.ucd_3_2_0.category(char)[0] in "LMNPS"
 
-    For tokenizers that drop white space and ignore case: each distinct word is then encoded
-    once, and ``known`` (word to ids) keeps up to REMEMBERED of them for later calls. Texts
-    that may hold a special token are encoded as they are.
+
+class WordEncoder:
+    """Token ids of single words, for tokenizers that drop white space and ignore case.
+
+    Such tokenizers spend most of their time on the pattern that splits a word into parts, and on
+    each call. So words are joined and split here, and the tokenizer gets each distinct part once.
+    Words with characters that Unicode versions may see differently, and all words if the tokenizer
+    splits in another way, are encoded as they are. Up to REMEMBERED words and parts are kept.
     """
-    known = {} if known is None else known
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = [known.get(word) for word in words]
+    MARK = "\0"
+
+    def __init__(self, tokenizer):
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.known, self.of_part, self.parts = tokenizer, {}, {}, None
+        steps = (json.loads(tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
+        mark = tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        if ([step["type"] for step in steps] == ["Split", "ByteLevel"] and "Regex" in steps[0]["pattern"]
+                and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and not steps[1]["use_regex"]
+                and not steps[1]["add_prefix_space"] and len(mark) == 1 and tokenizer.normalizer):
+            ascii_text = "".join(map(chr, range(32, 127))).lower()
+            self.one_form = tokenizer.normalizer.normalize_str(ascii_text) == ascii_text
+            self.mark, self.parts = mark[0], regex.compile(steps[0]["pattern"]["Regex"]).findall
+            self.plain = Tokenizer(tokenizer.model)
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def _between_marks(self, ids: bytes) -> list[bytes]:
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark)).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *(end + 4 for end in ends)], ends)]
+
+    def _alone(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        between = f" {self.MARK} "
+        text = between.join([*words, ""])
+        odd = {char for char in {*text} - {" ", self.MARK} if not _settled(char)}
+        if text.count(self.MARK) > len(words):
+            odd.add(self.MARK)
+        if odd:
+            usual = iter(self._encode([word for word in words if odd.isdisjoint(word)]))
+            return [next(usual) if odd.isdisjoint(word) else self._alone(word) for word in words]
+        parts = self.parts(text if self.one_form and text.isascii() else self.tokenizer.normalizer.normalize_str(text))
+        if len(self.of_part) > REMEMBERED:
+            self.of_part.clear()
+        self.of_part[self.MARK] = array("I", [self.mark]).tobytes()
+        new = list({*parts} - self.of_part.keys())
+        ids = self.plain.encode_batch_fast([between.join([*new, ""])], add_special_tokens=False)[0].ids
+        self.of_part |= zip(new, self._between_marks(array("I", ids).tobytes()), strict=True)
+        return self._between_marks(b"".join(map(self.of_part.__getitem__, parts)))
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as bytes of 32-bit integers."""
+        found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        for k in range(0, len(new), 1 << 12):
-            some = new[k : k + (1 << 12)]
-            encoded = [e.ids for e in tokenizer.encode_batch_fast([words[i].decode() for i in some], add_special_tokens=False)]
-            ids, end = array("I", chain.from_iterable(encoded)).tobytes(), 0
-            for i, own in zip(some, encoded):
-                begin, end = end, end + 4 * len(own)
-                found[i] = ids[begin:end]
-                if len(known) < REMEMBERED:
-                    known[words[i]] = found[i]
+        for own in [i for i in new if words[i].isascii()], [i for i in new if not words[i].isascii()]:
+            for k in range(0, len(own), 1 << 13):
+                some = [words[i] for i in own[k : k + (1 << 13)]]
+                encoded = self._encode(some) if self.parts else list(map(self._alone, some))
+                for i, ids in zip(own[k : k + (1 << 13)], encoded, strict=True):
+                    found[i] = ids
+                if len(self.known) < REMEMBERED:
+                    self.known |= zip(some, encoded)
         return found
 
-    data, at = text_buffer(texts)
-    raw, at = data.tobytes(), at.tolist()
-    tokens, begin = ids_of_words([raw[a:b].lower().split() for a, b in zip(at, at[1:])], encode, pa.binary())
-    tokens, counts = np.insert(tokens.view(np.uint32), begin[1:], np.uint32(end_id)), np.diff(begin) + 1
-    if b"<|" in raw:
+
+def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, encode: WordEncoder | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a text column and their number for each text, ``end_id`` after each text.
+
+    For tokenizers that drop white space and ignore case: each distinct word is then encoded
+    once, by ``encode``, which may be kept for later calls. Texts that may hold a special token
+    are encoded as they are.
+    """
+    encode = encode or WordEncoder(tokenizer)
+    special = pc.fill_null(pc.match_substring(texts, "<|"), False)
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(special, "", pc.fill_null(texts, ""))))
+    column = words.flatten().dictionary_encode()
+    distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(column.dictionary)], column.dictionary), " ")[0].as_py()
+    found = encode(distinct.split(" "))
+    ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+    word = column.indices.to_numpy()
+    begin, length = (np.cumsum(size) - size)[word], size[word]
+    stop = np.concatenate([[0], np.cumsum(length)])
+    tokens = ids[np.arange(stop[-1]) + np.repeat(begin - stop[:-1], length)]
+    begin = stop[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    tokens, counts = np.insert(tokens, begin[1:], np.uint32(end_id)), np.diff(begin) + 1
+    if pc.any(special).as_py():
         parts = np.split(tokens, np.cumsum(counts)[:-1])
-        for i in range(len(texts)):
-            if b"<|" in (text := raw[at[i] : at[i + 1]]):
-                parts[i] = np.array([*tokenizer.encode(text.decode(), add_special_tokens=False).ids, end_id], np.uint32)
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            parts[i] = np.array([*tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, end_id], np.uint32)
         tokens, counts = np.concatenate(parts), np.array([len(p) for p in parts])
     return tokens, counts
 
@@ -163,9 +233,11 @@ def _shards(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition.value)
-        planes = max(tokenizer.get_vocab_size() - 1, END_ID).bit_length()
-        known = _known.setdefault(zlib.crc32(definition.value.encode()), {})
+        key = zlib.crc32(definition.value.encode())
+        if key not in _encoders:
+            _encoders[key] = WordEncoder(Tokenizer.from_str(definition.value))
+        encode = _encoders[key]
+        planes = max(encode.tokenizer.get_vocab_size() - 1, END_ID).bit_length()
         part, number, held = TaskContext.get().partitionId(), 0, []
 
         def shard() -> pa.RecordBatch:
@@ -178,7 +250,7 @@ def _shards(definition):
 
         for batch in batches:
             for piece in slices(batch, most=ENCODE_BYTES):
-                tokens, counts = encode_texts(tokenizer, piece.column("text"), known=known)
+                tokens, counts = encode_texts(encode.tokenizer, piece.column("text"), encode=encode)
                 held.append((piece.column("doc_id").to_numpy(zero_copy_only=False), tokens, counts))
                 if sum(len(h[1]) for h in held) >= SHARD_TOKENS:
                     yield shard()

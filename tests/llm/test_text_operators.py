@@ -133,6 +133,18 @@ def test_words_encode_like_whole_texts():
     assert len(counts) == len(texts)
 
 
+def test_each_part_of_words_is_encoded_once():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode = token_files.WordEncoder(tokenizer)
+    words = ["word,", "(word)", "word's", "größe,", "größe", "e\u0301a", "\U0001f600word", "a\0b", "\0", "x\u200by", "12a", "漢字。"]
+    for _ in range(2):
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(words)] == [
+            tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert {"word", "größe", ","} < encode.of_part.keys() and not {"word,", "größe,"} & encode.of_part.keys()
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(0).integers(0, 300, 3000).astype(np.uint32)
     matrix = token_files.WaveletMatrix(len(values), 9, token_files.WaveletMatrix.pack(values, 9))
