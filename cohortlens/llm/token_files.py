@@ -29,9 +29,10 @@ from cohortlens.session import run_folder
 from cohortlens.sources.tables import read_table
 
 #: Tokens after which a shard is closed, text encoded at once, bits between two counts of ones.
-SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 20, 2 << 20, 512
+SHARD_TOKENS, ENCODE_BYTES, RANK_BITS = 1 << 20, 8 << 20, 512
 END_ID = 1
-REMEMBERED = 200_000
+#: Bytes of words, and number of their parts, whose ids a worker remembers; new words encoded at once.
+REMEMBERED, REMEMBERED_PARTS, WORDS = 16 << 20, 300_000, 1 << 12
 #: What a worker keeps from task to task, by tokenizer definition.
 _encoders: dict[int, WordEncoder] = {}
 
@@ -57,9 +58,10 @@ class WaveletMatrix:
         """The file form of ``values``: the packed planes, highest bit first."""
         out, values = [], values.astype(_narrow(planes))
         for plane in range(planes - 1, -1, -1):
-            bit = (values >> plane & 1).astype(bool)
+            bit = (values & values.dtype.type(1 << plane)).astype(bool)
             out.append(np.packbits(bit).tobytes())
-            values = np.concatenate([values[~bit], values[bit]])
+            # Positions first: masks take much longer where bits change often.
+            values = np.concatenate([values.take(np.flatnonzero(which), mode="clip") for which in (~bit, bit)])
         return b"".join(out)
 
     def _rank(self, plane: int, at: int) -> int:
@@ -130,72 +132,95 @@ def _settled(char: str) -> bool:
     return unicodedata.ucd_3_2_0.category(char)[0] in "LMNPS"
 
 
+def _gather(ids: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Runs of ``ids``, given by begin and size, one after the other."""
+    stop = np.cumsum(size)
+    return ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin - stop + size, size)]
+
+
 class WordEncoder:
     """Token ids of single words, for tokenizers that drop white space and ignore case.
 
-    Such tokenizers spend most of their time on the pattern that splits a word into parts, and on
-    each call. So words are joined and split here, and the tokenizer gets each distinct part once.
-    Words with characters that Unicode versions may see differently, and all words if the tokenizer
-    splits in another way, are encoded as they are. Up to REMEMBERED words and parts are kept.
+    Such tokenizers spend most of their time on folding a text and on the pattern that splits it
+    into parts. So words are folded and split here, and the tokenizer's model gets each distinct
+    part once. Words with characters that Unicode versions may see differently, and all words if
+    the tokenizer folds or splits in another way, are encoded as they are.
     """
 
-    MARK = "\0"
+    FOLDS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
     def __init__(self, tokenizer):
         import regex
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer, self.known, self.of_part, self.parts = tokenizer, {}, {}, None
-        steps = (json.loads(tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
-        mark = tokenizer.encode(self.MARK, add_special_tokens=False).ids
-        if ([step["type"] for step in steps] == ["Split", "ByteLevel"] and "Regex" in steps[0]["pattern"]
-                and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and not steps[1]["use_regex"]
-                and not steps[1]["add_prefix_space"] and len(mark) == 1 and tokenizer.normalizer):
-            ascii_text = "".join(map(chr, range(32, 127))).lower()
-            self.one_form = tokenizer.normalizer.normalize_str(ascii_text) == ascii_text
-            self.mark, self.parts = mark[0], regex.compile(steps[0]["pattern"]["Regex"]).findall
-            self.plain = Tokenizer(tokenizer.model)
-            self.plain.pre_tokenizer = pre_tokenizers.Sequence(
-                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-
-    def _between_marks(self, ids: bytes) -> list[bytes]:
-        ends = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark)).tolist()
-        return [ids[begin:end] for begin, end in zip([0, *(end + 4 for end in ends)], ends)]
+        from tokenizers import pre_tokenizers
+
+        self.tokenizer, self.of_part, self.parts = tokenizer, {}, None
+        self._forget()
+        steps = json.loads(tokenizer.to_str())
+        folds = (steps["normalizer"] or {}).get("normalizers")
+        splits = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if (folds == self.FOLDS and [step["type"] for step in splits] == ["Split", "ByteLevel"]
+                and "Regex" in splits[0]["pattern"] and splits[0]["behavior"] == "Removed" and splits[0]["invert"]
+                and not splits[1]["use_regex"] and not splits[1]["add_prefix_space"]):
+            self.parts, self.model = regex.compile(splits[0]["pattern"]["Regex"]).findall, tokenizer.model
+            signs = {*pre_tokenizers.ByteLevel.alphabet()}
+            others = iter(sorted(sign for sign in signs if ord(sign) > 255))
+            self.signs = {byte: chr(byte) if chr(byte) in signs else next(others) for byte in range(256)} | {32: " "}
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _alone(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        between = f" {self.MARK} "
-        text = between.join([*words, ""])
-        odd = {char for char in {*text} - {" ", self.MARK} if not _settled(char)}
-        if text.count(self.MARK) > len(words):
-            odd.add(self.MARK)
-        if odd:
-            usual = iter(self._encode([word for word in words if odd.isdisjoint(word)]))
-            return [next(usual) if odd.isdisjoint(word) else self._alone(word) for word in words]
-        parts = self.parts(text if self.one_form and text.isascii() else self.tokenizer.normalizer.normalize_str(text))
-        if len(self.of_part) > REMEMBERED:
-            self.of_part.clear()
-        self.of_part[self.MARK] = array("I", [self.mark]).tobytes()
-        new = list({*parts} - self.of_part.keys())
-        ids = self.plain.encode_batch_fast([between.join([*new, ""])], add_special_tokens=False)[0].ids
-        self.of_part |= zip(new, self._between_marks(array("I", ids).tobytes()), strict=True)
-        return self._between_marks(b"".join(map(self.of_part.__getitem__, parts)))
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts; the model reads a sign for each byte."""
+        tokenize = self.model.tokenize
+        signs_of = " ".join(parts).encode().decode("latin-1").translate(self.signs).split(" ")
+        for part, signs in zip(parts, signs_of, strict=True):
+            self.of_part[part] = array("I", [token.id for token in tokenize(signs)]).tobytes()
 
     def __call__(self, words: list[str]) -> list[bytes]:
         """The ids of each word as bytes of 32-bit integers."""
-        found = list(map(self.known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for own in [i for i in new if words[i].isascii()], [i for i in new if not words[i].isascii()]:
-            for k in range(0, len(own), 1 << 13):
-                some = [words[i] for i in own[k : k + (1 << 13)]]
-                encoded = self._encode(some) if self.parts else list(map(self._alone, some))
-                for i, ids in zip(own[k : k + (1 << 13)], encoded, strict=True):
-                    found[i] = ids
-                if len(self.known) < REMEMBERED:
-                    self.known |= zip(some, encoded)
-        return found
+        text = " ".join(words)
+        odd = {char for char in {*text} - {" "} if not _settled(char)}
+        if not self.parts or not words:
+            return list(map(self._alone, words))
+        if odd:
+            usual = iter(self([word for word in words if odd.isdisjoint(word)]))
+            return [next(usual) if odd.isdisjoint(word) else self._alone(word) for word in words]
+        # Python alone writes a capital sigma at a word's end in another way.
+        folded = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        parts = self.parts(folded)
+        if len(self.of_part) > REMEMBERED_PARTS:
+            self.of_part.clear()
+        if new := [part for part in {*parts} if part not in self.of_part]:
+            self._learn(new)
+        found = list(map(self.of_part.__getitem__, parts))
+        # The parts of a word are together as long as the word.
+        chars, size, letters = (np.cumsum([0, *map(len, of)]) for of in (parts, found, folded.split(" ")))
+        last = np.searchsorted(chars, letters[1:])
+        ends, ids = size[last].tolist(), b"".join(found)
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of some distinct words begin in ``self.ids``, and their number."""
+        words = words.cast(pa.string())
+        if self.words.nbytes > REMEMBERED:
+            self._forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        if len(new):
+            # A few at a time, so that what is made for them stays in the processor's cache.
+            some = (new[k : k + WORDS].to_numpy(zero_copy_only=False).tolist() for k in range(0, len(new), WORDS))
+            found = list(chain.from_iterable(map(self, some)))
+            at = at.to_numpy(zero_copy_only=False)
+            at[np.isnan(at)] = np.arange(len(self.words), len(self.words) + len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        at = np.asarray(at).astype(np.int64)
+        return self.ends[at], self.ends[at + 1] - self.ends[at]
 
 
 def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, encode: WordEncoder | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -209,15 +234,14 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int = END_ID, encode: WordE
     special = pc.fill_null(pc.match_substring(texts, "<|"), False)
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(special, "", pc.fill_null(texts, ""))))
     column = words.flatten().dictionary_encode()
-    distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(column.dictionary)], column.dictionary), " ")[0].as_py()
-    found = encode(distinct.split(" "))
-    ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-    word = column.indices.to_numpy()
-    begin, length = (np.cumsum(size) - size)[word], size[word]
-    stop = np.concatenate([[0], np.cumsum(length)])
-    tokens = ids[np.arange(stop[-1]) + np.repeat(begin - stop[:-1], length)]
-    begin = stop[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    tokens, counts = np.insert(tokens, begin[1:], np.uint32(end_id)), np.diff(begin) + 1
+    begin, size = encode.find(column.dictionary)
+    # The end of a text counts as one more word, whose id follows all others.
+    begin, size = np.append(begin, len(encode.ids)), np.append(size, 1)
+    ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+    word = np.insert(column.indices.to_numpy(), ends, len(begin) - 1)
+    size = size[word]
+    tokens = _gather(np.append(encode.ids, np.uint32(end_id)), begin[word], size)
+    counts = np.diff(np.cumsum(size)[ends + np.arange(len(ends))], prepend=0)
     if pc.any(special).as_py():
         parts = np.split(tokens, np.cumsum(counts)[:-1])
         for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):

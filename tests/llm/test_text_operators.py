@@ -145,6 +145,28 @@ def test_each_part_of_words_is_encoded_once():
     assert {"word", "größe", ","} < encode.of_part.keys() and not {"word,", "größe,"} & encode.of_part.keys()
 
 
+def test_remembered_words_stay_right_when_some_are_forgotten(monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode = token_files.WordEncoder(tokenizer)
+    asked = []
+    monkeypatch.setattr(token_files.WordEncoder, "__call__", lambda self, words, call=token_files.WordEncoder.__call__:
+                        asked.extend(words) or call(self, words))
+
+    def check(*texts):
+        tokens, counts = token_files.encode_texts(tokenizer, pa.array(texts), encode=encode)
+        want = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert (tokens.tolist(), counts.tolist()) == (sum(want, []), list(map(len, want)))
+
+    check("One word, ΟΔΟΣ", "", "one more")
+    check("more ΟΔΟΣ", "new word,")
+    assert sorted(asked) == sorted(["", "one", "word,", "ΟΔΟΣ", "more", "new"])
+    monkeypatch.setattr(token_files, "REMEMBERED", 1)
+    check("new word,", "other", "")
+    assert asked[-4:] == ["new", "word,", "other", ""]
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(0).integers(0, 300, 3000).astype(np.uint32)
     matrix = token_files.WaveletMatrix(len(values), 9, token_files.WaveletMatrix.pack(values, 9))
