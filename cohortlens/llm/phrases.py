Phrases (common_phrases): count by hash first, as text only what may be frequent

Symptom: Cost grew faster than the corpus: 5 times the documents took 7.0 times the shuffle and 7.1 times the CPU.
Evidence: On 0.51 GB the pairs of words made 50 million rows of text, 788 of 1830 MB shuffled; nearly all were rare and dropped afterwards.
Fix: Each length is counted by 32 bits of a hash; one last pass counts as text only the phrases whose hash count is high enough, so results stay exact.
Effect: at 0.6 GB of input CPU 1193 -> 917 s, shuffle 1.97 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 10346 -> 7449 s, shuffle 21.02 -> 16.08 GB, spill 6.49 -> 5.01 GB, read 25.97 -> 26.05 GB, longest task 130 -> 68 s, peak JVM execution memory of a task 1309 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 446 -> 394 s, shuffle 0.49 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -5,8 +5,9 @@ shifted. Passages overlap by the words that a phrase may still need. Each distin
 searched once and its phrases count as often as the passage occurs; a phrase in an overlap
 belongs to the passage in which it doesn't start in the overlap.
 
-Longer phrases are only looked for where all shorter ones in them are frequent. A bitmap of
-fixed size tells which may be.
+Longer phrases are only looked for where all shorter ones in them are frequent. Most are rare all
+the same, so they are first counted by 32 bits of a hash. A bitmap of fixed size tells which
+may be frequent; only these are then counted as text, which makes the result exact.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cohortlens.session import free_shuffles, materialize, run_folder
 from cohortlens.sources.tables import read_table
 
 MOST_WORDS = 5
-#: Mean words of a passage, and bits of the bitmap (two for each phrase).
+#: Mean words of a passage, and bits of the bitmap (two for each phrase, from the upper half of its key).
 PASSAGE_WORDS, BITMAP_BITS = 48, 1 << 26
 
 _U = np.uint64
@@ -79,9 +80,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             langs = part.column("lang").to_pylist()
             found = Counter((langs[i], overlap, words) for i, overlap, words in passages(part.column("text")))
             lang, overlap, words = zip(*found) if found else ((), (), ())
+            # Words outside the overlap, in all copies.
+            own = [n * (1 + passage.count(b" ") + passage.count(b"\n") - shared) for (_, shared, passage), n in found.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lang, pa.string()), pa.array(overlap, pa.int32()), pa.array(words, pa.binary()).cast(pa.string()),
-                 pa.array(found.values(), pa.int64())], names=["lang", "overlap", "passage", "times"])
+                 pa.array(found.values(), pa.int64()), pa.array(own, pa.int64())],
+                names=["lang", "overlap", "passage", "times", "words"])
 
 
 def _lang_keys(langs: pa.Array) -> np.ndarray:
@@ -90,82 +94,96 @@ def _lang_keys(langs: pa.Array) -> np.ndarray:
     return mix(keys + _U(1))[encoded.indices.to_numpy()]
 
 
-def phrase_keys(hashes: np.ndarray, langs: np.ndarray, begin: np.ndarray, words: int) -> np.ndarray:
-    """A key of each phrase of so many words that starts at ``begin``, by its words and language."""
-    key = langs
-    for k in range(words):
-        key = mix(key * _STEP + hashes[begin + k])
-    return key
-
+def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether both bits are set that stand for the upper half of each key."""
+    slots = np.stack([(keys >> _U(32)) % _U(BITMAP_BITS), keys >> _U(38)])
+    return (bitmap[slots >> _U(6)] >> (slots & _U(63)) & _U(1)).all(0)
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    """The two bits that stand for each key."""
-    return np.stack([keys % _U(BITMAP_BITS), (keys >> _U(32)) % _U(BITMAP_BITS)])
 
+def _words(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Bytes of the passages; start, end and passage of each word; and how often phrases from there count, 0 in the overlap."""
+    data, at = text_buffer(part.column("passage"))
+    starts, ends, first = word_spans(data, at)
+    owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+    own = np.arange(len(starts)) < first[owner + 1] - part.column("overlap").to_numpy()[owner]
+    return data, starts, ends, owner, np.where(own, part.column("times").to_numpy()[owner], 0)
 
-def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = _slots(keys)
-    return (bitmap[slots >> _U(6)] >> (slots & _U(63)) & _U(1)).all(0)
 
+def _phrases(part: pa.RecordBatch, spans: tuple[np.ndarray, ...], most: int, frequent) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First words and keys of the phrases of one word, of two and so on up to ``most``.
 
-def _count(words: int, frequent):
-    """Phrases of so many words in each batch of passages, each after its language and a line end, with their number."""
+    Phrases of fewer words than ``most`` have to be in the bitmap; so have the shorter ones in each phrase.
+    """
+    data, starts, ends, owner = spans
+    hashes = hash_spans(data, starts, ends)
+    # Words of one line of one passage share a number.
+    line = owner + np.cumsum(data[starts - 1] == 0x0A)
+    begin, keys = np.arange(len(starts)), _lang_keys(part.column("lang"))[owner]
+    for words in range(1, most + 1):
+        if words > 1:
+            known = np.zeros(len(starts) + 1, bool)
+            known[begin] = True
+            on = np.flatnonzero(known[begin + 1])
+            on = on[line[begin[on]] == line[begin[on] + words - 1]]
+            begin, keys = begin[on], keys[on]
+        # A key by words and language.
+        keys = mix(keys * _STEP + hashes[begin + words - 1])
+        if words < most:
+            good = _has(frequent.value, keys)
+            begin, keys = begin[good], keys[good]
+        yield begin, keys
+
+
+def _count_keys(words: int, frequent):
+    """Upper halves of the keys of the phrases of so many words in each batch of passages, and their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "passage"):
-                data, at = text_buffer(part.column("passage"))
-                starts, ends, first = word_spans(data, at)
-                hashes, size = hash_spans(data, starts, ends), np.diff(first)
-                owner = np.repeat(np.arange(part.num_rows), size)
-                begin = np.arange(len(starts))
-                # Not in the overlap, all words in the passage, and no line end between them.
-                stop = first[owner + 1]
-                ends_line = np.append(data, np.uint8(0))[ends] == 0x0A
-                lines = np.concatenate([[0], np.cumsum(ends_line)])
-                good = (begin < stop - part.column("overlap").to_numpy()[owner]) & (begin + words <= stop)
-                begin = begin[good]
-                begin = begin[lines[begin + words - 1] == lines[begin]]
-                langs = _lang_keys(part.column("lang"))
-                if words > 1:
-                    bitmap = frequent.value
-                    begin = begin[_has(bitmap, phrase_keys(hashes, langs[owner[begin]], begin, words - 1))]
-                    begin = begin[_has(bitmap, phrase_keys(hashes, langs[owner[begin]], begin + 1, words - 1))]
-                _, index, group = np.unique(phrase_keys(hashes, langs[owner[begin]], begin, words),
-                                            return_index=True, return_inverse=True)
-                total = np.zeros(len(index), np.int64)
-                np.add.at(total, group, part.column("times").to_numpy()[owner[begin]])
-                raw, shown = data.tobytes(), begin[index]
-                langs = [f"{lang}\n".encode() for lang in part.column("lang").to_pylist()]
-                phrases = pa.array([langs[i] + raw[a:b] for i, a, b in zip(
-                    owner[shown].tolist(), starts[shown].tolist(), ends[shown + words - 1].tolist())], pa.binary())
-                # Neighbours in alphabetical order share their beginnings, which compresses well.
-                order = pc.sort_indices(phrases)
-                yield pa.RecordBatch.from_arrays([phrases.take(order).cast(pa.string()), pa.array(total).take(order)],
-                                                 names=["phrase", "f"])
+                *spans, times = _words(part)
+                *_, (begin, keys) = _phrases(part, spans, words, frequent)
+                f = times[begin]
+                # In order, keys compress better.
+                halves, group = np.unique((keys[f > 0] >> _U(32)).astype(np.uint32), return_inverse=True)
+                total = np.zeros(len(halves), np.int64)
+                np.add.at(total, group, f[f > 0])
+                yield pa.RecordBatch.from_arrays([pa.array(halves.view(np.int32)), pa.array(total)], names=["key", "f"])
 
     return run
 
 
-def _bits(words: int):
+def _count_phrases(frequent):
+    """Phrases in each batch of passages that may be frequent, each after its language and a line end, with their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at = text_buffer(batch.column("phrase"))
-            starts, ends, first = word_spans(data, at)
-            keys = phrase_keys(hash_spans(data, starts, ends), _lang_keys(batch.column("lang")), first[:-1], words)
-            slots = _slots(keys).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array((slots >> _U(6)).astype(np.int32)),
-                                              pa.array((_U(1) << (slots & _U(63))).view(np.int64))], names=["place", "bits"])
+            for part in slices(batch, "passage"):
+                *spans, times = _words(part)
+                data, starts, ends, owner = spans
+                raw = data.tobytes()
+                langs = [f"{lang}\n".encode() for lang in part.column("lang").to_pylist()]
+                for words, (begin, keys) in enumerate(_phrases(part, spans, MOST_WORDS, frequent), 1):
+                    f = times[begin]
+                    _, index, group = np.unique(keys[f > 0], return_index=True, return_inverse=True)
+                    total = np.zeros(len(index), np.int64)
+                    np.add.at(total, group, f[f > 0])
+                    shown = begin[f > 0][index]
+                    phrases = pa.array([langs[i] + raw[a:b] for i, a, b in zip(
+                        owner[shown].tolist(), starts[shown].tolist(), ends[shown + words - 1].tolist())], pa.binary())
+                    # Neighbours in alphabetical order share their beginnings, which compresses well.
+                    order = pc.sort_indices(phrases)
+                    yield pa.RecordBatch.from_arrays([phrases.take(order).cast(pa.string()), pa.array(total).take(order)],
+                                                     names=["phrase", "f"])
 
     return run
 
 
-def _bitmap(phrases: DataFrame, words: int):
-    """The bitmap of ``phrases``, sent to all tasks; 8 MB however many there are."""
-    filled = (phrases.select("lang", "phrase").mapInArrow(_bits(words), "place int, bits bigint")
-              .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap with two bits for each of ``keys``; 8 MB however many there are."""
+    slots = F.array(F.expr(f"key & {BITMAP_BITS - 1}"), F.shiftrightunsigned("key", 6))
+    filled = (keys.select(F.explode(slots).alias("slot")).groupBy(F.expr("slot >> 6").alias("place"))
+              .agg(F.expr("bit_or(1L << (slot & 63))").alias("bits")).toArrow())
     bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
     bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return phrases.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
 
 
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -174,24 +192,23 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     free_shuffles(spark)
     folder = run_folder(spark, "passages")
     (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-     .mapInArrow(_parse, "lang string, overlap int, passage string, times bigint")
-     .groupBy("lang", "overlap", "passage").agg(F.sum("times").alias("times"))
+     .mapInArrow(_parse, "lang string, overlap int, passage string, times bigint, words bigint")
+     .groupBy("lang", "overlap", "passage").agg(F.sum("times").alias("times"), F.sum("words").alias("words"))
      .write.option("compression", "zstd").parquet(folder))
     dictionary = spark.read.parquet(folder)
-    found, frequent, totals = None, None, None
-    for words in range(1, MOST_WORDS + 1):
-        phrase = F.substring_index("phrase", "\n", -1)
-        counts = (dictionary.mapInArrow(_count(words, frequent), "phrase string, f bigint")
-                  .groupBy("phrase").agg(F.sum("f").alias("f"))
-                  .select(F.expr("substring(phrase, 1, length(phrase) - length(substring_index(phrase, '\n', -1)) - 1)").alias("lang"),
-                          phrase.alias("phrase"), "f"))
-        if words == 1:
-            counts = materialize(counts)
-            totals = materialize(counts.groupBy("lang").agg(F.sum("f").alias("n")))
-        level = materialize(counts.where(F.col("f") >= least).select("lang", "phrase", F.lit(words).alias("words"), "f"))
-        found = level if found is None else found.union(level)
-        if words < MOST_WORDS:
-            frequent = _bitmap(level, words)
+    totals = materialize(dictionary.groupBy("lang").agg(F.sum("words").alias("n")))
+    passages = dictionary.drop("words")
+    bitmap, frequent = np.zeros(BITMAP_BITS // 64, np.uint64), None
+    for words in range(1, MOST_WORDS):
+        counts = passages.mapInArrow(_count_keys(words, frequent), "key int, f bigint").groupBy("key").agg(F.sum("f").alias("f"))
+        bitmap |= _bitmap(counts.where(F.col("f") >= least))
+        frequent = spark.sparkContext.broadcast(bitmap)
+    phrase = F.substring_index("phrase", "\n", -1)
+    found = materialize(
+        passages.mapInArrow(_count_phrases(frequent), "phrase string, f bigint")
+        .groupBy("phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+        .select(F.expr("substring(phrase, 1, length(phrase) - length(substring_index(phrase, '\n', -1)) - 1)").alias("lang"),
+                phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "f"))
     return found, totals
 
 

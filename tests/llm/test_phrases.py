@@ -48,5 +48,27 @@ def test_same_as_plain_counting(spark):
         assert sorted(out) == sorted(expected(rows, least, most))
 
 
+def test_rare_phrases_are_not_sent_as_text(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+    count = phrases._count_phrases
+
+    def watched(*given):
+        def run(batches):
+            for out in count(*given)(batches):
+                sent.add(out.num_rows)
+                yield out
+        return run
+
+    monkeypatch.setattr(phrases, "_count_phrases", watched)
+    # Made up for the test: all words are frequent, and of their pairs only one.
+    draw = random.Random(5)
+    rows = [("en", " ".join(f"w{draw.randrange(400)}" for _ in range(300)) + ". new york") for _ in range(100)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    found, totals = phrases.phrase_counts(docs, 30)
+    assert [tuple(r) for r in found.where("words > 1").collect()] == [("en", "new york", 2, 100)]
+    assert [tuple(r) for r in totals.collect()] == [("en", 30_200)]
+    assert sent.value <= 402 * spark.sparkContext.defaultParallelism + 100
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
