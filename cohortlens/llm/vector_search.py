Vector search (nearest_vectors): compare the rows of a tile in one matrix product

Symptom: Searching 51,282 vectors took 1914 CPU seconds per GB of input, nearly all of it in Python.
Evidence: One stage took 46 of 48 task seconds. The bounds left most pairs of a tile standing (98 % in one tried), and each was listed, computed and sorted on its own.
Fix: Bounds are kept as a mask; rows that some query still needs are compared in one matrix product, and only scores that reach a query's k-th best are sorted.
Effect: at 0.6 GB of input CPU 279 -> 121 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9904 -> 952 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 352 -> 30 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 0.6 GB of input CPU 250 -> 168 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,7 +2,7 @@
 
 A vector is cut into segments. The mean and deviation of a segment bound its part of an
 inner product from above, and with it the distance from below. Bounds go from coarse to
-fine segments; only the pairs that could still enter a query's best k are computed.
+fine segments; only rows that could still enter some query's best k are compared exactly.
 """
 
 from __future__ import annotations
@@ -45,16 +45,18 @@ def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, r
     scores[np.take_along_axis(own, first, 1)] = -np.inf
     bar = scores.min(1) if first.shape[1] == k else np.full(len(queries), -np.inf)
     slack = 1e-9 * (1 + np.abs(finest).max(initial=0))
-    alive = np.flatnonzero(~own.ravel())
+    alive = ~own
     for level in SEGMENTS:
-        q, r = alive // len(rows), alive % len(rows)
         bound = finest if level == SEGMENTS[-1] else segment_features(queries, level) @ segment_features(rows, level).T
-        alive = alive[bound[q, r] + slack >= bar[q]]
-    q, r = alive // len(rows), alive % len(rows)
-    exact = np.empty(len(q))
-    for i in range(0, len(q), 1 << 16):
-        j = slice(i, i + (1 << 16))
-        exact[j] = np.einsum("nd,nd->n", queries[q[j]], rows[r[j]])
+        alive &= bound + slack >= bar[:, None]
+    # One matrix product for all rows that any query still needs costs far less than single pairs.
+    near = np.flatnonzero(alive.any(0))
+    alive = alive[:, near]
+    exact = np.where(alive, queries @ rows[near].T, -np.inf)
+    if len(near) > k:
+        alive &= exact >= np.partition(exact, -k, axis=1)[:, -k, None]
+    q, r = np.nonzero(alive)
+    exact, r = exact[q, r], near[r]
     by = np.lexsort((r, -exact, q))
     q, r, exact = q[by], r[by], exact[by]
     place = np.arange(len(q)) - np.searchsorted(q, q)
@@ -75,12 +77,18 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataF
         return (df.withColumn(own_name, F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int"))
                 .withColumn(other_name, F.explode(F.sequence(F.lit(0), F.lit(other - 1)))))
 
+    def dense(vectors: pd.Series, width: int) -> np.ndarray:
+        out = np.zeros((len(vectors), width))
+        for row, vector in zip(out, vectors):
+            row[: len(vector)] = vector
+        return out
+
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         width = max(map(len, [*left.vector, *right.vector]))
-        dense = lambda x: np.array([np.pad(v, (0, width - len(v))) for v in x.vector], np.float64)
-        q, r, score = best_of_tile(dense(left), left.vec_id.to_numpy(), dense(right), right.vec_id.to_numpy(), k)
+        q, r, score = best_of_tile(dense(left.vector, width), left.vec_id.to_numpy(),
+                                   dense(right.vector, width), right.vec_id.to_numpy(), k)
         return pd.DataFrame({"query_id": left.vec_id.to_numpy()[q], "vec_id": right.vec_id.to_numpy()[r],
                              "score": score.astype("int64")})
 

@@ -212,6 +212,24 @@ def test_vector_search(spark):
     assert sorted(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("spread", [0, 1, 40])
+def test_best_of_tile_is_exact_without_listing_all_pairs(spread, monkeypatch):
+    draw = np.random.default_rng(7)
+    rows = draw.integers(-spread, spread + 1, (300, 20)).astype(float)
+    ids = draw.permutation(np.repeat(np.arange(150), 2))  # repeated ids, and many equal vectors or scores
+    sorted_pairs, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_pairs.append(len(keys[0])) or sort(keys))
+    for size in (300, 4, 1):
+        q, r, score = vector_search.best_of_tile(rows[:60], ids[:60], rows[:size], ids[:size], 5)
+        want = []
+        for i in range(60):
+            others = [j for j in np.argsort(ids[:size], kind="stable") if ids[j] != ids[i]]
+            want += [(i, j, rows[i] @ rows[j]) for j in sorted(others, key=lambda j: -(rows[i] @ rows[j]))[:5]]
+        assert list(zip(q, r, score)) == want
+    if spread == 40:
+        assert sorted_pairs[0] < 60 * 10
+
+
 def test_language_model_is_normalised():
     cells = np.array([5, 130, 200, 128**2 + 7])
     table = language_model.train(cells, np.array([4, 3, 9, 1]), steps=20).reshape(-1, language_model.CLASSES)
