@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from hashlib import sha256
 
@@ -24,6 +25,8 @@ PRIME = (1 << 31) - 1
 #: One fingerprint part for each base, 93 bits together.
 BASES = (1_103_515_245, 1_664_525_013, 214_013_211)
 CHUNK = 1 << 16
+#: Bits of the bitmap that tells which texts to compare; 8 MB.
+BITMAP_BITS = 1 << 26
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -108,14 +111,34 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     return _groups(number_rows(docs.select("doc_id", "text")))
 
 
+def _possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose number may be in ``wanted``: all that are, and others only if a bit is shared.
+
+    The bitmap has a fixed size, so it can go to every task however many rows are wanted.
+    """
+    slot = F.expr(f"cast(xxhash64(row) & {BITMAP_BITS - 1} as int)")
+    filled = (wanted.select(slot.alias("slot")).groupBy(F.expr("slot >> 6").alias("place"))
+              .agg(F.expr("bit_or(1L << (slot & 63))").alias("bits")).toArrow())
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return rows.where(F.pandas_udf(is_set, "boolean")(slot))
+
+
 def _groups(numbered: DataFrame) -> DataFrame:
     rows = numbered.select("doc_id", F.col("_row").alias("row"), "text")
     id_type = numbered.schema["doc_id"].dataType.simpleString()
     prints = materialize(rows.mapInArrow(
         _prints, f"doc_id {id_type}, row bigint, n_bytes bigint, print_a bigint, print_b bigint, text_sha256 string"))
     suspects = prints.groupBy(*PRINT).agg(F.count(F.lit(1)).alias("n")).where("n > 1 and n_bytes > 0")
-    texts = (prints.join(suspects.select(*PRINT), PRINT, "left_semi").select("row", *PRINT)
-             .join(rows.select("row", "text"), "row"))
+    copies = materialize(prints.join(suspects.select(*PRINT), PRINT, "left_semi").select("row", *PRINT))
+    # Most texts have no copy and stay where they are.
+    texts = copies.join(_possible(rows.select("row", "text"), copies), "row")
     # Copies collapse before the shuffle: a task sends each distinct chunk once.
     distinct = (texts.select(*PRINT, "text")
                 .mapInArrow(_chunks, "n_bytes bigint, print_a bigint, print_b bigint, chunk_no bigint, chunk binary")

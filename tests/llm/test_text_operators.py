@@ -46,6 +46,17 @@ def test_exact_duplicates(docs):
     assert left.columns == docs.columns and left.count() == len(size)
 
 
+def test_only_texts_with_copies_are_sent(spark, monkeypatch):
+    sent, possible = [], exact_dedup._possible
+    monkeypatch.setattr(exact_dedup, "_possible", lambda *given: sent.append(possible(*given)) or sent[-1])
+    texts = [f"text {i}" for i in range(500)] + ["TEXT 7", "text 7", None, "", None]
+    docs = spark.createDataFrame([(i % 490, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sizes = [r.group_size for r in exact_dedup.duplicate_groups(docs).collect()]
+    assert sorted(sizes) == [1] * 499 + [3] * 6
+    assert sorted(r.text for r in sent[0].collect() if r.text.lower() == "text 7") == ["TEXT 7", "text 7", "text 7"]
+    assert sent[0].count() < 10
+
+
 def test_fingerprints_combine():
     data = np.frombuffer(LONG.encode(), np.uint8)
     whole = exact_dedup.fingerprints(data, np.array([0, len(data)]))[0]
